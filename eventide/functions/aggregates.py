@@ -115,6 +115,16 @@ class Sum(AggregateSpec):
         return F.coalesce(self.raw(), F.lit(0).cast("double") if self.scale is not None
                           else F.lit(0)).alias(self.name)
 
+    def from_result(self, result: Column | str) -> list[Column]:
+        """State columns rebuilt from a finished sum (exact when ``scale`` is set)."""
+        x = col_of(result)
+        if self.scale is None:
+            return [x.alias(self._s("sum"))]
+        exact = F.abs(x) < F.lit(_EXACT_BOUND)
+        return [F.when(exact, F.round(x * F.lit(10 ** int(self.scale))).cast("long"))
+                .alias(self._s("units")),
+                F.when(~exact, x.cast("double")).alias(self._s("rest"))]
+
 
 @dataclass(frozen=True)
 class Count(AggregateSpec):
@@ -140,6 +150,9 @@ class Count(AggregateSpec):
     def finish(self):
         return F.coalesce(F.col(self._s("n")), F.lit(0)).cast("long").alias(self.name)
 
+    def from_result(self, result: Column | str) -> list[Column]:
+        return [col_of(result).cast("long").alias(self._s("n"))]
+
 
 @dataclass(frozen=True)
 class Avg(AggregateSpec):

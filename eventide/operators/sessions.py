@@ -61,9 +61,13 @@ def local_segments(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
 
 
 def chain_segments(segments: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
-    """Add ``session_start_ms`` to each segment (columns ``__first``, ``__last``)."""
+    """Add ``session_start_ms`` to each segment (columns ``__first``, ``__last``).
+
+    Segments may overlap in time (stored sessions and new rows), so a segment
+    is compared with the largest end of all segments before it.
+    """
     w = Window.partitionBy(*keys).orderBy(F.col("__first"))
-    prev_last = F.lag("__last").over(w)
+    prev_last = F.max("__last").over(w.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(prev_last.isNull() | (F.col("__first") - prev_last >= F.lit(gap_ms)),
                  F.col("__first"))
     return segments.withColumn("session_start_ms", F.max(new).over(
@@ -107,3 +111,41 @@ def session_membership(df: DataFrame, keys: list[str], gap_ms: int, *,
     seg_map = chained.withColumn("session_end_ms",
                                  F.max("__last").over(ends) + F.lit(gap_ms))
     return tagged, seg_map.select(*keys, "__tb", "__seg", "session_start_ms", "session_end_ms")
+
+
+def upsert_sessions(stored: DataFrame, new_rows: DataFrame, keys: list[str], gap_ms: int,
+                    value_col: str | None, specs: list[A.AggregateSpec], *,
+                    time_col: str = "event_ms", bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Fold newly arrived rows into a stored session table instead of recomputing history.
+
+    ``stored`` holds finished sessions (keys, ``session_start_ms``,
+    ``session_end_ms`` and one column per spec, named as the spec); every spec
+    must be able to rebuild its state from its result (``from_result``).
+    Sessions of keys without new rows are passed through unchanged. For keys
+    with new rows, stored sessions and the new rows' local segments are
+    chained together, so a new row may extend a stored session at either end
+    or bridge two into one whose aggregates combine theirs. The result is the
+    table that ``session_aggregate`` gives over old and new rows together.
+    """
+    _check_gap(gap_ms)
+    touched = new_rows.select(*keys).distinct()
+    on = [stored[k].eqNullSafe(touched[k]) for k in keys]
+    untouched = stored.join(touched, on=on, how="left_anti")
+    affected = stored.join(touched, on=on, how="left_semi")
+
+    value = F.col(value_col) if value_col else F.lit(None).cast("double")
+    tagged = local_segments(new_rows, keys, time_col, gap_ms, bucket_ms)
+    new_segs = (tagged.groupBy(*keys, "__tb", "__seg")
+                .agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"),
+                     *A.partial_exprs(specs, value))
+                .drop("__tb", "__seg"))
+    old_segs = affected.select(*keys, F.col("session_start_ms").alias("__first"),
+                               (F.col("session_end_ms") - F.lit(gap_ms)).alias("__last"),
+                               *[e for s in specs for e in s.from_result(s.name)])
+    chained = chain_segments(old_segs.unionByName(new_segs), keys, gap_ms)
+    merged = (chained.groupBy(*keys, "session_start_ms")
+              .agg(F.max("__last").alias("__last"), *A.merge_exprs(specs)))
+    fresh = merged.select(*keys, "session_start_ms",
+                          (F.col("__last") + F.lit(gap_ms)).alias("session_end_ms"),
+                          *A.finish_exprs(specs))
+    return untouched.select(*fresh.columns).unionByName(fresh)

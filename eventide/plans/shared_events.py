@@ -60,3 +60,15 @@ def hourly_by_key_late(disordered: DataFrame, lateness_ms: int = EVENT_TYPE_LATE
 def hourly_by_event_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly job on event types after the library's own reproducible disorder."""
     return hourly_by_key(disordered_events(spark, base_dir))
+
+
+# DuckDB statement of ``user_sessions`` over a view named ``events``.
+USER_SESSIONS_SQL = (
+    "WITH e AS (SELECT user_id, value, epoch_us(ts) // 1000 AS t FROM events WHERE event_id IS "
+    "NOT NULL AND ts IS NOT NULL), s AS (SELECT *, lag(t) OVER (PARTITION BY user_id ORDER BY t) "
+    "AS prev FROM e), c AS (SELECT *, sum(CASE WHEN prev IS NULL OR t - prev >= 14400000 THEN 1 "
+    "ELSE 0 END) OVER (PARTITION BY user_id ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND "
+    "CURRENT ROW) AS sid FROM s) SELECT user_id, min(t) AS session_start_ms, max(t) + 14400000 "
+    "AS session_end_ms, count(*) AS n, CASE WHEN bool_or(isnan(value)) THEN 'NaN'::DOUBLE ELSE "
+    "coalesce(CAST(sum(CAST(CASE WHEN NOT isnan(value) THEN value END AS DECIMAL(18, 2))) AS "
+    "DOUBLE), 0) END AS value_sum FROM c GROUP BY user_id, sid")

@@ -17,6 +17,7 @@ from eventide.operators import lateness as LT
 from eventide.operators import watermark as WM
 from eventide.operators.windows import END, START, Sliding, Tumbling, WindowAssigner, sampling
 from eventide.plans import params as K
+from eventide.plans.trip_windows import EVENTS_SQL, _avg_sql, _floor_sql, _sum_sql
 from eventide.sources.trips import load_announcements, load_events
 
 ZONE = ["zone"]
@@ -261,3 +262,137 @@ def late_by_missed_window(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ["zone", START, END]
     return (t.groupBy(*cols).agg(*A.partial_exprs(specs, F.col("fare")))
             .select(*cols, *A.finish_exprs(specs)))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named after the tables.
+
+
+
+def _marked_sql(lateness: int) -> str:
+    return (f"SELECT *, max(event_ms) OVER (ORDER BY arrival_seq RANGE BETWEEN UNBOUNDED "
+            f"PRECEDING AND 1 PRECEDING) AS mx, max(event_ms) OVER (ORDER BY arrival_seq RANGE "
+            f"BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - {lateness} AS wm_after, "
+            f"max(event_ms) OVER (ORDER BY arrival_seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 "
+            f"PRECEDING) - {lateness} AS wm_before FROM {EVENTS_SQL}")
+
+
+def _combined_sql(lateness: int) -> str:
+    return ("WITH marks AS (SELECT arrival_seq, max(watermark_ms) AS watermark_ms, "
+            "min(producer) AS producer FROM source_watermarks GROUP BY arrival_seq), el AS ("
+            "SELECT arrival_seq, 'event' AS kind, event_ms, NULL::BIGINT AS watermark_ms, "
+            f"NULL::VARCHAR AS producer FROM {EVENTS_SQL} UNION ALL SELECT arrival_seq, "
+            "'watermark', NULL::BIGINT, watermark_ms, producer FROM marks), w AS (SELECT *, "
+            "max(event_ms) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 "
+            "PRECEDING) AS tb, max(watermark_ms) OVER (ORDER BY arrival_seq ROWS BETWEEN "
+            "UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb, max(event_ms) OVER (ORDER BY "
+            "arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ta, "
+            "max(watermark_ms) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND "
+            "CURRENT ROW) AS ma FROM el), c AS (SELECT arrival_seq, kind, watermark_ms, producer, "
+            f"greatest(tb - {lateness}, mb) AS wm_before, greatest(ta - {lateness}, ma) AS "
+            "wm_after FROM w) ")
+
+
+def _tagged_sql(size: int, slide: int | None, lateness: int, combined: bool = False) -> str:
+    """CTEs ending in ``tagged``: (trip, window) pairs with ``late``."""
+    slide = slide or size
+    k = -(-size // slide)
+    if combined:
+        head = (_combined_sql(lateness) + ", m AS (SELECT e.*, c.wm_before, NULL::BIGINT AS mx "
+                f"FROM {EVENTS_SQL} e JOIN c USING (arrival_seq) WHERE c.kind = 'event')")
+    else:
+        head = f"WITH m AS ({_marked_sql(lateness)})"
+    return (head + f", a AS (SELECT * FROM (SELECT *, {_floor_sql('event_ms', slide)} - {slide} "
+            f"* unnest(generate_series(0, {k - 1})) AS window_start_ms FROM m) WHERE "
+            f"window_start_ms > event_ms - {size}), tagged AS (SELECT *, window_start_ms + {size}"
+            f" AS window_end_ms, coalesce(wm_before IS NOT NULL AND window_start_ms + {size} <= "
+            f"wm_before, false) AS late FROM a) ")
+
+
+def _accepted_sql(size, slide, lateness, select, combined=False) -> str:
+    return (_tagged_sql(size, slide, lateness, combined)
+            + f"SELECT zone, window_start_ms, window_end_ms, {select} FROM tagged WHERE NOT late "
+              "GROUP BY ALL")
+
+
+def _late_sql(size, slide, lateness, combined=False) -> str:
+    return (_tagged_sql(size, slide, lateness, combined)
+            + "SELECT arrival_seq, trip_id, zone, fare, event_ms, window_start_ms, window_end_ms, "
+              "wm_before FROM tagged WHERE late")
+
+
+_H, _Q, _L = 3_600_000, 900_000, 600_000
+_FINITE = "CASE WHEN NOT isnan(fare) THEN fare END"
+_EXACT = "coalesce(CAST(sum(CAST({v} AS DECIMAL(18, 2))) AS DOUBLE), 0)"
+
+WATERMARK_PER_TRIP_SQL = (f"SELECT arrival_seq, event_ms, wm_before, wm_after FROM "
+                          f"({_marked_sql(_L)})")
+WATERMARK_MOVES_SQL = (f"SELECT arrival_seq, wm_after AS watermark_ms FROM ({_marked_sql(_L)}) "
+                       f"WHERE wm_before IS NULL OR wm_after > wm_before")
+COMBINED_WATERMARK_ELEMENTS_SQL = (_combined_sql(_L)
+                                   + "SELECT arrival_seq, kind, wm_before, wm_after FROM c")
+IGNORED_ANNOUNCEMENTS_SQL = (_combined_sql(_L) + "SELECT arrival_seq, producer, watermark_ms, "
+                             "wm_before FROM c WHERE kind = 'watermark' AND wm_before IS NOT NULL"
+                             " AND watermark_ms <= wm_before")
+COMBINED_WATERMARK_HOURLY_SQL = _accepted_sql(_H, None, _L, f"{_sum_sql('fare')} AS value, "
+                                              "count(*) AS n", combined=True)
+COMBINED_WATERMARK_LATE_SQL = _late_sql(_H, None, _L, combined=True)
+HOURLY_WITH_LATENESS_SQL = _accepted_sql(
+    _H, None, _L, f"{_sum_sql('fare')} AS value, count(*) AS n, "
+    "count(*) FILTER (WHERE event_ms < wm_before) AS n_behind")
+SLIDING_WITH_LATENESS_SQL = _accepted_sql(_H, _Q, _L, f"{_sum_sql('fare')} AS value, "
+                                          "count(*) AS n")
+SAMPLING_WITH_LATENESS_SQL = _accepted_sql(600_000, _H, _L, f"{_sum_sql('fare')} AS value, "
+                                           "count(*) AS n")
+DASHBOARD_MINUTE_AVG_SQL = _accepted_sql(60_000, None, 30_000, f"{_avg_sql('fare')} AS avg, "
+                                         "count(*) AS n")
+HOURLY_LATE_TRIPS_SQL = _late_sql(_H, None, _L)
+SLIDING_LATE_PAIRS_SQL = _late_sql(_H, _Q, _L)
+HOURLY_FARE_RESULTS_SQL = _accepted_sql(_H, None, _L, f"{_sum_sql('fare')} AS value")
+_FINAL_WM = f"(SELECT max(event_ms) - {_L} FROM {EVENTS_SQL})"
+HOURLY_CLOSED_WINDOWS_SQL = (f"SELECT * FROM ({HOURLY_FARE_RESULTS_SQL}) WHERE window_end_ms <= "
+                             f"{_FINAL_WM}")
+HOURLY_FLUSHED_WINDOWS_SQL = (f"SELECT * FROM ({HOURLY_FARE_RESULTS_SQL}) WHERE window_end_ms > "
+                              f"{_FINAL_WM}")
+ORDERED_HOURLY_RESULTS_SQL = (f"SELECT * FROM ({HOURLY_FARE_RESULTS_SQL}) ORDER BY zone ASC NULLS "
+                              "FIRST, window_start_ms, window_end_ms")
+RUN_SUMMARY_SQL = (_tagged_sql(_H, None, _L) + "SELECT (SELECT count(*) FROM (SELECT DISTINCT "
+                   "zone, window_start_ms FROM tagged WHERE NOT late)) AS windows, count(*) "
+                   "FILTER (WHERE late) AS late_rows, count(*) FILTER (WHERE NOT late) AS "
+                   "accepted_rows FROM tagged")
+
+
+def _conservation_sql(size, slide, names) -> str:
+    f = _FINITE
+    return (_tagged_sql(size, slide, _L)
+            + f"SELECT count(*) AS {names[0]}, count(*) FILTER (WHERE NOT late) AS {names[1]}, "
+              f"count(*) FILTER (WHERE late) AS {names[2]}, {_EXACT.format(v=f)} AS {names[3]}, "
+              f"{_EXACT.format(v=f'CASE WHEN NOT late THEN {f} END')} AS {names[4]}, "
+              f"{_EXACT.format(v=f'CASE WHEN late THEN {f} END')} AS {names[5]} FROM tagged")
+
+
+HOURLY_CONSERVATION_SQL = _conservation_sql(_H, None, ["rows_in", "rows_counted", "rows_late",
+                                                       "fare_in", "fare_counted", "fare_late"])
+SLIDING_CONSERVATION_SQL = _conservation_sql(_H, _Q, ["pairs_in", "pairs_counted", "pairs_late",
+                                                      "fare_in", "fare_counted", "fare_late"])
+LATENESS_SWEEP_SQL = (
+    f"WITH m AS ({_marked_sql(0)}), l AS (SELECT unnest([{', '.join(map(str, K.SWEEP_LATENESS))}]"
+    f")::BIGINT AS lateness_ms), t AS (SELECT l.lateness_ms, m.zone, "
+    f"{_floor_sql('m.event_ms', _H)} AS ws, coalesce(m.mx IS NOT NULL AND "
+    f"{_floor_sql('m.event_ms', _H)} + {_H} <= m.mx - l.lateness_ms, false) AS late "
+    "FROM m, l) SELECT lateness_ms, (SELECT count(*) FROM (SELECT DISTINCT zone, ws FROM t t2 "
+    "WHERE t2.lateness_ms = t.lateness_ms AND NOT t2.late)) AS windows, count(*) FILTER (WHERE "
+    "NOT late) AS accepted_rows, count(*) FILTER (WHERE late) AS late_rows FROM t GROUP BY "
+    "lateness_ms")
+DISORDER_PROFILE_SQL = (_tagged_sql(_H, None, _L) + "SELECT count(*) AS rows, count(*) FILTER "
+                        "(WHERE mx IS NOT NULL AND event_ms < mx) AS out_of_order, count(*) FILTER"
+                        " (WHERE wm_before IS NOT NULL AND event_ms < wm_before) AS "
+                        "behind_watermark, count(*) FILTER (WHERE late) AS late, count(*) FILTER "
+                        "(WHERE wm_before IS NOT NULL AND event_ms < wm_before) - count(*) FILTER "
+                        "(WHERE late) AS saved FROM tagged")
+LATE_SHARE_BY_ZONE_SQL = (_tagged_sql(_H, None, _L) + "SELECT zone, count(*) AS rows, count(*) "
+                          "FILTER (WHERE late) AS late_rows, CAST(count(*) FILTER (WHERE late) AS "
+                          "DOUBLE) / count(*) AS late_share FROM tagged GROUP BY zone")
+LATE_BY_MISSED_WINDOW_SQL = (_tagged_sql(_H, None, _L) + "SELECT zone, window_start_ms, "
+                             f"window_end_ms, count(*) AS late_rows, {_sum_sql('fare')} AS "
+                             "late_fare FROM tagged WHERE late GROUP BY ALL")
