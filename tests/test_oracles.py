@@ -67,6 +67,12 @@ def test_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
 
 
+@pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
+def test_matches_sql_on_odd_rows(spark, odd, query, sql):
+    """The copy with nulls, repeated rows and repeated keys."""
+    assert_same_rows(query(spark, odd), odd, sql)
+
+
 def test_ordered_results_order(spark, sf001):
     assert_same_rows(TL.ordered_hourly_results(spark, sf001), sf001,
                      TL.ORDERED_HOURLY_RESULTS_SQL, ordered=True)
