@@ -69,15 +69,15 @@ def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx
         sessions.clear()
 
     def close_upto(key, wm):
-        keep_s, keep = [], []
-        for s, sess in zip(starts, sessions):
-            if sess[1] <= wm:
-                emit_session(key, sess, OUT_CLOSED)
-            else:
-                keep_s.append(s)
-                keep.append(sess)
-        starts[:] = keep_s
-        sessions[:] = keep
+        # Open sessions are disjoint and sorted by start, so their ends are
+        # sorted too: the sessions to close are a prefix.
+        k = 0
+        while k < len(sessions) and sessions[k][1] <= wm:
+            emit_session(key, sessions[k], OUT_CLOSED)
+            k += 1
+        if k:
+            del starts[:k]
+            del sessions[:k]
 
     def map_batch():
         cols = [[] for _ in range(n_in)]
@@ -105,7 +105,10 @@ def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx
             out_schema = pa.schema(list(batch.schema) + [
                 pa.field("__out", pa.int32()), pa.field("__psid", pa.int64()),
                 pa.field("__start", pa.int64()), pa.field("__end", pa.int64())])
-        keys = list(zip(*[batch.column(i).to_pylist() for i in key_idx]))
+        if len(key_idx) == 1:
+            keys = [(k,) for k in batch.column(key_idx[0]).to_pylist()]
+        else:
+            keys = list(zip(*[batch.column(i).to_pylist() for i in key_idx]))
         kinds = batch.column(kind_idx).to_pylist()
         seqs = batch.column(seq_idx).to_pylist()
         ts = batch.column(t_idx).to_pylist()
@@ -126,12 +129,24 @@ def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx
                 sessions.insert(pos, [sss[i], ses[i], [sps[i]]])
                 continue
             t, wm = ts[i], wms[i]
-            if wm is not None:
+            if wm is not None and sessions and sessions[0][1] <= wm:
                 close_upto(key, wm)
             lo, hi = t, t + gap
             # Open sessions are disjoint and sorted, so the overlapping ones are a run.
             first = bisect.bisect_left(starts, hi)
             j = first - 1
+            if j >= 0 and sessions[j][1] > lo and (j == 0 or sessions[j - 1][1] <= lo):
+                # The common case: the row overlaps exactly one open session.
+                one = sessions[j]
+                if lo < one[0]:
+                    one[0] = lo
+                    starts[j] = lo
+                if hi > one[1]:
+                    one[1] = hi
+                take.append(i)
+                outs.append(OUT_ROW)
+                psid_out.append(one[2][0])
+                continue
             while j >= 0 and sessions[j][1] > lo:
                 j -= 1
             run = range(j + 1, first)

@@ -61,8 +61,23 @@ def plan_buckets(df: DataFrame, seq_col: str, rows_per_bucket: int = DEFAULT_ROW
                  F.count(seq_col).alias("n")).first()
     if row is None or row["n"] == 0:
         return Bucketing(0, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    buckets = max(1, min(max_buckets, -(-n // max(1, rows_per_bucket))))
+    return bucketing_for(int(row["lo"]), int(row["hi"]), int(row["n"]),
+                         min_buckets=min_buckets_for(df), rows_per_bucket=rows_per_bucket,
+                         max_buckets=max_buckets)
+
+
+def min_buckets_for(df: DataFrame) -> int:
+    """Enough buckets to give every shuffle partition of the session some work."""
+    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return 4 * max(1, int(conf))
+
+
+def bucketing_for(lo: int, hi: int, n: int, *, min_buckets: int = 32,
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                  max_buckets: int = DEFAULT_MAX_BUCKETS) -> Bucketing:
+    """Buckets of about ``rows_per_bucket`` rows, at least ``min_buckets``, at most ``max_buckets``."""
+    wanted = max(-(-n // max(1, rows_per_bucket)), min_buckets)
+    buckets = max(1, min(max_buckets, wanted, n))
     width = max(1, -(-(hi - lo + 1) // buckets))
     return Bucketing(lo, width)
 

@@ -41,24 +41,30 @@ def run_window_job(events: DataFrame, keys: list[str], assigner: WindowAssigner,
                    late_columns: list[str] = LATE_COLUMNS, seq_col: str = "seq") -> JobOutput:
     """Fixed windows under a watermark: results and late (row, window) pairs."""
     WM._check_lateness(lateness_ms)
-    marked = WM.with_watermark_columns(events, lateness_ms, seq_col=seq_col)
-    tagged = (LT.tag_late(marked, assigner).withColumnRenamed(seq_col, "arrival_seq")
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    needed = list(dict.fromkeys([seq_col, *keys, value_col, "event_ms",
+                                 *[c for c in late_columns if c != "arrival_seq"]]))
+    marked = WM.with_watermark_columns(events.select(*needed), lateness_ms, seq_col=seq_col)
+    # Keep the rows with their watermark, before the window fan-out: both
+    # outputs re-derive their windows from this narrow table.
+    marked = marked.withColumnRenamed(seq_col, "arrival_seq").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
+        tagged = LT.tag_late(marked, assigner)
         out = JobOutput(f"{out_dir}/results", f"{out_dir}/late")
         LT.accepted_aggregate(tagged, keys, value_col, [spec]).write.mode("overwrite") \
             .parquet(out.results)
         LT.late_rows(tagged, late_columns).write.mode("overwrite").parquet(out.late)
         return out
     finally:
-        tagged.unpersist()
+        marked.unpersist()
 
 
 def run_session_job(events: DataFrame, keys: list[str], gap_ms: int, value_col: str,
                     specs: list[A.AggregateSpec], lateness_ms: int, out_dir: str) -> JobOutput:
     """Sessions under a watermark: emitted sessions and late rows, flushed at the end."""
     WM._check_lateness(lateness_ms)
-    marked = WM.with_watermark_columns(events, lateness_ms)
+    needed = list(dict.fromkeys(["seq", *keys, value_col, "event_ms", "trip_id"]))
+    marked = WM.with_watermark_columns(events.select(*needed), lateness_ms)
     folded = SF.fold_sessions(marked, keys, gap_ms, flush=True).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:

@@ -34,13 +34,11 @@ from eventide.streaming.state import (JobFolders, Meta, batch_stats, check_order
                                       greatest_or_none)
 
 
-def _buckets_for(stats, rows_per_bucket=WM.DEFAULT_ROWS_PER_BUCKET) -> WM.Bucketing:
+def _buckets_for(stats, batch: DataFrame) -> WM.Bucketing:
     if stats["n"] == 0:
         return WM.Bucketing(0, 1)
-    n = int(stats["n"])
-    buckets = max(1, min(WM.DEFAULT_MAX_BUCKETS, -(-n // rows_per_bucket)))
-    width = max(1, -(-(int(stats["hi"]) - int(stats["lo"]) + 1) // buckets))
-    return WM.Bucketing(int(stats["lo"]), width)
+    return WM.bucketing_for(int(stats["lo"]), int(stats["hi"]), int(stats["n"]),
+                            min_buckets=WM.min_buckets_for(batch))
 
 
 class FixedWindowStream:
@@ -97,7 +95,7 @@ class FixedWindowStream:
         if self.announcements:
             carry["watermark_ms"] = prev.max_mark if prev else None
             pm = WM.prefix_max(batch, self.seq_col, [self.time_col, "watermark_ms"],
-                               bucketing=_buckets_for(stats), carry=carry)
+                               bucketing=_buckets_for(stats, batch), carry=carry)
             lat = F.lit(int(self.lateness_ms))
             marked = (pm.withColumn("wm_before",
                                     F.greatest(F.col(f"{self.time_col}_before") - lat,
@@ -107,7 +105,7 @@ class FixedWindowStream:
             marked = WM.with_watermark_columns(batch, self.lateness_ms, seq_col=self.seq_col,
                                                time_col=self.time_col,
                                                carry_max_time=carry[self.time_col],
-                                               bucketing=_buckets_for(stats))
+                                               bucketing=_buckets_for(stats, batch))
         tagged = LT.tag_late(marked, self.assigner, time_col=self.time_col).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
@@ -194,7 +192,7 @@ class SessionStream:
         carry_time = prev.max_time if prev else None
         marked = WM.with_watermark_columns(batch, self.lateness_ms, seq_col=self.seq_col,
                                            time_col=self.time_col, carry_max_time=carry_time,
-                                           bucketing=_buckets_for(stats))
+                                           bucketing=_buckets_for(stats, batch))
         max_time = greatest_or_none(carry_time, stats["max_time"])
         wm = None if max_time is None else max_time - self.lateness_ms
         state = None
