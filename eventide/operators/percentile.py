@@ -53,9 +53,10 @@ def percentile_from_counts(counts: DataFrame, group_cols: list[str], value_col:
     """
     v = F.col(value_col)
     nn = F.when(v.isNotNull(), F.col(count_col)).otherwise(F.lit(0))
-    whole = Window.partitionBy(*group_cols)
-    running = (Window.partitionBy(*group_cols).orderBy(v.asc_nulls_first())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Both frames share one ordering, so Spark sorts each group once.
+    ordered = Window.partitionBy(*group_cols).orderBy(v.asc_nulls_first())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (counts.withColumn("__n", F.sum(nn).over(whole))
               .withColumn("__cum", F.sum(nn).over(running)))
     rank = nearest_rank(q, F.col("__n"))
