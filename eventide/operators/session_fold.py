@@ -191,6 +191,12 @@ def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx
         yield map_batch()
 
 
+def check_gap(gap_ms: int) -> int:
+    if not isinstance(gap_ms, int) or isinstance(gap_ms, bool) or gap_ms <= 0:
+        raise ValueError(f"gap must be a positive integer number of ms, got {gap_ms!r}")
+    return gap_ms
+
+
 def fold_sessions(events: DataFrame, keys: list[str], gap_ms: int, *, seq_col: str = "seq",
                   time_col: str = "event_ms", wm_col: str = "wm_before",
                   state: DataFrame | None = None, flush: bool = True,
@@ -205,8 +211,7 @@ def fold_sessions(events: DataFrame, keys: list[str], gap_ms: int, *, seq_col: s
     returned as open. Output column ``__out`` tells row kinds apart: accepted
     row, late row, closed-session map, open-session map.
     """
-    if not isinstance(gap_ms, int) or gap_ms <= 0:
-        raise ValueError(f"gap must be a positive integer number of ms, got {gap_ms!r}")
+    check_gap(gap_ms)
     ev = (events.withColumn("__kind", F.lit(KIND_EVENT))
           .withColumn("__sp", F.lit(None).cast("long"))
           .withColumn("__ss", F.lit(None).cast("long"))

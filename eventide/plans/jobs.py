@@ -63,6 +63,7 @@ def run_session_job(events: DataFrame, keys: list[str], gap_ms: int, value_col:
                     specs: list[A.AggregateSpec], lateness_ms: int, out_dir: str) -> JobOutput:
     """Sessions under a watermark: emitted sessions and late rows, flushed at the end."""
     WM._check_lateness(lateness_ms)
+    SF.check_gap(gap_ms)
     needed = list(dict.fromkeys(["seq", *keys, value_col, "event_ms", "trip_id"]))
     marked = WM.with_watermark_columns(events.select(*needed), lateness_ms)
     folded = SF.fold_sessions(marked, keys, gap_ms, flush=True).persist(

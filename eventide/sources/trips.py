@@ -116,13 +116,12 @@ def load_partials(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, base_dir: str, events_out: str, rejects_out: str,
-           mode: str = "overwrite") -> tuple[int, int]:
+           mode: str = "overwrite") -> tuple[str, str]:
     """Batch ingestion job: write valid events and quarantined rows to two tables.
 
-    Returns the row counts written (events, rejects), read back from the
-    written tables rather than recomputed.
+    Every input row lands in exactly one of them. Returns the two paths.
     """
     raw = read_trip_events(spark, table_path(base_dir, "trip_events"))
     to_events(raw).write.mode(mode).parquet(events_out)
     to_rejects(raw).write.mode(mode).parquet(rejects_out)
-    return (spark.read.parquet(events_out).count(), spark.read.parquet(rejects_out).count())
+    return events_out, rejects_out
