@@ -19,8 +19,6 @@ large share of the rows is still split over many tasks:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,17 +35,6 @@ def _check_gap(gap_ms: int) -> int:
     return gap_ms
 
 
-@dataclass(frozen=True)
-class SessionWindow:
-    gap_ms: int
-    bucket_ms: int = DEFAULT_BUCKET_MS
-
-    def __post_init__(self):
-        _check_gap(self.gap_ms)
-        if self.bucket_ms <= 0:
-            raise ValueError("bucket_ms must be positive")
-
-
 def local_segments(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
                    bucket_ms: int) -> DataFrame:
     """Tag rows with ``__tb`` (time bucket) and ``__seg`` (segment number inside the bucket)."""

@@ -170,10 +170,6 @@ def _exact_sum(name: str, of: str) -> A.Sum:
     return A.Sum(name, scale=K.FARE_SCALE, of=of)
 
 
-def _finish_sums(agg: DataFrame, specs) -> list[Column]:
-    return [s.finish() for s in specs]
-
-
 def hourly_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and fares in, counted and late for the hourly zone job (null and NaN fares left out)."""
     t = tagged_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE)).withColumn("__f", _finite("fare"))
@@ -186,7 +182,7 @@ def hourly_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.count(F.when(F.col("is_late"), 1)).alias("rows_late"),
                 *A.partial_exprs(specs, None))
     return agg.select(F.col("rows_in").cast("long"), F.col("rows_counted").cast("long"),
-                      F.col("rows_late").cast("long"), *_finish_sums(agg, specs))
+                      F.col("rows_late").cast("long"), *A.finish_exprs(specs))
 
 
 def sliding_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,7 +198,7 @@ def sliding_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.count(F.when(F.col("is_late"), 1)).alias("pairs_late"),
                 *A.partial_exprs(specs, None))
     return agg.select(F.col("pairs_in").cast("long"), F.col("pairs_counted").cast("long"),
-                      F.col("pairs_late").cast("long"), *_finish_sums(agg, specs))
+                      F.col("pairs_late").cast("long"), *A.finish_exprs(specs))
 
 
 def lateness_sweep(spark: SparkSession, base_dir: str,

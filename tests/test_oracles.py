@@ -76,3 +76,26 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
 def test_ordered_results_order(spark, sf001):
     assert_same_rows(TL.ordered_hourly_results(spark, sf001), sf001,
                      TL.ORDERED_HOURLY_RESULTS_SQL, ordered=True)
+
+
+def test_approx_percentile_within_rank_error(spark, sf001):
+    """p99 from mergeable summaries lies within 1% of n ranks of the exact nearest rank."""
+    import math
+
+    from tests.compare import duck
+    got = {(r.route, r.window_start_ms): (r.p99, r.n)
+           for r in TW.daily_route_p99_approx(spark, sf001).collect()}
+    cols, rows = duck(sf001, (
+        "SELECT route, event_ms - (((event_ms % 86400000) + 86400000) % 86400000) AS ws, "
+        "list(duration_ms ORDER BY duration_ms) FILTER (WHERE duration_ms IS NOT NULL) AS xs "
+        "FROM trip_events WHERE event_ms IS NOT NULL AND service = 'delivery' GROUP BY ALL"))
+    assert len(rows) == len(got)
+    for route, ws, xs in rows:
+        xs = xs or []
+        p99, n = got[(route, ws)]
+        assert n == len(xs)
+        if n == 0:
+            assert p99 == 0
+            continue
+        r, e = math.ceil(0.99 * n), math.ceil(0.01 * n)
+        assert xs[max(1, r - e) - 1] <= p99 <= xs[min(n, r + e) - 1]
