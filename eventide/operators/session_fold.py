@@ -13,15 +13,25 @@ acceptance cannot be a row filter. The rule, per key and in arrival order:
 At the end of the input every open session is flushed. Emitted sessions of a
 key may overlap; ``(key, start, end)`` stays unique.
 
-Once ``wm_before`` is a column, keys are independent. Rows are hash
-partitioned by key, sorted by (key, arrival) and folded by ``mapInArrow``; the
-fold keeps only the current key's open sessions in memory and streams its
-input. It does no arithmetic on values: it emits *membership* -- each
-accepted row with a provisional session id (the arrival position of the row
-that opened it) and, when a session is emitted, one row per provisional id
-it absorbed with the final bounds. Spark then aggregates rows by provisional
-id and merges by final session, so every mergeable aggregate works on these
-sessions too. Limit: all rows of one key pass through one task.
+Once ``wm_before`` is a column, keys are independent. Most of the work stays
+in the JVM:
+
+* A row with ``t >= wm_before`` is never late, and between two rows of its key
+  that are behind the watermark its only effect is to add ``[t, t + gap)`` to
+  the open sessions. Such runs of on-time rows (per key and arrival bucket,
+  cut at every behind row of the key) are chained by time into *segments*
+  with window functions, and each segment's aggregate state is computed by
+  Spark -- exactly as ``session_aggregate`` does for a whole table.
+* Only segments and behind rows reach the sequential fold: rows are hash
+  partitioned by key, sorted in arrival order and folded by ``mapInArrow``.
+  The fold keeps only the current key's open sessions, streams its input and
+  does no arithmetic on values. It emits membership: each accepted behind
+  row and each segment with a provisional session id, and, when a session is
+  emitted, one row per provisional id it absorbed with the final bounds.
+
+Spark then merges the partial states by final session, so every mergeable
+aggregate works on these sessions. Limit: the segments and behind rows of one
+key pass through one task.
 """
 
 from __future__ import annotations
@@ -29,24 +39,33 @@ from __future__ import annotations
 import bisect
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions import aggregates as A
+from eventide.operators import watermark as WM
 
 KIND_STATE = 0
-KIND_EVENT = 1
+KIND_SEGMENT = 1
+KIND_EVENT = 2
 
 OUT_ROW = 0
 OUT_LATE = 1
 OUT_CLOSED = 2
 OUT_OPEN = 3
+OUT_SEGMENT = 4
 
 FOLD_COLUMNS = [("__out", T.IntegerType()), ("__psid", T.LongType()),
                 ("__start", T.LongType()), ("__end", T.LongType())]
 
 
+def check_gap(gap_ms: int) -> int:
+    if not isinstance(gap_ms, int) or isinstance(gap_ms, bool) or gap_ms <= 0:
+        raise ValueError(f"gap must be a positive integer number of ms, got {gap_ms!r}")
+    return gap_ms
+
+
 def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx, sp_idx,
                     ss_idx, se_idx, gap, flush, final_wm):
     n_in = len(names)
@@ -79,6 +98,36 @@ def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx
             del starts[:k]
             del sessions[:k]
 
+    def overlapping(lo, hi):
+        """Index range of the open sessions that strictly overlap [lo, hi)."""
+        first = bisect.bisect_left(starts, hi)
+        j = first - 1
+        while j >= 0 and sessions[j][1] > lo:
+            j -= 1
+        return j + 1, first
+
+    def absorb(lo, hi, psid, a, b):
+        """Merge [lo, hi) with open sessions a..b-1; returns the session's root id."""
+        if a == b:
+            pos = bisect.bisect_left(starts, lo)
+            starts.insert(pos, lo)
+            sessions.insert(pos, [lo, hi, [psid]])
+            return psid
+        merged = sessions[a]
+        new_lo = min(lo, merged[0])
+        new_hi = max(hi, merged[1])
+        for k in range(a + 1, b):
+            other = sessions[k]
+            new_hi = max(new_hi, other[1])
+            merged[2].extend(other[2])
+        if psid is not None:
+            merged[2].append(psid)
+        merged[0], merged[1] = new_lo, new_hi
+        del sessions[a + 1:b]
+        del starts[a:b]
+        starts.insert(a, new_lo)
+        return merged[2][0]
+
     def map_batch():
         cols = [[] for _ in range(n_in)]
         kinds, psids, ss, ee = [], [], [], []
@@ -123,60 +172,35 @@ def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx
                 if started:
                     finish_key(current_key)
                 current_key, started = key, True
-            if kinds[i] == KIND_STATE:
+            kind = kinds[i]
+            if kind == KIND_STATE:
                 pos = bisect.bisect_left(starts, sss[i])
                 starts.insert(pos, sss[i])
                 sessions.insert(pos, [sss[i], ses[i], [sps[i]]])
                 continue
-            t, wm = ts[i], wms[i]
+            wm = wms[i]
             if wm is not None and sessions and sessions[0][1] <= wm:
                 close_upto(key, wm)
-            lo, hi = t, t + gap
-            # Open sessions are disjoint and sorted, so the overlapping ones are a run.
-            first = bisect.bisect_left(starts, hi)
-            j = first - 1
-            if j >= 0 and sessions[j][1] > lo and (j == 0 or sessions[j - 1][1] <= lo):
-                # The common case: the row overlaps exactly one open session.
-                one = sessions[j]
-                if lo < one[0]:
-                    one[0] = lo
-                    starts[j] = lo
-                if hi > one[1]:
-                    one[1] = hi
+            if kind == KIND_SEGMENT:
+                # A chain of on-time rows: never late, only widens the sessions.
+                lo, hi = sss[i], ses[i]
+                a, b = overlapping(lo, hi)
+                absorb(lo, hi, sps[i], a, b)
                 take.append(i)
-                outs.append(OUT_ROW)
-                psid_out.append(one[2][0])
+                outs.append(OUT_SEGMENT)
+                psid_out.append(sps[i])
                 continue
-            while j >= 0 and sessions[j][1] > lo:
-                j -= 1
-            run = range(j + 1, first)
-            if len(run) == 0:
-                if wm is not None and hi <= wm:
-                    take.append(i)
-                    outs.append(OUT_LATE)
-                    psid_out.append(None)
-                    continue
-                pos = bisect.bisect_left(starts, lo)
-                starts.insert(pos, lo)
-                sessions.insert(pos, [lo, hi, [seqs[i]]])
+            t = ts[i]
+            lo, hi = t, t + gap
+            a, b = overlapping(lo, hi)
+            if a == b and wm is not None and hi <= wm:
                 take.append(i)
-                outs.append(OUT_ROW)
-                psid_out.append(seqs[i])
+                outs.append(OUT_LATE)
+                psid_out.append(None)
                 continue
-            merged = sessions[run.start]
-            new_lo = min(lo, merged[0])
-            new_hi = max(hi, merged[1])
-            for k in run[1:]:
-                other = sessions[k]
-                new_hi = max(new_hi, other[1])
-                merged[2].extend(other[2])
-            merged[0], merged[1] = new_lo, new_hi
-            del sessions[run.start + 1:run.stop]
-            del starts[run.start:run.stop]
-            starts.insert(run.start, new_lo)
             take.append(i)
             outs.append(OUT_ROW)
-            psid_out.append(merged[2][0])
+            psid_out.append(absorb(lo, hi, seqs[i] if a == b else None, a, b))
         if take:
             idx = pa.array(take, pa.int64())
             arrays = [batch.column(j).take(idx) for j in range(n_in)]
@@ -191,37 +215,74 @@ def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx
         yield map_batch()
 
 
-def check_gap(gap_ms: int) -> int:
-    if not isinstance(gap_ms, int) or isinstance(gap_ms, bool) or gap_ms <= 0:
-        raise ValueError(f"gap must be a positive integer number of ms, got {gap_ms!r}")
-    return gap_ms
+def _segments(marked: DataFrame, keys: list[str], gap_ms: int, value, specs, *, seq_col,
+              time_col, wm_col, bucketing, count_name) -> tuple[DataFrame, DataFrame]:
+    """Split rows into behind rows and on-time segments with their partial state."""
+    t, wm = F.col(time_col), F.col(wm_col)
+    behind = wm.isNotNull() & (t < wm)
+    x = marked.withColumn("__bk", bucketing.of(seq_col)).withColumn("__behind", behind)
+    in_bucket = Window.partitionBy(*keys, "__bk").orderBy(F.col(seq_col))
+    x = x.withColumn("__run", F.coalesce(
+        F.sum(F.col("__behind").cast("long")).over(
+            in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")))
+    ontime = x.filter(~F.col("__behind"))
+    in_run = Window.partitionBy(*keys, "__bk", "__run").orderBy(t)
+    prev = F.lag(time_col).over(in_run)
+    ontime = ontime.withColumn("__new", F.when(prev.isNull() | (t - prev >= F.lit(gap_ms)), 1)
+                               .otherwise(0))
+    ontime = ontime.withColumn("__seg", F.sum("__new").over(
+        in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    segs = ontime.groupBy(*keys, "__bk", "__run", "__seg").agg(
+        F.min(seq_col).alias("__sp"), F.min(time_col).alias("__ss"),
+        (F.max(time_col) + F.lit(gap_ms)).alias("__se"), F.min(wm_col).alias("__wm"),
+        F.count(F.lit(1)).alias(count_name), *A.partial_exprs(specs, value))
+    return x.filter(F.col("__behind")), segs
 
 
 def fold_sessions(events: DataFrame, keys: list[str], gap_ms: int, *, seq_col: str = "seq",
                   time_col: str = "event_ms", wm_col: str = "wm_before",
+                  value_col: str | None = None, specs: list[A.AggregateSpec] = (),
+                  count_name: str = "__rows", bucketing: WM.Bucketing | None = None,
                   state: DataFrame | None = None, flush: bool = True,
                   final_wm: int | None = None) -> DataFrame:
     """Run the watermark-aware session fold.
 
     ``events`` needs the key columns, ``seq``, the time and ``wm_before``;
-    other columns pass through on accepted and late rows. ``state`` holds
+    other columns pass through on behind rows, accepted or late. ``specs``
+    (over ``value_col``) are folded into the segments' partial state, and
+    must be the ones later given to ``sessions_from_fold``. ``state`` holds
     sessions still open from earlier input (keys, ``psid``, ``start``,
     ``end``). With ``flush`` every session left open at the end is emitted;
     otherwise sessions with ``end <= final_wm`` are emitted and the rest are
     returned as open. Output column ``__out`` tells row kinds apart: accepted
-    row, late row, closed-session map, open-session map.
+    row, late row, closed-session map, open-session map, segment.
     """
     check_gap(gap_ms)
-    ev = (events.withColumn("__kind", F.lit(KIND_EVENT))
+    if bucketing is None:
+        bucketing = WM.plan_buckets(events, seq_col)
+    value = F.col(value_col) if value_col else F.lit(None).cast("double")
+    behind, segs = _segments(events, keys, gap_ms, value, list(specs), seq_col=seq_col,
+                             time_col=time_col, wm_col=wm_col, bucketing=bucketing,
+                             count_name=count_name)
+    state_cols = [count_name, *A.state_columns(specs)]
+    ev = (behind.drop("__behind").withColumn("__kind", F.lit(KIND_EVENT))
+          .withColumn("__sub", F.lit(1))
           .withColumn("__sp", F.lit(None).cast("long"))
           .withColumn("__ss", F.lit(None).cast("long"))
           .withColumn("__se", F.lit(None).cast("long")))
+    sg = segs.select(*keys, "__bk", "__run", F.lit(KIND_SEGMENT).alias("__kind"),
+                     F.lit(0).alias("__sub"), F.col("__sp").alias(seq_col),
+                     F.col("__wm").alias(wm_col), "__sp", "__ss", "__se", *state_cols)
+    merged = ev.unionByName(sg, allowMissingColumns=True)
     if state is not None:
-        st = state.select(*keys, F.lit(KIND_STATE).alias("__kind"),
-                          F.col("psid").alias("__sp"), F.col("start").alias("__ss"),
-                          F.col("end").alias("__se"))
-        ev = ev.unionByName(st, allowMissingColumns=True)
-    ordered = ev.repartition(*keys).sortWithinPartitions(*keys, "__kind", seq_col)
+        merged = merged.unionByName(
+            state.select(*keys, F.lit(KIND_STATE).alias("__kind"), F.col("psid").alias("__sp"),
+                         F.col("start").alias("__ss"), F.col("end").alias("__se")),
+            allowMissingColumns=True)
+    phase = F.when(F.col("__kind") == KIND_STATE, 0).otherwise(1)
+    ordered = (merged.withColumn("__phase", phase).repartition(*keys)
+               .sortWithinPartitions(*keys, "__phase", "__bk", "__run", "__sub", seq_col)
+               .drop("__phase"))
     # Map rows carry only the key, so every output column is nullable.
     out_struct = T.StructType([T.StructField(f.name, f.dataType, True) for f in ordered.schema]
                               + [T.StructField(n, t, True) for n, t in FOLD_COLUMNS])
@@ -236,7 +297,8 @@ def fold_sessions(events: DataFrame, keys: list[str], gap_ms: int, *, seq_col: s
     def run(batches):
         yield from _fold_partition(batches, **opts)
 
-    return ordered.mapInArrow(run, out_struct).drop("__kind", "__sp", "__ss", "__se")
+    return ordered.mapInArrow(run, out_struct).drop("__kind", "__sub", "__sp", "__ss", "__se",
+                                                     "__bk", "__run")
 
 
 def sessions_from_fold(folded: DataFrame, keys: list[str], value_col: str | None,
@@ -248,14 +310,15 @@ def sessions_from_fold(folded: DataFrame, keys: list[str], value_col: str | None
     (False for sessions still open), ``psid`` (an id for the open ones), the
     partial state columns and ``count_name`` (rows). ``state_partials`` adds
     the stored partial state of sessions carried over from earlier input,
-    keyed by ``psid``.
+    keyed by ``psid``. ``count_name`` and ``specs`` must match the fold's.
     """
     value = F.col(value_col) if value_col else F.lit(None).cast("double")
+    state_cols = [count_name, *A.state_columns(specs)]
     rows = (folded.filter(F.col("__out") == OUT_ROW)
             .groupBy(*keys, "__psid")
             .agg(F.count(F.lit(1)).alias(count_name), *A.partial_exprs(specs, value)))
-    state_cols = [count_name, *A.state_columns(specs)]
-    parts = rows
+    segs = folded.filter(F.col("__out") == OUT_SEGMENT).select(*keys, "__psid", *state_cols)
+    parts = rows.unionByName(segs)
     if state_partials is not None:
         parts = parts.unionByName(state_partials.select(*keys, F.col("psid").alias("__psid"),
                                                         *state_cols))
@@ -273,3 +336,8 @@ def sessions_from_fold(folded: DataFrame, keys: list[str], value_col: str | None
                            (F.col("__out") == OUT_CLOSED).alias("closed"), "psid",
                            F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name),
                            *A.state_columns(specs))
+
+
+def late_rows(folded: DataFrame) -> DataFrame:
+    """The fold's late rows, with their own columns."""
+    return folded.filter(F.col("__out") == OUT_LATE)

@@ -65,8 +65,11 @@ def run_session_job(events: DataFrame, keys: list[str], gap_ms: int, value_col:
     WM._check_lateness(lateness_ms)
     SF.check_gap(gap_ms)
     needed = list(dict.fromkeys(["seq", *keys, value_col, "event_ms", "trip_id"]))
-    marked = WM.with_watermark_columns(events.select(*needed), lateness_ms)
-    folded = SF.fold_sessions(marked, keys, gap_ms, flush=True).persist(
+    events = events.select(*needed)
+    bucketing = WM.plan_buckets(events, "seq")
+    marked = WM.with_watermark_columns(events, lateness_ms, bucketing=bucketing)
+    folded = SF.fold_sessions(marked, keys, gap_ms, value_col=value_col, specs=specs,
+                              count_name="n", bucketing=bucketing, flush=True).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         out = JobOutput(f"{out_dir}/results", f"{out_dir}/late")

@@ -15,10 +15,13 @@ DRIVER = ["driver_id"]
 SESSION_LATE_COLUMNS = ["arrival_seq", "trip_id", "driver_id", "fare", "event_ms", "wm_before"]
 
 
-def folded_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fold output over all ingested trips, flushed at the end."""
-    marked = WM.with_watermark_columns(load_events(spark, base_dir), K.LATENESS)
-    return SF.fold_sessions(marked, DRIVER, K.SESSION_GAP, flush=True)
+def fold_trips(events: DataFrame, specs: list[A.AggregateSpec], value_col: str | None = "fare"
+               ) -> DataFrame:
+    """Fold output over ingested trips (30-minute gap, 10 minutes of lateness), flushed."""
+    bucketing = WM.plan_buckets(events, "seq")
+    marked = WM.with_watermark_columns(events, K.LATENESS, bucketing=bucketing)
+    return SF.fold_sessions(marked, DRIVER, K.SESSION_GAP, value_col=value_col, specs=specs,
+                            count_name="n", bucketing=bucketing, flush=True)
 
 
 def sessions_of(folded: DataFrame, specs: list[A.AggregateSpec],
@@ -29,40 +32,47 @@ def sessions_of(folded: DataFrame, specs: list[A.AggregateSpec],
 
 
 def late_trips_of(folded: DataFrame) -> DataFrame:
-    return (folded.filter(F.col("__out") == SF.OUT_LATE)
-            .select(F.col("seq").alias("arrival_seq"), "trip_id", "driver_id", "fare",
-                    "event_ms", "wm_before"))
+    return SF.late_rows(folded).select(F.col("seq").alias("arrival_seq"), "trip_id", "driver_id",
+                                       "fare", "event_ms", "wm_before")
 
 
 def sessions_with_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = sessions_of(folded_sessions(spark, base_dir), [A.Sum("fare_sum", scale=K.FARE_SCALE)])
+    specs = [A.Sum("fare_sum", scale=K.FARE_SCALE)]
+    s = sessions_of(fold_trips(load_events(spark, base_dir), specs), specs)
     return s.select(*DRIVER, "session_start_ms", "session_end_ms", "n", "fare_sum")
 
 
 def session_late_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    return late_trips_of(folded_sessions(spark, base_dir))
+    return late_trips_of(fold_trips(load_events(spark, base_dir), []))
 
 
 def session_avg_fares(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = sessions_of(folded_sessions(spark, base_dir), [A.Avg("value", scale=K.FARE_SCALE)])
+    specs = [A.Avg("value", scale=K.FARE_SCALE)]
+    s = sessions_of(fold_trips(load_events(spark, base_dir), specs), specs)
     return s.select(*DRIVER, "session_start_ms", "session_end_ms", "value", "n")
 
 
 def session_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and fares in, in emitted sessions, and late (null and NaN fares left out)."""
-    folded = folded_sessions(spark, base_dir)
     v = F.col("fare")
-    finite = F.when(v.isNotNull() & ~F.isnan(v), v)
-    rows = folded.filter(F.col("__out").isin(SF.OUT_ROW, SF.OUT_LATE)).withColumn("__f", finite)
-    rows = (rows.withColumn("__fs", F.when(F.col("__out") == SF.OUT_ROW, F.col("__f")))
-            .withColumn("__fl", F.when(F.col("__out") == SF.OUT_LATE, F.col("__f"))))
-    specs = [A.Sum("fare_in", scale=K.FARE_SCALE, of="__f"),
-             A.Sum("fare_in_sessions", scale=K.FARE_SCALE, of="__fs"),
-             A.Sum("fare_late", scale=K.FARE_SCALE, of="__fl")]
-    agg = rows.agg(F.count(F.lit(1)).alias("rows_in"),
-                   F.count(F.when(F.col("__out") == SF.OUT_ROW, 1)).alias("rows_in_sessions"),
-                   F.count(F.when(F.col("__out") == SF.OUT_LATE, 1)).alias("rows_late"),
-                   *A.partial_exprs(specs, None))
-    return agg.select(*[F.col(c).cast("long") for c in ("rows_in", "rows_in_sessions",
-                                                        "rows_late")],
-                      *A.finish_exprs(specs))
+    ev = load_events(spark, base_dir).withColumn(
+        "__f", F.when(v.isNotNull() & ~F.isnan(v), v))
+    fare = A.Sum("fare", scale=K.FARE_SCALE, of="__f")
+    folded = fold_trips(ev, [fare], value_col="__f")
+    sessions = SF.sessions_from_fold(folded, DRIVER, "__f", [fare], count_name="n")
+    late = SF.late_rows(folded)
+
+    parts = [
+        ev.agg(F.count(F.lit(1)).alias("rows_in"), *fare.partial(F.col("__f")))
+        .select("rows_in", fare.finish().alias("fare_in")),
+        sessions.agg(F.sum("n").alias("rows_in_sessions"), *fare.merge())
+        .select("rows_in_sessions", fare.finish().alias("fare_in_sessions")),
+        late.agg(F.count(F.lit(1)).alias("rows_late"), *fare.partial(F.col("__f")))
+        .select("rows_late", fare.finish().alias("fare_late")),
+    ]
+    # Three one-row tables, each filling its own columns, collapsed by one aggregate.
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(
+        parts[2], allowMissingColumns=True)
+    return both.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("rows_in", "rows_in_sessions", "rows_late")],
+                    *[F.max(c).alias(c) for c in ("fare_in", "fare_in_sessions", "fare_late")])

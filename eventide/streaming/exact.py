@@ -203,15 +203,17 @@ class SessionStream:
         elif prev is not None:
             state = self.folders.read_open(spark, batch_id - 1, self._open_schema)
         folded = SF.fold_sessions(marked, self.keys, self.gap_ms, seq_col=self.seq_col,
-                                  time_col=self.time_col, state=state, flush=False,
-                                  final_wm=wm).persist(StorageLevel.MEMORY_AND_DISK)
+                                  time_col=self.time_col, value_col=self.value_col,
+                                  specs=self.specs, count_name="__rows",
+                                  bucketing=_buckets_for(stats, batch), state=state,
+                                  flush=False, final_wm=wm).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sessions = SF.sessions_from_fold(folded, self.keys, self.value_col, self.specs,
                                              state_partials=state, count_name="__rows")
             sessions = sessions.persist(StorageLevel.MEMORY_AND_DISK)
             self._finished(sessions.filter(F.col("closed"))).write.mode("overwrite").parquet(
                 self.folders.epoch("results", batch_id))
-            self.late_select(folded.filter(F.col("__out") == SF.OUT_LATE)).write.mode(
+            self.late_select(SF.late_rows(folded)).write.mode(
                 "overwrite").parquet(self.folders.epoch("late", batch_id))
             open_state = self._state(sessions.filter(~F.col("closed")))
             if self._open_schema is None:

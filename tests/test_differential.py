@@ -78,12 +78,14 @@ def test_fixed_windows_match_model(spark, seed, rows_per_bucket):
 
 
 @pytest.mark.parametrize("seed", range(6))
-def test_sessions_under_watermark_match_model(spark, seed):
+@pytest.mark.parametrize("bucket_width", [1, 50, 10 ** 9])
+def test_sessions_under_watermark_match_model(spark, seed, bucket_width):
     events, marks = make_stream(seed + 10)
     ev, mk = frames(spark, events, marks)
     marked = WM.combine_watermarks(ev, mk, 500, rows_per_bucket=13).filter(
         F.col("kind") == "event")
-    folded = SF.fold_sessions(marked, ["key"], 400)
+    folded = SF.fold_sessions(marked, ["key"], 400, value_col="value", specs=[A.Sum("v")],
+                              count_name="n", bucketing=WM.Bucketing(0, bucket_width))
     s = SF.sessions_from_fold(folded, ["key"], "value", [A.Sum("v")], count_name="n")
     got = {(r.key, r.session_start_ms, r.session_end_ms): r for r in
            s.select("key", "session_start_ms", "session_end_ms", "n", A.Sum("v").finish())
@@ -143,3 +145,28 @@ def test_percentile_nearest_rank(spark):
     hundred = spark.createDataFrame([("g", float(v)) for v in range(1, 101)], "k string, v double")
     # 7 / 100 * 100 is 7.000000000000001 in double precision, so the rank is 8.
     assert exact_percentile(hundred, ["k"], "v", 7, "p").first().p == 8.0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_trip_sessions_match_model(spark, folder_name):
+    """The watermark session job on the trip tables equals the event-at-a-time model."""
+    import os
+
+    from eventide.plans import trip_sessions as TS
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip("no such table folder")
+    rows = (spark.read.parquet(os.path.join(folder, "trip_events.parquet"))
+            .filter("event_ms IS NOT NULL")
+            .select("arrival_seq", "driver_id", "fare", "event_ms").collect())
+    events = [(r.arrival_seq, r.driver_id, r.fare, r.event_ms) for r in rows]
+    emitted, late = model.sessions(events, [], 600_000, 1_800_000)
+    got = {(r.driver_id, r.session_start_ms, r.session_end_ms): r
+           for r in TS.sessions_with_lateness(spark, folder).collect()}
+    assert set(got) == set(emitted)
+    for k, vals in emitted.items():
+        assert got[k].n == len(vals)
+        assert same_value(got[k].fare_sum, model.fsum(vals))
+    got_late = sorted(r.arrival_seq for r in TS.session_late_trips(spark, folder).collect())
+    assert got_late == sorted(late)

@@ -46,7 +46,8 @@ def fixed(spark, stream, assigner):
 def session(spark, stream, gap=1000):
     ev, mk = frames(spark, stream)
     marked = WM.combine_watermarks(ev, mk, FAR).filter(F.col("kind") == "event")
-    folded = SF.fold_sessions(marked, ["key"], gap)
+    folded = SF.fold_sessions(marked, ["key"], gap, value_col="value", specs=[Sum("v")],
+                              count_name="n")
     s = SF.sessions_from_fold(folded, ["key"], "value", [Sum("v")], count_name="n")
     s = s.select("key", "session_start_ms", "session_end_ms", Sum("v").finish())
     late = folded.filter(F.col("__out") == SF.OUT_LATE).select("key", "value", "event_ms")
