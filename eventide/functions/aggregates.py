@@ -56,6 +56,10 @@ class AggregateSpec:
     def finish(self) -> Column:
         raise NotImplementedError
 
+    def row_state(self, value: Column | str) -> list[Column]:
+        """The state of a single row: plain expressions, named as the state columns."""
+        raise NotImplementedError
+
     def _s(self, part: str) -> str:
         return f"__{self.name}_{part}"
 
@@ -100,6 +104,15 @@ class Sum(AggregateSpec):
     def merge(self):
         return [F.sum(c).alias(c) for c in self.state_columns()]
 
+    def row_state(self, value):
+        v = col_of(value)
+        if self.scale is None:
+            return [v.alias(self._s("sum"))]
+        exact = F.abs(v) < F.lit(_EXACT_BOUND)
+        return [F.when(exact, F.round(v * F.lit(10 ** int(self.scale))).cast("long"))
+                .alias(self._s("units")),
+                F.when(~exact, v.cast("double")).alias(self._s("rest"))]
+
     def raw(self) -> Column:
         """The merged sum, or null when nothing was summed."""
         if self.scale is None:
@@ -147,6 +160,10 @@ class Count(AggregateSpec):
     def merge(self):
         return [F.sum(self._s("n")).cast("long").alias(self._s("n"))]
 
+    def row_state(self, value):
+        one = F.when(col_of(value).isNotNull(), 1).otherwise(0) if self.non_null else F.lit(1)
+        return [one.cast("long").alias(self._s("n"))]
+
     def finish(self):
         return F.coalesce(F.col(self._s("n")), F.lit(0)).cast("long").alias(self.name)
 
@@ -178,6 +195,11 @@ class Avg(AggregateSpec):
     def merge(self):
         return self._sum.merge() + [F.sum(self._s("n")).cast("long").alias(self._s("n"))]
 
+    def row_state(self, value):
+        v = col_of(value)
+        return self._sum.row_state(v) + [
+            F.when(v.isNotNull(), 1).otherwise(0).cast("long").alias(self._s("n"))]
+
     def finish(self):
         n = F.col(self._s("n"))
         return (F.when(F.coalesce(n, F.lit(0)) == 0, F.lit(0.0))
@@ -203,6 +225,9 @@ class Min(AggregateSpec):
     def merge(self):
         return [F.min(self._s("min")).alias(self._s("min"))]
 
+    def row_state(self, value):
+        return [col_of(value).alias(self._s("min"))]
+
     def finish(self):
         return F.coalesce(F.col(self._s("min")), F.lit(0)).alias(self.name)
 
@@ -226,6 +251,9 @@ class Max(AggregateSpec):
     def merge(self):
         return [F.max(self._s("max")).alias(self._s("max"))]
 
+    def row_state(self, value):
+        return [col_of(value).alias(self._s("max"))]
+
     def finish(self):
         return F.coalesce(F.col(self._s("max")), F.lit(0)).alias(self.name)
 
@@ -274,6 +302,11 @@ class CustomAggregate(AggregateSpec):
     def finish(self):
         return self.result({p: F.col(self._s(p)) for p in self.parts}).alias(self.name)
 
+    def row_state(self, value):
+        """A single row's state is the value itself, as for min, max and sum folds."""
+        v = col_of(value)
+        return [v.alias(self._s(p)) for p in self.parts]
+
 
 def spread(name: str = "spread") -> CustomAggregate:
     """Largest minus smallest non-null value (NaN is the largest); 0 if none."""

@@ -220,7 +220,12 @@ def _segments(marked: DataFrame, keys: list[str], gap_ms: int, value, specs, *,
     """Split rows into behind rows and on-time segments with their partial state."""
     t, wm = F.col(time_col), F.col(wm_col)
     behind = wm.isNotNull() & (t < wm)
-    x = marked.withColumn("__bk", bucketing.of(seq_col)).withColumn("__behind", behind)
+    # Reuse the arrival bucket of the watermark step when present: the rows are
+    # already partitioned by it, so the window below needs no shuffle.
+    bk = F.col("__bucket") if "__bucket" in marked.columns else bucketing.of(seq_col)
+    x = marked.withColumn("__bk", bk).withColumn("__behind", behind)
+    if "__bucket" in marked.columns:
+        x = x.drop("__bucket")
     in_bucket = Window.partitionBy(*keys, "__bk").orderBy(F.col(seq_col))
     x = x.withColumn("__run", F.coalesce(
         F.sum(F.col("__behind").cast("long")).over(
@@ -311,31 +316,36 @@ def sessions_from_fold(folded: DataFrame, keys: list[str], value_col: str | None
     partial state columns and ``count_name`` (rows). ``state_partials`` adds
     the stored partial state of sessions carried over from earlier input,
     keyed by ``psid``. ``count_name`` and ``specs`` must match the fold's.
+
+    The fold output is read once: one projection turns accepted rows into
+    their own partial state (segments already carry theirs, session maps
+    carry bounds), and one aggregation per provisional id merges them.
     """
     value = F.col(value_col) if value_col else F.lit(None).cast("double")
-    state_cols = [count_name, *A.state_columns(specs)]
-    rows = (folded.filter(F.col("__out") == OUT_ROW)
-            .groupBy(*keys, "__psid")
-            .agg(F.count(F.lit(1)).alias(count_name), *A.partial_exprs(specs, value)))
-    segs = folded.filter(F.col("__out") == OUT_SEGMENT).select(*keys, "__psid", *state_cols)
-    parts = rows.unionByName(segs)
+    out = F.col("__out")
+    is_row = out == OUT_ROW
+    spec_cols = A.state_columns(specs)
+    row_state = [e for s in specs for e in s.row_state(value)]
+    proj = folded.filter(out != OUT_LATE).select(
+        *keys, "__psid", "__start", "__end",
+        F.when(out.isin(OUT_CLOSED, OUT_OPEN), out).alias("__status"),
+        F.when(is_row, F.lit(1).cast("long")).otherwise(F.col(count_name)).alias(count_name),
+        *[F.when(is_row, rs).otherwise(F.col(c)).alias(c) for c, rs in zip(spec_cols, row_state)])
     if state_partials is not None:
-        parts = parts.unionByName(state_partials.select(*keys, F.col("psid").alias("__psid"),
-                                                        *state_cols))
-    maps = folded.filter(F.col("__out").isin(OUT_CLOSED, OUT_OPEN)).select(
-        *keys, "__psid", "__start", "__end", "__out")
-    both = parts.unionByName(maps, allowMissingColumns=True)
+        proj = proj.unionByName(state_partials.select(
+            *keys, F.col("psid").alias("__psid"), count_name, *spec_cols),
+            allowMissingColumns=True)
     merge = [F.sum(count_name).alias(count_name), *A.merge_exprs(specs)]
-    per_psid = both.groupBy(*keys, "__psid").agg(
+    per_psid = proj.groupBy(*keys, "__psid").agg(
         F.max("__start").alias("__start"), F.max("__end").alias("__end"),
-        F.max("__out").alias("__out"), *merge)
-    sessions = per_psid.groupBy(*keys, "__start", "__end", "__out").agg(
+        F.max("__status").alias("__status"), *merge)
+    sessions = per_psid.groupBy(*keys, "__start", "__end", "__status").agg(
         F.min("__psid").alias("psid"), *merge)
     return sessions.select(*keys, F.col("__start").alias("session_start_ms"),
                            F.col("__end").alias("session_end_ms"),
-                           (F.col("__out") == OUT_CLOSED).alias("closed"), "psid",
+                           (F.col("__status") == OUT_CLOSED).alias("closed"), "psid",
                            F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name),
-                           *A.state_columns(specs))
+                           *spec_cols)
 
 
 def late_rows(folded: DataFrame) -> DataFrame:

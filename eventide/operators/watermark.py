@@ -86,13 +86,16 @@ def prefix_max(df: DataFrame, seq_col: str, value_cols: list[str], *,
                bucketing: Bucketing | None = None,
                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                max_buckets: int = DEFAULT_MAX_BUCKETS,
-               carry: dict[str, int] | None = None) -> DataFrame:
+               carry: dict[str, int] | None = None, keep_bucket: bool = False) -> DataFrame:
     """Add ``<c>_before`` and ``<c>_after`` running maxima along ``seq_col``.
 
     ``<c>_before`` is the largest value of ``c`` over rows with a smaller
     ``seq`` (null if none), ``<c>_after`` also includes the row itself. Nulls
     are ignored. ``carry`` supplies maxima of rows that came before the whole
-    input (used to continue a stream from its saved state).
+    input (used to continue a stream from its saved state). With
+    ``keep_bucket`` the arrival bucket stays as column ``__bucket``; the rows
+    are then hash partitioned by it, and a later window partitioned by
+    (anything, ``__bucket``) needs no further shuffle.
     """
     if bucketing is None:
         bucketing = plan_buckets(df, seq_col, rows_per_bucket, max_buckets)
@@ -120,12 +123,12 @@ def prefix_max(df: DataFrame, seq_col: str, value_cols: list[str], *,
                .withColumn(f"{c}_after",
                            F.greatest(initial, F.col(f"__carry_{c}"), F.col(f"__la_{c}"))))
         out = out.drop(f"__lb_{c}", f"__la_{c}", f"__carry_{c}")
-    return out.drop(b)
+    return out if keep_bucket else out.drop(b)
 
 
 def with_watermark_columns(events: DataFrame, lateness_ms: int, *, seq_col: str = "seq",
                            time_col: str = "event_ms", carry_max_time: int | None = None,
-                           **bucket_opts) -> DataFrame:
+                           keep_bucket: bool = False, **bucket_opts) -> DataFrame:
     """Add ``wm_before`` and ``wm_after`` to an event table in arrival order.
 
     ``wm_before`` = (largest event time of earlier arrivals) - lateness, null
@@ -134,7 +137,8 @@ def with_watermark_columns(events: DataFrame, lateness_ms: int, *, seq_col: str
     """
     _check_lateness(lateness_ms)
     carry = {time_col: carry_max_time} if carry_max_time is not None else None
-    pm = prefix_max(events, seq_col, [time_col], carry=carry, **bucket_opts)
+    pm = prefix_max(events, seq_col, [time_col], carry=carry, keep_bucket=keep_bucket,
+                    **bucket_opts)
     lat = F.lit(int(lateness_ms))
     return (pm.withColumn("wm_before", F.col(f"{time_col}_before") - lat)
             .withColumn("wm_after", F.col(f"{time_col}_after") - lat)

@@ -67,7 +67,8 @@ def run_session_job(events: DataFrame, keys: list[str], gap_ms: int, value_col:
     needed = list(dict.fromkeys(["seq", *keys, value_col, "event_ms", "trip_id"]))
     events = events.select(*needed)
     bucketing = WM.plan_buckets(events, "seq")
-    marked = WM.with_watermark_columns(events, lateness_ms, bucketing=bucketing)
+    marked = WM.with_watermark_columns(events, lateness_ms, bucketing=bucketing,
+                                       keep_bucket=True)
     folded = SF.fold_sessions(marked, keys, gap_ms, value_col=value_col, specs=specs,
                               count_name="n", bucketing=bucketing, flush=True).persist(
         StorageLevel.MEMORY_AND_DISK)

@@ -19,7 +19,7 @@ def fold_trips(events: DataFrame, specs: list[A.AggregateSpec], value_col: str |
                ) -> DataFrame:
     """Fold output over ingested trips (30-minute gap, 10 minutes of lateness), flushed."""
     bucketing = WM.plan_buckets(events, "seq")
-    marked = WM.with_watermark_columns(events, K.LATENESS, bucketing=bucketing)
+    marked = WM.with_watermark_columns(events, K.LATENESS, bucketing=bucketing, keep_bucket=True)
     return SF.fold_sessions(marked, DRIVER, K.SESSION_GAP, value_col=value_col, specs=specs,
                             count_name="n", bucketing=bucketing, flush=True)
 
@@ -53,26 +53,37 @@ def session_avg_fares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows and fares in, in emitted sessions, and late (null and NaN fares left out)."""
+    """Rows and fares in, in emitted sessions, and late (null and NaN fares left out).
+
+    The input side is read straight from the events; the session and late
+    sides come from one pass over the fold output.
+    """
     v = F.col("fare")
     ev = load_events(spark, base_dir).withColumn(
         "__f", F.when(v.isNotNull() & ~F.isnan(v), v))
     fare = A.Sum("fare", scale=K.FARE_SCALE, of="__f")
+    late_fare = A.Sum("late", scale=K.FARE_SCALE)
     folded = fold_trips(ev, [fare], value_col="__f")
-    sessions = SF.sessions_from_fold(folded, DRIVER, "__f", [fare], count_name="n")
-    late = SF.late_rows(folded)
-
-    parts = [
-        ev.agg(F.count(F.lit(1)).alias("rows_in"), *fare.partial(F.col("__f")))
-        .select("rows_in", fare.finish().alias("fare_in")),
-        sessions.agg(F.sum("n").alias("rows_in_sessions"), *fare.merge())
-        .select("rows_in_sessions", fare.finish().alias("fare_in_sessions")),
-        late.agg(F.count(F.lit(1)).alias("rows_late"), *fare.partial(F.col("__f")))
-        .select("rows_late", fare.finish().alias("fare_late")),
-    ]
-    # Three one-row tables, each filling its own columns, collapsed by one aggregate.
-    both = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(
-        parts[2], allowMissingColumns=True)
+    out = F.col("__out")
+    units, rest = fare.state_columns()
+    row_units, row_rest = fare.row_state(F.col("__f"))
+    in_sessions = folded.withColumn(units, F.when(out == SF.OUT_ROW, row_units)
+                                    .when(out == SF.OUT_SEGMENT, F.col(units))) \
+        .withColumn(rest, F.when(out == SF.OUT_ROW, row_rest)
+                    .when(out == SF.OUT_SEGMENT, F.col(rest)))
+    side = in_sessions.agg(
+        (F.count(F.when(out == SF.OUT_ROW, 1))
+         + F.coalesce(F.sum(F.when(out == SF.OUT_SEGMENT, F.col("n"))), F.lit(0)))
+        .alias("rows_in_sessions"),
+        F.count(F.when(out == SF.OUT_LATE, 1)).alias("rows_late"),
+        *fare.merge(), *late_fare.partial(F.when(out == SF.OUT_LATE, F.col("__f"))))
+    side = side.select("rows_in_sessions", "rows_late",
+                       fare.finish().alias("fare_in_sessions"),
+                       late_fare.finish().alias("fare_late"))
+    given = ev.agg(F.count(F.lit(1)).alias("rows_in"), *fare.partial(F.col("__f"))) \
+        .select("rows_in", fare.finish().alias("fare_in"))
+    # Two one-row tables, each filling its own columns, collapsed by one aggregate.
+    both = given.unionByName(side, allowMissingColumns=True)
     return both.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c)
                       for c in ("rows_in", "rows_in_sessions", "rows_late")],
                     *[F.max(c).alias(c) for c in ("fare_in", "fare_in_sessions", "fare_late")])

@@ -190,9 +190,10 @@ class SessionStream:
         stats = batch_stats(batch, self.seq_col, self.time_col)
         check_order(prev, stats["lo"], batch_id)
         carry_time = prev.max_time if prev else None
+        bucketing = _buckets_for(stats, batch)
         marked = WM.with_watermark_columns(batch, self.lateness_ms, seq_col=self.seq_col,
                                            time_col=self.time_col, carry_max_time=carry_time,
-                                           bucketing=_buckets_for(stats, batch))
+                                           bucketing=bucketing, keep_bucket=True)
         max_time = greatest_or_none(carry_time, stats["max_time"])
         wm = None if max_time is None else max_time - self.lateness_ms
         state = None
@@ -205,7 +206,7 @@ class SessionStream:
         folded = SF.fold_sessions(marked, self.keys, self.gap_ms, seq_col=self.seq_col,
                                   time_col=self.time_col, value_col=self.value_col,
                                   specs=self.specs, count_name="__rows",
-                                  bucketing=_buckets_for(stats, batch), state=state,
+                                  bucketing=bucketing, state=state,
                                   flush=False, final_wm=wm).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sessions = SF.sessions_from_fold(folded, self.keys, self.value_col, self.specs,

@@ -1,4 +1,4 @@
-"""Window, watermark and session rules on small hand-made streams.
+"""Window, watermark and session rules on small streams made up for these tests.
 
 Streams are written as arrival-ordered elements: ``("e", key, value, t)`` is an
 event, ``("w", mark)`` an announced watermark. Announced marks drive these
