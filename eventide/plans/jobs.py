@@ -60,11 +60,13 @@ def run_window_job(events: DataFrame, keys: list[str], assigner: WindowAssigner,
 
 
 def run_session_job(events: DataFrame, keys: list[str], gap_ms: int, value_col: str,
-                    specs: list[A.AggregateSpec], lateness_ms: int, out_dir: str) -> JobOutput:
+                    specs: list[A.AggregateSpec], lateness_ms: int, out_dir: str, *,
+                    late_columns: list[str] | None = None) -> JobOutput:
     """Sessions under a watermark: emitted sessions and late rows, flushed at the end."""
     WM._check_lateness(lateness_ms)
     SF.check_gap(gap_ms)
-    needed = list(dict.fromkeys(["seq", *keys, value_col, "event_ms", "trip_id"]))
+    extra = [c for c in (late_columns or ["trip_id"]) if c in events.columns and c != "seq"]
+    needed = list(dict.fromkeys(["seq", *keys, value_col, "event_ms", *extra]))
     events = events.select(*needed)
     bucketing = WM.plan_buckets(events, "seq")
     marked = WM.with_watermark_columns(events, lateness_ms, bucketing=bucketing,
@@ -77,7 +79,12 @@ def run_session_job(events: DataFrame, keys: list[str], gap_ms: int, value_col:
         s = SF.sessions_from_fold(folded, keys, value_col, specs, count_name="n")
         (s.select(*keys, "session_start_ms", "session_end_ms", *A.finish_exprs(specs), "n")
          .write.mode("overwrite").parquet(out.results))
-        late_trips_of(folded).write.mode("overwrite").parquet(out.late)
+        late = SF.late_rows(folded).withColumnRenamed("seq", "arrival_seq")
+        if late_columns is None:
+            late = late_trips_of(folded)
+        else:
+            late = late.select(*late_columns, "wm_before")
+        late.write.mode("overwrite").parquet(out.late)
         return out
     finally:
         folded.unpersist()
