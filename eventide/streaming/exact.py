@@ -245,11 +245,18 @@ def run_to_end(stream: DataFrame, processor, checkpoint: str, *,
                on_batch: Callable[[int], None] | None = None) -> None:
     """Run a streaming DataFrame through ``processor`` until its source is drained.
 
-    ``on_batch(batch_id)`` runs after each batch's outputs are written and
-    before Spark commits the batch (used to stop a run at a chosen point).
+    Each micro-batch is read several times (its statistics, the watermark's
+    bucket totals, the main pass), so it is persisted for the duration of
+    the batch and released after. ``on_batch(batch_id)`` runs after each
+    batch's outputs are written and before Spark commits the batch (used to
+    stop a run at a chosen point).
     """
     def handle(df, batch_id):
-        processor.process(df, batch_id)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            processor.process(kept, batch_id)
+        finally:
+            kept.unpersist()
         if on_batch is not None:
             on_batch(batch_id)
 
