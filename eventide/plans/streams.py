@@ -55,6 +55,13 @@ def native_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def native_session_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Driver sessions (30-minute gap) on a stream with Spark's own session windows."""
+    sink = SJ.native_session_stream(spark, _trips(base_dir),
+                                    new_run_folder(spark, "native_session_stream"))
+    return spark.read.parquet(sink)
+
+
 def partials_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return SJ.partials_upsert_stream(spark, table_path(base_dir, "window_partials"),
                                      new_run_folder(spark, "partials_upsert_stream"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions import aggregates as A
 from eventide.operators import partials as PT
+from eventide.operators.session_fold import check_gap
+from eventide.operators.watermark import _check_lateness
 from eventide.operators.windows import END, START, Sliding, Tumbling, WindowAssigner
 from eventide.plans import params as K
 from eventide.plans.trip_lateness import LATE_COLUMNS
@@ -141,6 +143,39 @@ def native_hourly_stream(spark: SparkSession, source: str, root: str, *,
     return sink
 
 
+def native_session_stream(spark: SparkSession, source: str, root: str, *,
+                          gap_ms: int = K.SESSION_GAP, lateness_ms: int = K.LATENESS,
+                          keys=("driver_id",), value_col: str = "fare",
+                          max_files_per_trigger: int | None = None) -> str:
+    """Sessions on a stream with Spark's ``session_window`` and micro-batch watermark.
+
+    ``session_window`` merges events exactly ``gap`` apart, whereas a distance
+    of ``gap`` or more must start a new session; the window is therefore
+    declared one microsecond shorter and one microsecond is added back to its
+    end. Sessions are appended once the watermark passes their end; rows
+    behind the watermark are dropped by Spark and sessions still open when
+    the source ends stay in the state store.
+    """
+    check_gap(gap_ms)
+    _check_lateness(lateness_ms)
+    ev = trip_stream(spark, source, max_files_per_trigger)
+    fare = A.Sum("fare_sum", scale=PT.FARE_SCALE)
+    agg = (ev.withColumn("ts", F.timestamp_millis(F.col("event_ms")))
+           .withWatermark("ts", f"{int(lateness_ms)} milliseconds")
+           .groupBy(F.session_window("ts", f"{int(gap_ms) * 1000 - 1} microseconds"), *keys)
+           .agg(F.count(F.lit(1)).alias("n"), *fare.partial(F.col(value_col))))
+    end_ms = F.floor((F.unix_micros(F.col("session_window.end")) + F.lit(1)) / F.lit(1000))
+    out = agg.select(*keys, F.unix_millis(F.col("session_window.start")).alias("session_start_ms"),
+                     end_ms.cast("long").alias("session_end_ms"), F.col("n").cast("long"),
+                     fare.finish())
+    sink = f"{root}/results"
+    q = (out.writeStream.outputMode("append").format("parquet")
+         .option("checkpointLocation", f"{root}/checkpoint").option("path", sink)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return sink
+
+
 class PartialsUpsert:
     """``foreachBatch`` upsert of shard partials into a results table.
 

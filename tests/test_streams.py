@@ -108,3 +108,22 @@ def test_native_stream_emits_closed_windows_once(spark, sf0001):
     out = spark.read.parquet(sink)
     assert out.count() == out.select("zone", "window_start_ms").distinct().count()
     assert os.path.isdir(sink)
+
+
+def test_native_sessions_split_at_exactly_gap(spark):
+    """Events exactly one gap apart start a new session even in Spark's native mode."""
+    from eventide.sources.trips import TRIP_EVENTS_SCHEMA
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    gap = 1_800_000
+    # Made-up trips of one driver: 0 and gap apart, then a far event to move the watermark.
+    rows = [(1, "t1", "z", None, "ride", 7, 10.0, 1, 1_000_000, None, "app", None),
+            (2, "t2", "z", None, "ride", 7, 5.0, 1, 1_000_000 + gap, None, "app", None),
+            (3, "t3", "z", None, "ride", 8, 1.0, 1, 1_000_000 + 50 * gap, None, "app", None)]
+    src = f"{root}/input"
+    spark.createDataFrame(rows, TRIP_EVENTS_SCHEMA).coalesce(1).write.parquet(f"{src}/part0000")
+    sink = SJ.native_session_stream(spark, f"{src}/part*/*.parquet", f"{root}/job",
+                                    lateness_ms=0)
+    got = {(r.driver_id, r.session_start_ms, r.session_end_ms, r.n)
+           for r in spark.read.parquet(sink).collect()}
+    assert (7, 1_000_000, 1_000_000 + gap, 1) in got
+    assert (7, 1_000_000 + gap, 1_000_000 + 2 * gap, 1) in got
