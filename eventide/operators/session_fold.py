@@ -113,6 +113,17 @@ def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx
             starts.insert(pos, lo)
             sessions.insert(pos, [lo, hi, [psid]])
             return psid
+        if b == a + 1:
+            # The common case: one open session grows; the order is unchanged.
+            one = sessions[a]
+            if lo < one[0]:
+                one[0] = lo
+                starts[a] = lo
+            if hi > one[1]:
+                one[1] = hi
+            if psid is not None:
+                one[2].append(psid)
+            return one[2][0]
         merged = sessions[a]
         new_lo = min(lo, merged[0])
         new_hi = max(hi, merged[1])
