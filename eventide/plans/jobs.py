@@ -1,10 +1,11 @@
 """End-to-end batch jobs that write a results table and a late side-output table.
 
-Each job validates its parameters before touching data, computes the tagged
-rows once (kept with ``persist``; a lost executor only recomputes its share
-from the deterministic plan), writes the final results -- windows closed by
-the watermark and those flushed at the end of the input -- and the late rows
-to separate tables, then releases the cached rows.
+Each job validates its parameters before touching data, computes the rows
+with their watermark (or the session fold) once and keeps them with
+``persist`` -- a lost executor only recomputes its share from the
+deterministic plan -- writes the final results (windows closed by the
+watermark and those flushed at the end of the input) and the late rows to
+separate tables, then releases the cached rows.
 """
 
 from __future__ import annotations
