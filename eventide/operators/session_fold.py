@@ -140,18 +140,12 @@ def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx
         return merged[2][0]
 
     def map_batch():
-        cols = [[] for _ in range(n_in)]
-        kinds, psids, ss, ee = [], [], [], []
-        for key, kind, psid, s, e in map_rows:
-            for j in range(n_in):
-                cols[j].append(None)
-            for pos, j in enumerate(key_idx):
-                cols[j][-1] = key[pos]
-            kinds.append(kind)
-            psids.append(psid)
-            ss.append(s)
-            ee.append(e)
-        arrays = [pa.array(cols[j], type=out_schema.field(j).type) for j in range(n_in)]
+        # Map rows carry the key and the session; every other column is null.
+        n = len(map_rows)
+        keys_, kinds, psids, ss, ee = zip(*map_rows)
+        key_cols = {j: [k[pos] for k in keys_] for pos, j in enumerate(key_idx)}
+        arrays = [pa.array(key_cols[j], type=out_schema.field(j).type) if j in key_cols
+                  else pa.nulls(n, out_schema.field(j).type) for j in range(n_in)]
         arrays += [pa.array(kinds, pa.int32()), pa.array(psids, pa.int64()),
                    pa.array(ss, pa.int64()), pa.array(ee, pa.int64())]
         map_rows.clear()
