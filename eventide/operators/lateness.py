@@ -14,11 +14,13 @@ not move the watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import aggregates as A
-from eventide.operators.windows import END, START, WindowAssigner
+from eventide.functions.time import floor_div
+from eventide.operators import watermark as WM
+from eventide.operators.windows import END, START, Sliding, Tumbling, WindowAssigner
 
 
 def tag_late(marked: DataFrame, assigner: WindowAssigner, *, time_col: str = "event_ms",
@@ -54,3 +56,54 @@ def split_closed(results: DataFrame, final_wm: DataFrame) -> tuple[DataFrame, Da
     closed = results.filter(F.col(END) <= wm)
     flushed = results.filter(~(F.col(END) <= wm) | wm.isNull())
     return closed, flushed
+
+
+# Above this many cells the threshold table is joined by shuffle, not broadcast.
+MAX_BROADCAST_CELLS = 2_000_000
+
+
+def tag_late_by_threshold(events: DataFrame, assigner, lateness_ms: int, *,
+                          seq_col: str = "seq", time_col: str = "event_ms") -> DataFrame:
+    """(row, window) pairs with ``is_late``, without a per-row watermark.
+
+    A pair is late when some row that arrived earlier has an event time of at
+    least ``end + lateness``: that row alone lifts the watermark to the
+    window's end. For windows whose ends lie on a grid of period ``D`` (the
+    slide; the size for tumbling windows), the thresholds ``end + lateness``
+    lie on a grid too, and only ``F(c)`` -- the first arrival among rows at or
+    beyond grid cell ``c`` -- is needed. ``F`` is a suffix minimum over a
+    table with one row per occupied cell, whose size follows the event-time
+    span, not the row count. It is looked up by window start: no row is ever
+    sorted or shuffled by arrival. The table is broadcast when it has at most
+    ``MAX_BROADCAST_CELLS`` rows and joined by shuffle otherwise.
+
+    Assigners without a regular grid (custom rules) go through the per-row
+    watermark instead.
+    """
+    WM._check_lateness(lateness_ms)
+    if isinstance(assigner, Tumbling):
+        size, period = assigner.size_ms, assigner.size_ms
+    elif isinstance(assigner, Sliding):
+        size, period = assigner.size_ms, assigner.slide_ms
+    else:
+        return tag_late(WM.with_watermark_columns(events, lateness_ms, seq_col=seq_col,
+                                                  time_col=time_col), assigner, time_col=time_col)
+    offset = size + int(lateness_ms)
+    t = F.col(time_col)
+    # Cell of a row: the largest threshold end + lateness that its time reaches.
+    occupied = (events.filter(t.isNotNull())
+                .groupBy(floor_div(t - F.lit(offset), period).alias("__cell"))
+                .agg(F.min(seq_col).alias("__first")))
+    assigned = assigner.assign(events, time_col).withColumn(
+        "__cell", floor_div(START, period))
+    wanted = assigned.select("__cell").distinct().withColumn(
+        "__first", F.lit(None).cast(events.schema[seq_col].dataType))
+    cells = occupied.unionByName(wanted).groupBy("__cell").agg(F.min("__first").alias("__first"))
+    beyond = Window.orderBy(F.col("__cell").desc()).rowsBetween(Window.unboundedPreceding,
+                                                                 Window.currentRow)
+    table = cells.select("__cell", F.min("__first").over(beyond).alias("__threshold_seq"))
+    n_cells = cells.count()
+    lookup = F.broadcast(table) if n_cells <= MAX_BROADCAST_CELLS else table
+    tagged = assigned.join(lookup, on="__cell", how="left")
+    late = F.col("__threshold_seq").isNotNull() & (F.col("__threshold_seq") < F.col(seq_col))
+    return tagged.withColumn("is_late", late).drop("__cell", "__threshold_seq")

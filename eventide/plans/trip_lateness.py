@@ -35,6 +35,17 @@ def tagged_pairs(spark: SparkSession, base_dir: str, assigner: WindowAssigner,
     return LT.tag_late(marked_events(spark, base_dir, lateness_ms), assigner)
 
 
+def threshold_pairs(spark: SparkSession, base_dir: str, assigner: WindowAssigner,
+                    lateness_ms: int = K.LATENESS) -> DataFrame:
+    """(trip, window) pairs with ``is_late`` from first arrivals per window-end cell.
+
+    Same pairs and flags as ``tagged_pairs``, without a per-row watermark
+    column and without moving rows by arrival order; used by every job that
+    needs only which pairs count.
+    """
+    return LT.tag_late_by_threshold(load_events(spark, base_dir), assigner, lateness_ms)
+
+
 def _late_output(tagged: DataFrame) -> DataFrame:
     return (tagged.withColumnRenamed("seq", "arrival_seq")
             .transform(lambda d: LT.late_rows(d, LATE_COLUMNS)))
@@ -99,17 +110,17 @@ def hourly_with_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sliding_with_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tagged_pairs(spark, base_dir, Sliding(K.WINDOW_SIZE, K.SLIDE))
+    t = threshold_pairs(spark, base_dir, Sliding(K.WINDOW_SIZE, K.SLIDE))
     return LT.accepted_aggregate(t, ZONE, "fare", [_sum_fare(), A.Count("n")])
 
 
 def sampling_with_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tagged_pairs(spark, base_dir, sampling(K.SAMPLE_SIZE, K.SAMPLE_EVERY))
+    t = threshold_pairs(spark, base_dir, sampling(K.SAMPLE_SIZE, K.SAMPLE_EVERY))
     return LT.accepted_aggregate(t, ZONE, "fare", [_sum_fare(), A.Count("n")])
 
 
 def dashboard_minute_avg(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tagged_pairs(spark, base_dir, Tumbling(K.DASHBOARD_SIZE), K.DASHBOARD_LATENESS)
+    t = threshold_pairs(spark, base_dir, Tumbling(K.DASHBOARD_SIZE), K.DASHBOARD_LATENESS)
     return LT.accepted_aggregate(t, ZONE, "fare", [A.Avg("avg", scale=K.FARE_SCALE),
                                                    A.Count("n")])
 
@@ -124,7 +135,7 @@ def sliding_late_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_fare_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final results of the hourly zone job, flushed windows included."""
-    t = tagged_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE))
+    t = threshold_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE))
     return LT.accepted_aggregate(t, ZONE, "fare", [_sum_fare()])
 
 
@@ -150,7 +161,7 @@ def ordered_hourly_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Windows emitted, rows sent to the side output and rows counted, in one pass."""
-    t = tagged_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE))
+    t = threshold_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE))
     per_window = t.groupBy("zone", START, END).agg(
         F.max(F.when(~F.col("is_late"), 1).otherwise(0)).alias("has_accepted"),
         F.count(F.when(F.col("is_late"), 1)).alias("late"),
@@ -172,7 +183,7 @@ def _exact_sum(name: str, of: str) -> A.Sum:
 
 def hourly_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and fares in, counted and late for the hourly zone job (null and NaN fares left out)."""
-    t = tagged_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE)).withColumn("__f", _finite("fare"))
+    t = threshold_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE)).withColumn("__f", _finite("fare"))
     t = (t.withColumn("__fc", F.when(~F.col("is_late"), F.col("__f")))
          .withColumn("__fl", F.when(F.col("is_late"), F.col("__f"))))
     specs = [_exact_sum("fare_in", "__f"), _exact_sum("fare_counted", "__fc"),
@@ -188,7 +199,7 @@ def hourly_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
 def sliding_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (trip, window) pair: counted or late, never both or neither."""
     assigner = Sliding(K.WINDOW_SIZE, K.SLIDE)
-    t = tagged_pairs(spark, base_dir, assigner).withColumn("__f", _finite("fare"))
+    t = threshold_pairs(spark, base_dir, assigner).withColumn("__f", _finite("fare"))
     t = (t.withColumn("__fc", F.when(~F.col("is_late"), F.col("__f")))
          .withColumn("__fl", F.when(F.col("is_late"), F.col("__f"))))
     specs = [_exact_sum("fare_in", "__f"), _exact_sum("fare_counted", "__fc"),
@@ -244,7 +255,7 @@ def disorder_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_share_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tagged_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE))
+    t = threshold_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE))
     agg = t.groupBy("zone").agg(F.count(F.lit(1)).alias("rows"),
                                 F.count(F.when(F.col("is_late"), 1)).alias("late_rows"))
     return agg.select("zone", F.col("rows").cast("long"), F.col("late_rows").cast("long"),
@@ -253,7 +264,7 @@ def late_share_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_by_missed_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tagged_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE)).filter(F.col("is_late"))
+    t = threshold_pairs(spark, base_dir, Tumbling(K.WINDOW_SIZE)).filter(F.col("is_late"))
     specs = [A.Count("late_rows"), A.Sum("late_fare", scale=K.FARE_SCALE)]
     cols = ["zone", START, END]
     return (t.groupBy(*cols).agg(*A.partial_exprs(specs, F.col("fare")))

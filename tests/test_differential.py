@@ -170,3 +170,17 @@ def test_trip_sessions_match_model(spark, folder_name):
         assert same_value(got[k].fare_sum, model.fsum(vals))
     got_late = sorted(r.arrival_seq for r in TS.session_late_trips(spark, folder).collect())
     assert got_late == sorted(late)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_threshold_lateness_equals_per_row_watermark(spark, seed):
+    """Late pairs found from first arrivals per grid cell equal those of the per-row watermark."""
+    events, _ = make_stream(seed + 40, n=300)
+    ev = spark.createDataFrame(events, "seq long, key string, value double, event_ms long")
+    for assigner in (Tumbling(1000), Sliding(1000, 300), Sliding(300, 1000), Sliding(1000, 250)):
+        for lateness in (0, 450, 5000):
+            a = LT.tag_late(WM.with_watermark_columns(ev, lateness), assigner)
+            b = LT.tag_late_by_threshold(ev, assigner, lateness)
+            key = ["seq", "window_start_ms", "is_late"]
+            assert sorted(map(tuple, a.select(*key).collect())) == \
+                sorted(map(tuple, b.select(*key).collect()))

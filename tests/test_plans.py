@@ -44,3 +44,9 @@ def test_sliding_windows_aggregate_panes_first(spark, sf0001):
 def test_sessions_split_hot_keys_by_time(spark, sf0001):
     p = plan(TW.driver_session_stats(spark, sf0001))
     assert re.search(r"hashpartitioning\(driver_id#\d+L, __tb#\d+L", p)
+
+
+def test_threshold_lateness_moves_no_row_by_arrival(spark, sf0001):
+    p = plan(TL.hourly_fare_results(spark, sf0001))
+    assert "__bucket" not in p
+    assert "BroadcastHashJoin" in p
