@@ -63,7 +63,9 @@ MAX_BROADCAST_CELLS = 2_000_000
 
 
 def tag_late_by_threshold(events: DataFrame, assigner, lateness_ms: int, *,
-                          seq_col: str = "seq", time_col: str = "event_ms") -> DataFrame:
+                          seq_col: str = "seq", time_col: str = "event_ms",
+                          announcements: DataFrame | None = None,
+                          mark_col: str = "watermark_ms") -> DataFrame:
     """(row, window) pairs with ``is_late``, without a per-row watermark.
 
     A pair is late when some row that arrived earlier has an event time of at
@@ -77,6 +79,11 @@ def tag_late_by_threshold(events: DataFrame, assigner, lateness_ms: int, *,
     sorted or shuffled by arrival. The table is broadcast when it has at most
     ``MAX_BROADCAST_CELLS`` rows and joined by shuffle otherwise.
 
+    ``announcements`` (``seq``, ``watermark_ms``) adds announced watermarks:
+    an announcement ``m`` that arrived earlier closes the window when
+    ``m >= end``, so announcements enter the same table on their own grid
+    offset.
+
     Assigners without a regular grid (custom rules) go through the per-row
     watermark instead.
     """
@@ -86,14 +93,26 @@ def tag_late_by_threshold(events: DataFrame, assigner, lateness_ms: int, *,
     elif isinstance(assigner, Sliding):
         size, period = assigner.size_ms, assigner.slide_ms
     else:
-        return tag_late(WM.with_watermark_columns(events, lateness_ms, seq_col=seq_col,
-                                                  time_col=time_col), assigner, time_col=time_col)
+        if announcements is not None:
+            marked = WM.combine_watermarks(events, announcements, lateness_ms, seq_col=seq_col,
+                                           time_col=time_col, mark_col=mark_col)
+            marked = marked.filter(F.col("kind") == "event").drop("kind", mark_col)
+        else:
+            marked = WM.with_watermark_columns(events, lateness_ms, seq_col=seq_col,
+                                               time_col=time_col)
+        return tag_late(marked, assigner, time_col=time_col)
     offset = size + int(lateness_ms)
     t = F.col(time_col)
     # Cell of a row: the largest threshold end + lateness that its time reaches.
     occupied = (events.filter(t.isNotNull())
                 .groupBy(floor_div(t - F.lit(offset), period).alias("__cell"))
                 .agg(F.min(seq_col).alias("__first")))
+    if announcements is not None:
+        m = F.col(mark_col)
+        announced = (announcements.filter(m.isNotNull())
+                     .groupBy(floor_div(m - F.lit(size), period).alias("__cell"))
+                     .agg(F.min(seq_col).alias("__first")))
+        occupied = occupied.unionByName(announced)
     assigned = assigner.assign(events, time_col).withColumn(
         "__cell", floor_div(START, period))
     wanted = assigned.select("__cell").distinct().withColumn(

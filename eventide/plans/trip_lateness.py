@@ -93,8 +93,10 @@ def _combined_tagged(spark, base_dir) -> DataFrame:
 
 
 def combined_watermark_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LT.accepted_aggregate(_combined_tagged(spark, base_dir), ZONE, "fare",
-                                 [_sum_fare(), A.Count("n")])
+    tagged = LT.tag_late_by_threshold(load_events(spark, base_dir), Tumbling(K.WINDOW_SIZE),
+                                      K.LATENESS,
+                                      announcements=load_announcements(spark, base_dir))
+    return LT.accepted_aggregate(tagged, ZONE, "fare", [_sum_fare(), A.Count("n")])
 
 
 def combined_watermark_late(spark: SparkSession, base_dir: str) -> DataFrame:

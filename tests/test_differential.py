@@ -184,3 +184,17 @@ def test_threshold_lateness_equals_per_row_watermark(spark, seed):
             key = ["seq", "window_start_ms", "is_late"]
             assert sorted(map(tuple, a.select(*key).collect())) == \
                 sorted(map(tuple, b.select(*key).collect()))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_threshold_lateness_with_announcements(spark, seed):
+    """Announced watermarks, including ones that go back, enter the threshold table exactly."""
+    events, marks = make_stream(seed + 50, n=300)
+    ev, mk = frames(spark, events, marks)
+    for assigner in (Tumbling(1000), Sliding(1000, 300)):
+        a = LT.tag_late(WM.combine_watermarks(ev, mk, 450).filter(F.col("kind") == "event"),
+                        assigner)
+        b = LT.tag_late_by_threshold(ev, assigner, 450, announcements=mk)
+        key = ["seq", "window_start_ms", "is_late"]
+        assert sorted(map(tuple, a.select(*key).collect())) == \
+            sorted(map(tuple, b.select(*key).collect()))
