@@ -50,3 +50,9 @@ def test_threshold_lateness_moves_no_row_by_arrival(spark, sf0001):
     p = plan(TL.hourly_fare_results(spark, sf0001))
     assert "__bucket" not in p
     assert "BroadcastHashJoin" in p
+
+
+def test_session_segments_reuse_the_arrival_partitioning(spark, sf0001):
+    p = plan(TS.sessions_with_lateness(spark, sf0001))
+    assert not re.search(r"hashpartitioning\(driver_id#\d+L, __bk", p)
+    assert "hashpartitioning(__bucket" in p
