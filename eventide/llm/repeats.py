@@ -4,7 +4,8 @@ A string of 50 bytes contains letters that mark its place: the 16 bytes with
 the smallest hash in it, its anchor. Equal strings have equal anchors, so
 strings need comparing only where anchors repeat:
 
-1. A filter of fixed size learns which anchors occur in more than one document.
+1. A filter of fixed size learns which anchors occur in more than one document,
+   and a second one which of these do so with the text next to them.
 2. Around each such anchor the text that its strings cover is cut out, and
    equal cuttings are merged, keeping the smallest document.
 3. Cuttings with one anchor are laid side by side and their suffixes sorted one
@@ -23,7 +24,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from eventide.llm.ragged import slices, texts_of
 
@@ -31,6 +33,8 @@ LENGTH, ANCHOR = 50, 16
 #: Places of an anchor in a string, and bytes around it that its strings cover.
 PLACES = LENGTH - ANCHOR + 1
 WIDTH = PLACES - 1 + LENGTH
+#: The longest text that every string has on one side of its anchor or the other.
+SIDE = (LENGTH - ANCHOR + 1) // 2
 #: Every so many positions are sampled; a sample spans what is left of a string after the step to it.
 STEP = 7
 SPAN = LENGTH - STEP + 1
@@ -82,14 +86,44 @@ def cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes * MIX >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def repeated_cells(rows: DataFrame) -> np.ndarray:
-    """Which cells hold anchors of more than one document, as the bits of a filter of fixed size."""
+def is_set(bits: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    return (bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def side_cells(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray,
+               hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Cells of each anchor with the SIDE bytes before it and with those after it: which anchors have them, and the cells.
+
+    Every string has its anchor and at least one of the two sides in it.
+    """
+    out = []
+    for side, on in ((-SIDE, anchor - first >= SIDE), (ANCHOR, last + LENGTH - anchor - ANCHOR >= SIDE)):
+        on = np.flatnonzero(on)
+        mixed = hashes[on] + np.uint64(side % 97)
+        for k in range(SIDE):
+            mixed = mixed * np.uint64(BASE) + data[anchor[on] + side + k]
+        out.append((on, cells(mixed ^ mixed >> np.uint64(32))))
+    return out
+
+
+def repeated_cells(rows: DataFrame, anchors=None) -> np.ndarray:
+    """Which cells hold anchors of more than one document, as the bits of a filter of fixed size.
+
+    With such a filter of ``anchors``, the cells of those anchors' sides.
+    """
     low = CELL_BITS - PART_BITS
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            doc, _, _, _, hashes = anchored_runs(*text_bytes(texts_of(batch.column(1))))
-            seen = np.unique(cells(hashes) << 32 | doc) >> 32
+            data, starts = text_bytes(texts_of(batch.column(1)))
+            doc, first, last, anchor, hashes = anchored_runs(data, starts)
+            cell = cells(hashes)
+            if anchors is not None:
+                on = is_set(anchors.value, cell)
+                doc, hashes = doc[on], hashes[on]
+                sides = side_cells(data, first[on], last[on], anchor[on], hashes)
+                doc, cell = (np.concatenate(x) for x in zip(*((doc[at], c) for at, c in sides)))
+            seen = np.unique(cell << 32 | doc) >> 32
             cuts = np.searchsorted(seen, np.arange((1 << PART_BITS) + 1) << low)
             seen = (seen & ((1 << low) - 1)).astype("<u4")
             full = np.flatnonzero(np.diff(cuts))
@@ -119,30 +153,46 @@ def repeated_cells(rows: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def cuttings(rows: DataFrame, bits) -> DataFrame:
-    """The text around each anchor that may repeat: ``doc, key, anchor, at, place, cut``.
+def cuttings(rows: DataFrame, bits, distinct: bool) -> DataFrame:
+    """The text around each anchor that may repeat.
 
-    ``at`` is where the cutting starts in its document and ``place`` where the anchor starts in it.
+    Returns ``doc, key, at, anchor, cut``, where ``at`` is the cutting's start in
+    its document; or, if ``distinct``, ``anchor, place, cut, least, most``: equal
+    cuttings of a batch once, with the anchor's place in them and the smallest
+    and largest document.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filter_bits = bits.value
         for batch in slices(batches, size=4 << 20):
             data, starts = text_bytes(texts_of(batch.column(1)))
             doc, first, last, anchor, hashes = anchored_runs(data, starts)
-            cell = cells(hashes)
-            on = np.flatnonzero(filter_bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1)
-            doc, first, last, anchor = doc[on], first[on], last[on], anchor[on]
+            on = np.zeros(len(doc), bool)
+            for at, cell in side_cells(data, first, last, anchor, hashes):
+                on[at] |= is_set(filter_bits, cell)
+            on = np.flatnonzero(on)
+            doc, first, last, anchor, hashes = doc[on], first[on], last[on], anchor[on], hashes[on].view(np.int64)
             sizes = last - first + LENGTH
             ends = np.concatenate([[0], np.cumsum(sizes)])
             text = data[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
             cut = pa.Array.from_buffers(pa.binary(), len(on), [None, pa.py_buffer(ends.astype(np.int32)),
                                                                pa.py_buffer(text)])
+            ids = batch.column(0).to_numpy()[doc]
+            if not distinct:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), batch.column(2).take(pa.array(doc)), pa.array(first - starts[doc], pa.int32()),
+                     pa.array(hashes), cut], ["doc", "key", "at", "anchor", "cut"])
+                continue
+            coded = cut.dictionary_encode()
+            same = coded.indices.to_numpy()
+            order = np.lexsort((ids, same))
+            one = np.flatnonzero(np.diff(same[order], prepend=-1))
+            least, most = order[one], order[np.append(one[1:], len(order))[:len(one)] - 1]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc)), batch.column(2).take(pa.array(doc)),
-                 pa.array(hashes[on].view(np.int64)), pa.array(first - starts[doc], pa.int32()),
-                 pa.array(anchor - first, pa.int32()), cut], ["doc", "key", "anchor", "at", "place", "cut"])
+                [pa.array(hashes[least]), pa.array((anchor - first)[least], pa.int32()), coded.dictionary,
+                 pa.array(ids[least]), pa.array(ids[most])], ["anchor", "place", "cut", "least", "most"])
 
-    return rows.mapInArrow(cut, "doc long, key long, anchor long, at int, place int, cut binary")
+    return rows.mapInArrow(cut, "anchor long, place int, cut binary, least long, most long" if distinct
+                           else "doc long, key long, at int, anchor long, cut binary")
 
 
 def first_documents(cuts: np.ndarray, first: np.ndarray, last: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -175,8 +225,12 @@ def first_documents(cuts: np.ndarray, first: np.ndarray, last: np.ndarray, docs:
     return out
 
 
-def covered(distinct: DataFrame) -> DataFrame:
+def covered(cuts: DataFrame) -> DataFrame:
     """Runs of strings in distinct cuttings that a smaller document has: ``anchor, cutting, lo, hi, least``."""
+    # Batches have merged their copies already, so each passage comes a few times at most from each task.
+    distinct = cuts.repartition("anchor").groupBy("anchor", "cut").agg(
+        F.min("least").alias("least"), F.max("most").alias("most"), F.first("place").alias("place"))
+    distinct = distinct.withColumn("cutting", F.xxhash64("cut"))
     schema = "anchor long, cutting long, lo int, hi int, least long"
 
     def compare(block: pa.Table) -> pa.RecordBatch:
@@ -217,11 +271,11 @@ def covered(distinct: DataFrame) -> DataFrame:
         if held:
             yield compare(pa.Table.from_batches(held))
 
-    return distinct.repartition("anchor").sortWithinPartitions("anchor", "cutting").mapInArrow(work, schema)
+    return distinct.sortWithinPartitions("anchor", "cutting").mapInArrow(work, schema)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Runs of bytes to remove: ``key, runs``, where ``key`` is ``row_key`` and a run is its start and end.
+    """Runs of bytes to remove: ``key, runs``, where ``key`` is ``row_key``; a run is its start * 2**32 + its end.
 
     A byte is removed if a string of 50 bytes that covers it also starts in a
     document with a smaller id. Rows without an id neither lose nor take anything.
@@ -230,14 +284,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"),
         row_key(id_col, text_col).alias("key"))
-    bits = docs.sparkSession.sparkContext.broadcast(repeated_cells(rows))
-    cuts = cuttings(rows, bits).withColumn("cutting", F.xxhash64("cut", "place"))
-    distinct = cuts.groupBy("anchor", "cutting").agg(
-        F.min("doc").alias("least"), F.max("doc").alias("most"), F.first("place").alias("place"),
-        F.first("cut").alias("cut"))
-    found = cuts.select("doc", "key", "anchor", "at", "cutting").join(covered(distinct), ["anchor", "cutting"])
-    run = F.struct((F.col("at") + F.col("lo")).alias("start"), (F.col("at") + F.col("hi") + LENGTH).alias("end"))
-    return found.where("least < doc").groupBy("key").agg(F.collect_set(run).alias("runs"))
+    context = docs.sparkSession.sparkContext
+    anchors = context.broadcast(repeated_cells(rows))
+    bits = context.broadcast(repeated_cells(rows, anchors))
+    anchors.destroy()
+    cuts = cuttings(rows, bits, distinct=False).select("doc", "key", "at", "anchor", F.xxhash64("cut").alias("cutting"))
+    found = cuts.join(covered(cuttings(rows, bits, distinct=True)), ["anchor", "cutting"])
+    run = F.expr(f"shiftleft(bigint(at + lo), 32) + at + hi + {LENGTH}")
+    return found.where("least < doc").select("key", run.alias("run")).repartition("key").groupBy("key").agg(
+        F.collect_list("run").alias("runs"))
 
 
 def row_key(id_col: str, text_col: str):
@@ -254,12 +309,11 @@ def merged(runs: np.ndarray) -> np.ndarray:
 
 def run_lists(column: pa.Array) -> Iterator[np.ndarray]:
     """The merged runs of each row."""
-    offsets = column.offsets.to_numpy()
-    pairs = np.column_stack([x.to_numpy(zero_copy_only=False) for x in column.flatten().flatten()])
-    lengths = column.value_lengths().fill_null(0).to_numpy()
-    at = offsets[0]
-    for n in lengths:
-        yield merged(pairs[at - offsets[0]:at - offsets[0] + n]) if n else np.zeros((0, 2), np.int64)
+    runs = column.flatten().to_numpy()
+    pairs = np.column_stack([runs >> 32, runs & (1 << 32) - 1])
+    at = 0
+    for n in column.value_lengths().fill_null(0).to_pylist():
+        yield merged(pairs[at:at + n]) if n else np.zeros((0, 2), np.int64)
         at += n
 
 
@@ -270,12 +324,40 @@ def without(text: bytes, runs: np.ndarray) -> bytes:
     return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
 
 
-def _with_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``row, text, runs`` for each row of ``docs``."""
+def _apply_runs(docs: DataFrame, id_col: str, text_col: str, finish, kind: StructType) -> DataFrame:
+    """``row`` and the columns that ``finish`` makes of each text and its runs.
+
+    ``row`` holds the other columns. Texts cross the network compressed.
+    """
     runs = repeated_passages(docs, id_col, text_col)
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"),
+    others = [F.col(c) for c in docs.columns if c != text_col]
+    rows = docs.select(F.struct(*others).alias("row"), F.col(text_col).cast("string").alias("text"),
                        row_key(id_col, text_col).alias("key"))
-    return rows.join(runs, "key", "left").select("row", "text", "runs")
+    row, key = rows.schema["row"], rows.schema["key"]
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            small = [None if t is None else codec.compress(t, asbytes=True) for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(small, pa.binary()), batch.column(2),
+                 pa.array([len(t or b"") for t in texts], pa.int64())], ["row", "text", "key", "size"])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            texts = (None if t is None else codec.decompress(t, n, asbytes=True) if n else b""
+                     for t, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()))
+            made = [finish(text, found) for text, found in zip(texts, run_lists(batch.column(3)))]
+            columns = [pa.array(x, t) for x, t in zip(zip(*made), types)]
+            if made:
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["row", *kind.names])
+
+    types = [to_arrow_type(f.dataType) for f in kind]
+    small = StructType([row, StructField("text", BinaryType()), key, StructField("size", LongType())])
+    joined = rows.mapInArrow(shrink, small).join(runs, "key", "left").select("row", "text", "size", "runs")
+    return joined.mapInArrow(work, StructType([row, *kind]))
 
 
 def repeat_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -285,20 +367,14 @@ def repeat_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     counts as an empty one. Rows with one id do not count as repeats of each
     other. Other columns are not read.
     """
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text, runs in zip(texts_of(batch.column(1)).cast(pa.binary()).to_pylist(), run_lists(batch.column(2))):
-                kept = without(text, runs)
-                out.append((len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
-            columns = [pa.array(x, t) for x, t in zip(zip(*out), (*[pa.int64()] * 3, pa.string()))]
-            if out:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns],
-                                                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    def measure(text: bytes | None, runs: np.ndarray) -> tuple:
+        kept = without(text or b"", runs)
+        return len(text or b""), len(text or b"") - len(kept), len(runs), hashlib.sha256(kept).hexdigest()
 
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    rows = _with_runs(narrow, "doc_id", "text").select("row.doc_id", "text", "runs")
-    return rows.mapInArrow(measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    kind = StructType([*(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
+                       StructField("kept_sha256", StringType())])
+    return _apply_runs(narrow, "doc_id", "text", measure, kind).select("row.doc_id", *kind.names)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -306,15 +382,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Letters that a run would cut in two go with it.
     """
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            left = [None if t is None else without(t, r).decode("utf-8", "ignore")
-                    for t, r in zip(texts, run_lists(batch.column(2)))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(left, pa.string())], ["row", "text"])
+    def clean(text: bytes | None, runs: np.ndarray) -> tuple:
+        return (None if text is None else without(text, runs).decode("utf-8", "ignore"),)
 
-    kind = StructType([StructField("row", docs.schema), StructField("text", StringType())])
-    rows = _with_runs(docs, id_col, text_col).mapInArrow(clean, kind)
+    rows = _apply_runs(docs, id_col, text_col, clean, StructType([StructField("text", StringType())]))
     return rows.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
