@@ -4,8 +4,9 @@ A text is a weighted set of its runs of five words. Improved consistent weighted
 sampling draws a shingle from each set such that two sets draw alike with a
 probability equal to their weighted Jaccard similarity. Texts that draw alike
 throughout a band of samples are candidates. In each bucket all texts are first
-verified against its smallest; only texts that are then still in different
-groups are compared with each other, so large groups cost no pairs.
+verified against its smallest; only where a bucket then still holds several
+groups are its texts compared with each other, block by block as matrices. No
+step lists the pairs of a group.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.components import checkpointed, connected_components
+from eventide.llm.components import checkpointed, connected_components, smallest_linked
 from eventide.llm.ragged import slices, texts_of, words_of_lists
 
 SHINGLE, BANDS, ROWS = 5, 12, 4
@@ -27,6 +28,8 @@ SAMPLES = BANDS * ROWS
 BASE = np.uint64(1_099_511_628_211)
 #: Document frequencies are kept for hashed words, in a table of fixed size.
 CELLS = 1 << 16
+#: Texts of one bucket that are compared in one task.
+BLOCK = 256
 #: Random numbers of the sampling are drawn once and looked up by hash.
 DRAWS = 16
 
@@ -59,8 +62,8 @@ def word_weights(rows: DataFrame) -> np.ndarray:
     return (1 + np.log((counts[-1] + 1) / (counts[:-1] + 1))).astype(np.float32)
 
 
-def shingles(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of each text with their weights, and where each text's shingles start.
+def shingles(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, their weights and numbers of occurrences, and where each text's start.
 
     A shingle weighs its number of occurrences times the mean inverse document
     frequency of its words; so a passage does not lose weight by being copied.
@@ -88,7 +91,7 @@ def shingles(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     new = np.flatnonzero(np.concatenate([[True], packed[1:] != packed[:-1]])) if len(packed) else order
     times = np.diff(np.append(new, len(packed)))
     starts = np.searchsorted(doc[order][new], np.arange(len(sizes) + 1))
-    return packed[new] << np.uint64(20), weight[order][new] * times.astype(np.float32), starts
+    return packed[new] << np.uint64(20), weight[order][new] * times.astype(np.float32), times, starts
 
 
 def draws() -> tuple[np.ndarray, ...]:
@@ -127,12 +130,33 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(common / total) if total else 0.0
 
 
+def similar_texts(texts: pa.Array, weights: np.ndarray, least: float) -> np.ndarray:
+    """Which of some texts are similar enough to which, as a matrix."""
+    keys, own, times, at = shingles(texts, weights)
+    text = np.repeat(np.arange(len(texts)), np.diff(at))
+    total = np.bincount(text, own, len(texts))
+    # The second occurrence of a shingle is a shingle of its own, so that the smaller number of occurrences counts.
+    level = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    keys, each, text = (np.repeat(x, times) for x in (keys, own / times, text))
+    _, column, found = np.unique(keys + level.astype(np.uint64), return_inverse=True, return_counts=True)
+    shared = found[column] > 1
+    _, column = np.unique(column[shared], return_inverse=True)
+    common = np.zeros((len(texts), len(texts)))
+    for lo in range(0, column.max(initial=-1) + 1, 8192):
+        on = (column >= lo) & (column < lo + 8192)
+        has = np.zeros((len(texts), 8192), np.float32)
+        has[text[shared][on], column[on] - lo] = np.sqrt(each[shared][on])
+        common += has @ has.T
+    either = total[:, None] + total - common
+    return (common >= least * either * (1 - 1e-6)) & (either > 0)
+
+
 def verified(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
     """Those of the pairs ``a, b`` whose texts are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, 2), 3):
             coded = pa.concat_arrays([texts_of(batch.column(2)), texts_of(batch.column(3))]).dictionary_encode()
-            keys, own, at = shingles(coded.dictionary, weights.value)
+            keys, own, _, at = shingles(coded.dictionary, weights.value)
             sets = [(keys[x:y], own[x:y]) for x, y in zip(at, at[1:])]
             left, right = coded.indices.to_numpy().reshape(2, -1)
             on = [similarity(sets[x], sets[y]) >= least for x, y in zip(left, right)]
@@ -162,7 +186,7 @@ def near_duplicate_texts(docs: DataFrame, least: float = 0.8, id_col: str = "doc
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = draws()
         for batch in slices(batches, size=4 << 20):
-            keys, own, at = shingles(texts_of(batch.column(1)), weights.value)
+            keys, own, _, at = shingles(texts_of(batch.column(1)), weights.value)
             full = np.flatnonzero(np.diff(at))
             found = signatures(keys, own, np.append(at[full], at[-1]), random)
             kept = batch.take(pa.array(full))
@@ -192,23 +216,25 @@ def near_duplicate_texts(docs: DataFrame, least: float = 0.8, id_col: str = "doc
     groups = connected_components(links).withColumnRenamed("node", "class")
     # Texts in one bucket that no link has joined yet may still be similar to each other.
     placed = buckets.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = placed.join(mixed.select("bucket"), "bucket").join(classes.select("class", "samples"), "class")
-
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # At a similarity of 0.8 fewer than half of 48 samples agree once in millions of pairs.
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, SAMPLES) for i in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= least - 0.3))
-
-    other = placed.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("class", "component", "samples")])
-    rest = (placed.join(other, "bucket").where("class < class_b AND component <> component_b")
-            .select(F.col("class").alias("a"), F.col("class_b").alias("b"), "samples", "samples_b")
-            .mapInArrow(alike, "a long, b long").distinct().join(tested, ["a", "b"], "left_anti"))
-    rest = checkpointed(rest)
-    if not rest.isEmpty():
-        links = checkpointed(links.unionByName(verified(rest, texts_for(rest), weights, least)))
-        groups = connected_components(links).withColumnRenamed("node", "class")
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                          F.count("*").alias("n"))
+             .where("x < y AND n > 2").select("bucket", F.ceil(F.col("n") / BLOCK).alias("parts")))
+    mixed = checkpointed(buckets.join(mixed, "bucket"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("class")
+        a, b = np.nonzero(similar_texts(texts_of(cell["text"]), weights.value, least))
+        to, ids = smallest_linked(a, b, len(cell)), cell["class"].to_numpy()
+        on = to != np.arange(len(cell))
+        return pa.table({"a": ids[to][on], "b": ids[on]})
+
+    if not mixed.isEmpty():
+        texts = texts_for(mixed.select(F.col("class").alias("a"), F.col("class").alias("b")))
+        cells = (mixed.withColumn("part", F.pmod(F.xxhash64("class"), "parts"))
+                 .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+                 .select("bucket", "class", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi")))
+        more = cells.join(texts, "class").groupBy("bucket", "lo", "hi").applyInArrow(compare, "a long, b long")
+        groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "class")
     named = classes.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = named.groupBy("component").agg(F.min("first").alias("group_id"))
     named = named.join(smallest, "component").select("md5", F.col("first").alias("copy_of"), "group_id")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.components import checkpointed, connected_components
+from eventide.llm.components import checkpointed, connected_components, smallest_linked
 from eventide.llm.vectors import matrix, usable_vectors
 
 #: Vectors that share a code on average, and the most that are compared in one task.
@@ -47,14 +47,7 @@ def links_in_cell(units: np.ndarray, codes: np.ndarray, weights: np.ndarray, par
             x, y = a[lo:lo + (1 << 18)], b[lo:lo + (1 << 18)]
             linked[x, y] = ~(codes[x, :table] == codes[y, :table]).any(axis=1)
     links = linked @ weights
-    label = np.arange(len(units))
-    while True:
-        new = label.copy()
-        np.minimum.at(new, a, label[b])
-        new = new[new]
-        if (new == label).all():
-            return links, label
-        label = new
+    return links, smallest_linked(a, b, len(units))
 
 
 def near_duplicate_vectors(table: DataFrame, least: float = 0.9, recall: float = 0.999, seed: int = 1,
