@@ -170,7 +170,7 @@ def cuttings(rows: DataFrame, bits, distinct: bool) -> DataFrame:
             for at, cell in side_cells(data, first, last, anchor, hashes):
                 on[at] |= is_set(filter_bits, cell)
             on = np.flatnonzero(on)
-            doc, first, last, anchor, hashes = doc[on], first[on], last[on], anchor[on], hashes[on].view(np.int64)
+            doc, first, last, anchor, hashes = doc[on], first[on], last[on], anchor[on], hashes[on].astype(np.uint32).view(np.int32)
             sizes = last - first + LENGTH
             ends = np.concatenate([[0], np.cumsum(sizes)])
             text = data[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
@@ -191,8 +191,8 @@ def cuttings(rows: DataFrame, bits, distinct: bool) -> DataFrame:
                 [pa.array(hashes[least]), pa.array((anchor - first)[least], pa.int32()), coded.dictionary,
                  pa.array(ids[least]), pa.array(ids[most])], ["anchor", "place", "cut", "least", "most"])
 
-    return rows.mapInArrow(cut, "anchor long, place int, cut binary, least long, most long" if distinct
-                           else "doc long, key long, at int, anchor long, cut binary")
+    return rows.mapInArrow(cut, "anchor int, place int, cut binary, least long, most long" if distinct
+                           else "doc long, key long, at int, anchor int, cut binary")
 
 
 def first_documents(cuts: np.ndarray, first: np.ndarray, last: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -231,7 +231,7 @@ def covered(cuts: DataFrame) -> DataFrame:
     distinct = cuts.repartition("anchor").groupBy("anchor", "cut").agg(
         F.min("least").alias("least"), F.max("most").alias("most"), F.first("place").alias("place"))
     distinct = distinct.withColumn("cutting", F.xxhash64("cut"))
-    schema = "anchor long, cutting long, lo int, hi int, least long"
+    schema = "anchor int, cutting long, lo int, hi int, least long"
 
     def compare(block: pa.Table) -> pa.RecordBatch:
         place, docs = block["place"].to_numpy(), block["least"].to_numpy()
