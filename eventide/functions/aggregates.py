@@ -29,9 +29,21 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import col_of
 
-# Values with an absolute value below this bound are summed exactly as scaled
-# integers; anything larger, infinite or NaN is summed in floating point.
-_EXACT_BOUND = 1e13
+# Whole numbers up to this size are exact as doubles.
+_EXACT_BOUND = 2.0 ** 53
+
+
+def _units(value: Column, scale: int) -> list[Column]:
+    """A value as a whole number of units of ``10**-scale``, or else as it is; the other part is null.
+
+    Values with more decimals, very large ones, infinities and NaN are not whole
+    numbers of units; they keep all their digits.
+    """
+    factor = F.lit(float(10 ** int(scale)))
+    value = value.cast("double")
+    units = F.rint(value * factor)
+    exact = (F.abs(units) < F.lit(_EXACT_BOUND)) & (units / factor == value)
+    return [F.when(exact, units.cast("long")), F.when(~exact, value)]
 
 
 class AggregateSpec:
@@ -56,9 +68,9 @@ class AggregateSpec:
     def finish(self) -> Column:
         raise NotImplementedError
 
-    def row_state(self, value: Column | str) -> list[Column]:
-        """The state of a single row: plain expressions, named as the state columns."""
-        raise NotImplementedError
+    def row_state(self, value: Column | str) -> list[Column] | None:
+        """The state of a single row as plain expressions, or None if only an aggregation gives it."""
+        return None
 
     def _s(self, part: str) -> str:
         return f"__{self.name}_{part}"
@@ -73,8 +85,8 @@ def _check_name(name: str) -> None:
 class Sum(AggregateSpec):
     """Sum of non-null values; 0 if there are none.
 
-    With ``scale`` set, finite values are summed exactly as integers scaled by
-    ``10**scale`` (suited to currency with a fixed number of decimals), so the
+    With ``scale`` set, values of at most that many decimals are summed exactly as
+    integers scaled by ``10**scale`` (suited to currency with a fixed number of decimals), so the
     result does not depend on the order of the rows or on partitioning.
     """
 
@@ -94,12 +106,8 @@ class Sum(AggregateSpec):
         v = col_of(value)
         if self.scale is None:
             return [F.sum(v).alias(self._s("sum"))]
-        factor = 10 ** int(self.scale)
-        exact = F.abs(v) < F.lit(_EXACT_BOUND)
-        return [
-            F.sum(F.when(exact, F.round(v * F.lit(factor)).cast("long"))).alias(self._s("units")),
-            F.sum(F.when(~exact, v.cast("double"))).alias(self._s("rest")),
-        ]
+        units, rest = _units(v, self.scale)
+        return [F.sum(units).alias(self._s("units")), F.sum(rest).alias(self._s("rest"))]
 
     def merge(self):
         return [F.sum(c).alias(c) for c in self.state_columns()]
@@ -108,10 +116,7 @@ class Sum(AggregateSpec):
         v = col_of(value)
         if self.scale is None:
             return [v.alias(self._s("sum"))]
-        exact = F.abs(v) < F.lit(_EXACT_BOUND)
-        return [F.when(exact, F.round(v * F.lit(10 ** int(self.scale))).cast("long"))
-                .alias(self._s("units")),
-                F.when(~exact, v.cast("double")).alias(self._s("rest"))]
+        return [c.alias(n) for c, n in zip(_units(v, self.scale), self.state_columns())]
 
     def raw(self) -> Column:
         """The merged sum, or null when nothing was summed."""
@@ -133,10 +138,7 @@ class Sum(AggregateSpec):
         x = col_of(result)
         if self.scale is None:
             return [x.alias(self._s("sum"))]
-        exact = F.abs(x) < F.lit(_EXACT_BOUND)
-        return [F.when(exact, F.round(x * F.lit(10 ** int(self.scale))).cast("long"))
-                .alias(self._s("units")),
-                F.when(~exact, x.cast("double")).alias(self._s("rest"))]
+        return [c.alias(n) for c, n in zip(_units(x, self.scale), self.state_columns())]
 
 
 @dataclass(frozen=True)
@@ -302,11 +304,6 @@ class CustomAggregate(AggregateSpec):
     def finish(self):
         return self.result({p: F.col(self._s(p)) for p in self.parts}).alias(self.name)
 
-    def row_state(self, value):
-        """A single row's state is the value itself, as for min, max and sum folds."""
-        v = col_of(value)
-        return [v.alias(self._s(p)) for p in self.parts]
-
 
 def spread(name: str = "spread") -> CustomAggregate:
     """Largest minus smallest non-null value (NaN is the largest); 0 if none."""

@@ -23,12 +23,10 @@ def floor_to(t: Column | str, unit: int) -> Column:
 def floor_div(t: Column | str, unit: int) -> Column:
     """Floored integer division ``floor(t / unit)`` for a positive ``unit``.
 
-    The dividend is first made an exact multiple of ``unit``; the quotient is
-    then rounded rather than truncated, which stays exact for quotients below
-    2**52 even when the dividend itself exceeds double precision.
+    The dividend is first made an exact multiple of ``unit``, so integer
+    division, which truncates, is exact below zero too.
     """
-    unit = int(unit)
-    return F.round(floor_to(t, unit) / F.lit(unit)).cast("long")
+    return F.call_function("div", floor_to(t, unit), F.lit(int(unit)))
 
 
 def epoch_ms_from_ntz(ts: Column | str) -> Column:

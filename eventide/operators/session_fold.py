@@ -330,11 +330,14 @@ def sessions_from_fold(folded: DataFrame, keys: list[str], value_col: str | None
     out = F.col("__out")
     is_row = out == OUT_ROW
     spec_cols = A.state_columns(specs)
-    row_state = [e for s in specs for e in s.row_state(value)]
+    own = [s.row_state(F.col(s.of) if s.of else value) for s in specs]
+    if None in own:
+        folded, own = _with_row_states(folded, keys, value, specs, count_name), [[F.col(c) for c in spec_cols]]
+    row_state = [e for states in own for e in states]
     proj = folded.filter(out != OUT_LATE).select(
         *keys, "__psid", "__start", "__end",
         F.when(out.isin(OUT_CLOSED, OUT_OPEN), out).alias("__status"),
-        F.when(is_row, F.lit(1).cast("long")).otherwise(F.col(count_name)).alias(count_name),
+        F.when(is_row, F.coalesce(count_name, F.lit(1))).otherwise(F.col(count_name)).cast("long").alias(count_name),
         *[F.when(is_row, rs).otherwise(F.col(c)).alias(c) for c, rs in zip(spec_cols, row_state)])
     if state_partials is not None:
         proj = proj.unionByName(state_partials.select(
@@ -353,6 +356,22 @@ def sessions_from_fold(folded: DataFrame, keys: list[str], value_col: str | None
                            *spec_cols)
 
 
+def _with_row_states(folded: DataFrame, keys: list[str], value, specs: list[A.AggregateSpec],
+                     count_name: str) -> DataFrame:
+    """Fold output where accepted rows are aggregated per provisional session, for aggregates of any kind."""
+    spec_cols = A.state_columns(specs)
+    parts = [p.alias(f"__p{i}") for i, p in enumerate(A.partial_exprs(specs, value))]
+    merged = [m.alias(f"__m{i}") for i, m in enumerate(A.merge_exprs(specs))]
+    is_row = F.col("__out") == OUT_ROW
+    grouped = folded.filter(F.col("__out") != OUT_LATE).groupBy(*keys, "__psid", "__out").agg(
+        F.max("__start").alias("__start"), F.max("__end").alias("__end"), F.count(F.lit(1)).alias("__accepted"),
+        F.sum(count_name).alias(count_name), *parts, *merged)
+    return grouped.select(
+        *keys, "__psid", "__out", "__start", "__end",
+        F.when(is_row, F.col("__accepted")).otherwise(F.col(count_name)).alias(count_name),
+        *[F.when(is_row, F.col(f"__p{i}")).otherwise(F.col(f"__m{i}")).alias(c) for i, c in enumerate(spec_cols)])
+
+
 def late_rows(folded: DataFrame) -> DataFrame:
     """The fold's late rows, with their own columns."""
     return folded.filter(F.col("__out") == OUT_LATE)

@@ -12,7 +12,7 @@ from eventide.operators import watermark as WM
 from eventide.operators.disorder import inject_disorder
 from eventide.operators.windows import Tumbling
 from eventide.plans import params as K
-from eventide.sources.shared_events import load_shared_events
+from eventide.sources.shared_events import load_all_events, load_shared_events
 
 # Values carry two decimals and are summed exactly at that scale.
 VALUE_SCALE = 2
@@ -32,8 +32,8 @@ def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def disordered_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The events table made reproducibly disordered (see ``inject_disorder``)."""
-    ev = load_shared_events(spark, base_dir)
+    """The events table made reproducibly disordered (see ``inject_disorder``); rows without a time keep none."""
+    ev = load_all_events(spark, base_dir)
     d = inject_disorder(ev, id_col="event_id", time_col="base_ms", **DISORDER)
     return d.select(F.col("event_id").alias("seq"), F.col("event_type").alias("key"), "value",
                     "base_ms", "made_late", "event_ms")
@@ -59,7 +59,7 @@ def hourly_by_key_late(disordered: DataFrame, lateness_ms: int = EVENT_TYPE_LATE
 
 def hourly_by_event_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly job on event types after the library's own reproducible disorder."""
-    return hourly_by_key(disordered_events(spark, base_dir))
+    return hourly_by_key(disordered_events(spark, base_dir).where("seq IS NOT NULL AND event_ms IS NOT NULL"))
 
 
 # DuckDB statement of ``user_sessions`` over a view named ``events``.

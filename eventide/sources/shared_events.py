@@ -1,8 +1,8 @@
 """The generic ``events`` table: (event_id, ts, user_id, event_type, value, props).
 
 ``ts`` is a ``timestamp_ntz`` in microseconds, read as UTC; event time in
-milliseconds is its floor. Rows without an id or a timestamp cannot be placed
-in arrival or event time and are left out.
+milliseconds is its floor. Jobs in event time leave out rows without an id or a
+timestamp, which have no place in arrival or event time.
 """
 
 from __future__ import annotations
@@ -34,7 +34,11 @@ def with_base_time(events: DataFrame) -> DataFrame:
     return events.withColumn("base_ms", epoch_ms_from_ntz("ts"))
 
 
+def load_all_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of ``events`` with ``base_ms``, which is null where the timestamp is."""
+    return with_base_time(read_events(spark, table_path(base_dir, "events")))
+
+
 def load_shared_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """``events`` with ``base_ms``; rows with a null id or timestamp left out."""
-    ev = read_events(spark, table_path(base_dir, "events"))
-    return with_base_time(ev.filter(F.col("event_id").isNotNull() & F.col("ts").isNotNull()))
+    return load_all_events(spark, base_dir).filter(F.col("event_id").isNotNull() & F.col("ts").isNotNull())

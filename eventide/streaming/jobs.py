@@ -23,6 +23,7 @@ from eventide.plans import params as K
 from eventide.plans.trip_lateness import LATE_COLUMNS
 from eventide.sources.trips import (SOURCE_WATERMARKS_SCHEMA, TRIP_EVENTS_SCHEMA,
                                     WINDOW_PARTIALS_SCHEMA, to_events)
+from eventide.sources.schema import check_schema
 from eventide.streaming.exact import FixedWindowStream, SessionStream, run_to_end
 from eventide.streaming.state import JobFolders, path_exists
 
@@ -46,9 +47,17 @@ def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
 
 def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
-    """Ingested trip events read as a stream of parquet files."""
+    """Ingested trip events read as a stream of parquet files.
+
+    Files that are there when the stream starts are checked against the declared columns.
+    """
     reader = _reader(spark, TRIP_EVENTS_SCHEMA, max_files_per_trigger)
-    return to_events(reader.parquet(stream_source(spark, source)))
+    path = stream_source(spark, source)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    if not files.isEmpty():
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        check_schema(found, TRIP_EVENTS_SCHEMA, path)
+    return to_events(reader.parquet(path))
 
 
 def run_fixed_window_stream(spark: SparkSession, source: str, root: str,

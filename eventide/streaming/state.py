@@ -28,6 +28,10 @@ META_SCHEMA = T.StructType([
 ])
 
 
+class LostState(RuntimeError):
+    """The state that the previous batch wrote is gone."""
+
+
 class OutOfOrderBatch(RuntimeError):
     """A micro-batch holds an arrival position not above every one already processed."""
 
@@ -68,10 +72,18 @@ class JobFolders:
                 "open": f"{self.root}/state/open", "meta": f"{self.root}/state/meta"}[kind]
         return f"{base}/epoch={int(batch_id)}"
 
+    def _finished(self, kind: str, spark: SparkSession, batch_id: int) -> str:
+        """The folder of a batch's state, which must be there: without it open windows would vanish."""
+        path = self.epoch(kind, batch_id)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            raise LostState(f"the state of batch {batch_id} is missing: {path}")
+        return path
+
     def read_meta(self, spark: SparkSession, batch_id: int) -> Meta | None:
-        path = self.epoch("meta", batch_id)
-        if batch_id < 0 or not path_exists(spark, f"{path}/_SUCCESS"):
+        """Meta of a finished batch; None before the first one."""
+        if batch_id < 0:
             return None
+        path = self._finished("meta", spark, batch_id)
         row = spark.read.schema(META_SCHEMA).parquet(path).first()
         return Meta(row["batch_id"], row["max_time"], row["max_mark"], row["last_seq"],
                     bool(row["flushed"]))
@@ -82,9 +94,9 @@ class JobFolders:
         df.coalesce(1).write.mode("overwrite").parquet(self.epoch("meta", meta.batch_id))
 
     def read_open(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
-        path = self.epoch("open", batch_id)
-        if batch_id < 0 or not path_exists(spark, f"{path}/_SUCCESS"):
+        if batch_id < 0:
             return spark.createDataFrame([], schema)
+        path = self._finished("open", spark, batch_id)
         return spark.read.schema(schema).parquet(path)
 
     def last_batch(self, spark: SparkSession) -> Meta | None:
@@ -94,9 +106,8 @@ class JobFolders:
             return None
         rows = spark.read.schema(META_SCHEMA).parquet(base).select("batch_id").collect()
         for b in sorted({r["batch_id"] for r in rows}, reverse=True):
-            meta = self.read_meta(spark, b)
-            if meta is not None:
-                return meta
+            if path_exists(spark, f"{self.epoch('meta', b)}/_SUCCESS"):
+                return self.read_meta(spark, b)
         return None
 
     def read_results(self, spark: SparkSession) -> DataFrame:
