@@ -40,6 +40,7 @@ STEP = 7
 SPAN = LENGTH - STEP + 1
 #: The filter has 2 ** CELL_BITS cells in 2 ** PART_BITS parts.
 CELL_BITS, PART_BITS = 29, 9
+FILTER_BYTES = 1 << CELL_BITS - 3
 BASE = 1_099_511_628_211
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,6 +87,24 @@ def cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes * MIX >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
+def packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size, codec="zstd"), np.uint8)
+
+
+def packed_cells(cell: np.ndarray) -> bytes:
+    """Ascending cells as their differences, all low bytes first and all high bytes last."""
+    return packed(np.diff(cell, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T)
+
+
+def unpacked_cells(data: bytes, n: int) -> np.ndarray:
+    steps = np.ascontiguousarray(unpacked(data, 4 * n).reshape(4, n).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.int64)
+
+
 def is_set(bits: np.ndarray, cell: np.ndarray) -> np.ndarray:
     return (bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
 
@@ -106,38 +125,40 @@ def side_cells(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np
     return out
 
 
-def repeated_cells(rows: DataFrame, anchors=None) -> np.ndarray:
-    """Which cells hold anchors of more than one document, as the bits of a filter of fixed size.
+def repeated_cells(rows: DataFrame, anchors=None) -> bytes:
+    """Which cells hold anchors of more than one document, as the packed bits of a filter of fixed size.
 
     With such a filter of ``anchors``, the cells of those anchors' sides.
     """
     low = CELL_BITS - PART_BITS
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor_bits = None if anchors is None else unpacked(anchors.value, FILTER_BYTES)
         for batch in slices(batches, size=4 << 20):
             data, starts = text_bytes(texts_of(batch.column(1)))
             doc, first, last, anchor, hashes = anchored_runs(data, starts)
             cell = cells(hashes)
             if anchors is not None:
-                on = is_set(anchors.value, cell)
+                on = is_set(anchor_bits, cell)
                 doc, hashes = doc[on], hashes[on]
                 sides = side_cells(data, first[on], last[on], anchor[on], hashes)
                 doc, cell = (np.concatenate(x) for x in zip(*((doc[at], c) for at, c in sides)))
             seen = np.unique(cell << 32 | doc) >> 32
             cuts = np.searchsorted(seen, np.arange((1 << PART_BITS) + 1) << low)
-            seen = (seen & ((1 << low) - 1)).astype("<u4")
+            seen &= (1 << low) - 1
             full = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int32()), pa.array([seen[cuts[p]:cuts[p + 1]].tobytes() for p in full], pa.binary())],
-                ["part", "cells"])
+                [pa.array(full, pa.int32()), pa.array(np.diff(cuts)[full], pa.int32()),
+                 pa.array([packed_cells(seen[cuts[p]:cuts[p + 1]]) for p in full], pa.binary())],
+                ["part", "n", "cells"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Two bits for each cell, however many documents there are.
         parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for part, seen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for part, n, seen in zip(*(column.to_pylist() for column in batch.columns)):
                 once, twice = parts.setdefault(part, (np.zeros(1 << low, bool), np.zeros(1 << low, bool)))
-                seen = np.frombuffer(seen, "<u4")
+                seen = unpacked_cells(seen, n)
                 twice[seen[once[seen]]] = True
                 twice[seen[1:][seen[1:] == seen[:-1]]] = True
                 once[seen] = True
@@ -145,12 +166,12 @@ def repeated_cells(rows: DataFrame, anchors=None) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(twice).tobytes()])],
                                              ["part", "cells"])
 
-    found = (rows.mapInArrow(collect, "part int, cells binary").repartition("part")
+    found = (rows.mapInArrow(collect, "part int, n int, cells binary").repartition("part")
              .mapInArrow(repeated, "part int, cells binary"))
     bits = np.zeros((1 << PART_BITS, 1 << (low - 3)), np.uint8)
     for row in found.toLocalIterator():
         bits[row.part] = np.frombuffer(row.cells, np.uint8)
-    return bits.ravel()
+    return packed(bits)
 
 
 def cuttings(rows: DataFrame, bits, distinct: bool) -> DataFrame:
@@ -162,7 +183,7 @@ def cuttings(rows: DataFrame, bits, distinct: bool) -> DataFrame:
     and largest document.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filter_bits = bits.value
+        filter_bits = unpacked(bits.value, FILTER_BYTES)
         for batch in slices(batches, size=4 << 20):
             data, starts = text_bytes(texts_of(batch.column(1)))
             doc, first, last, anchor, hashes = anchored_runs(data, starts)
