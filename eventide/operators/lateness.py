@@ -58,10 +58,6 @@ def split_closed(results: DataFrame, final_wm: DataFrame) -> tuple[DataFrame, Da
     return closed, flushed
 
 
-# Above this many cells the threshold table is joined by shuffle, not broadcast.
-MAX_BROADCAST_CELLS = 2_000_000
-
-
 def tag_late_by_threshold(events: DataFrame, assigner, lateness_ms: int, *,
                           seq_col: str = "seq", time_col: str = "event_ms",
                           announcements: DataFrame | None = None,
@@ -76,8 +72,7 @@ def tag_late_by_threshold(events: DataFrame, assigner, lateness_ms: int, *,
     beyond grid cell ``c`` -- is needed. ``F`` is a suffix minimum over a
     table with one row per occupied cell, whose size follows the event-time
     span, not the row count. It is looked up by window start: no row is ever
-    sorted or shuffled by arrival. The table is broadcast when it has at most
-    ``MAX_BROADCAST_CELLS`` rows and joined by shuffle otherwise.
+    sorted or shuffled by arrival. Spark chooses the join by the table's size.
 
     ``announcements`` (``seq``, ``watermark_ms``) adds announced watermarks:
     an announcement ``m`` that arrived earlier closes the window when
@@ -103,26 +98,24 @@ def tag_late_by_threshold(events: DataFrame, assigner, lateness_ms: int, *,
         return tag_late(marked, assigner, time_col=time_col)
     offset = size + int(lateness_ms)
     t = F.col(time_col)
-    # Cell of a row: the largest threshold end + lateness that its time reaches.
-    occupied = (events.filter(t.isNotNull())
-                .groupBy(floor_div(t - F.lit(offset), period).alias("__cell"))
-                .agg(F.min(seq_col).alias("__first")))
+    # A row occupies the cell of the largest threshold end + lateness that its time reaches,
+    # and its windows look up the cells of their starts.
+    spans = (events.filter(t.isNotNull())
+             .groupBy(floor_div(t - F.lit(offset), period).alias("__cell"), floor_div(t, period).alias("__newest"))
+             .agg(F.min(seq_col).alias("__first")))
+    looked_up = F.sequence(F.col("__newest") - F.lit(-(-size // period) - 1), F.col("__newest"))
+    cells = spans.select("__first", "__cell", F.explode(F.array_union(F.array("__cell"), looked_up)).alias("__at"))
+    cells = cells.select(F.col("__at").alias("__cell"),
+                         F.when(F.col("__at") == F.col("__cell"), F.col("__first")).alias("__first"))
     if announcements is not None:
         m = F.col(mark_col)
-        announced = (announcements.filter(m.isNotNull())
-                     .groupBy(floor_div(m - F.lit(size), period).alias("__cell"))
-                     .agg(F.min(seq_col).alias("__first")))
-        occupied = occupied.unionByName(announced)
-    assigned = assigner.assign(events, time_col).withColumn(
-        "__cell", floor_div(START, period))
-    wanted = assigned.select("__cell").distinct().withColumn(
-        "__first", F.lit(None).cast(events.schema[seq_col].dataType))
-    cells = occupied.unionByName(wanted).groupBy("__cell").agg(F.min("__first").alias("__first"))
+        cells = cells.unionByName(announcements.filter(m.isNotNull()).select(
+            floor_div(m - F.lit(size), period).alias("__cell"), F.col(seq_col).alias("__first")))
+    cells = cells.groupBy("__cell").agg(F.min("__first").alias("__first"))
+    assigned = assigner.assign(events, time_col).withColumn("__cell", floor_div(START, period))
     beyond = Window.orderBy(F.col("__cell").desc()).rowsBetween(Window.unboundedPreceding,
                                                                  Window.currentRow)
     table = cells.select("__cell", F.min("__first").over(beyond).alias("__threshold_seq"))
-    n_cells = cells.count()
-    lookup = F.broadcast(table) if n_cells <= MAX_BROADCAST_CELLS else table
-    tagged = assigned.join(lookup, on="__cell", how="left")
+    tagged = assigned.join(table, on="__cell", how="left")
     late = F.col("__threshold_seq").isNotNull() & (F.col("__threshold_seq") < F.col(seq_col))
     return tagged.withColumn("is_late", late).drop("__cell", "__threshold_seq")

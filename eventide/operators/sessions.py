@@ -37,8 +37,14 @@ def _check_gap(gap_ms: int) -> int:
 
 def local_segments(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
                    bucket_ms: int) -> DataFrame:
-    """Tag rows with ``__tb`` (time bucket) and ``__seg`` (segment number inside the bucket)."""
+    """Tag rows with ``__tb`` (time bucket) and ``__seg`` (segment number inside the bucket).
+
+    Rows in a bucket no longer than the gap are always one segment, so they are
+    not sorted, and an aggregate by segment combines them before any shuffle.
+    """
     tb = df.withColumn("__tb", floor_div(time_col, bucket_ms))
+    if bucket_ms <= gap_ms:
+        return tb.withColumn("__seg", F.lit(1).cast("long"))
     w = Window.partitionBy(*keys, "__tb").orderBy(F.col(time_col))
     prev = F.lag(time_col).over(w)
     starts = tb.withColumn("__new", F.when(prev.isNull() | (F.col(time_col) - prev >= F.lit(gap_ms)),

@@ -15,20 +15,20 @@ DRIVER = ["driver_id"]
 SESSION_LATE_COLUMNS = ["arrival_seq", "trip_id", "driver_id", "fare", "event_ms", "wm_before"]
 
 
-def fold_trips(events: DataFrame, specs: list[A.AggregateSpec], value_col: str | None = "fare"
-               ) -> DataFrame:
+def fold_trips(events: DataFrame, specs: list[A.AggregateSpec], value_col: str | None = "fare",
+               keys: list[str] = DRIVER) -> DataFrame:
     """Fold output over ingested trips (30-minute gap, 10 minutes of lateness), flushed."""
     bucketing = WM.plan_buckets(events, "seq")
     marked = WM.with_watermark_columns(events, K.LATENESS, bucketing=bucketing, keep_bucket=True)
-    return SF.fold_sessions(marked, DRIVER, K.SESSION_GAP, value_col=value_col, specs=specs,
+    return SF.fold_sessions(marked, keys, K.SESSION_GAP, value_col=value_col, specs=specs,
                             count_name="n", bucketing=bucketing, flush=True)
 
 
 def sessions_of(folded: DataFrame, specs: list[A.AggregateSpec],
-                value_col: str | None = "fare") -> DataFrame:
+                value_col: str | None = "fare", keys: list[str] = DRIVER) -> DataFrame:
     """Emitted sessions with finished aggregates and ``n`` rows."""
-    s = SF.sessions_from_fold(folded, DRIVER, value_col, specs, count_name="n")
-    return s.select(*DRIVER, "session_start_ms", "session_end_ms", "n", *A.finish_exprs(specs))
+    s = SF.sessions_from_fold(folded, keys, value_col, specs, count_name="n")
+    return s.select(*keys, "session_start_ms", "session_end_ms", "n", *A.finish_exprs(specs))
 
 
 def late_trips_of(folded: DataFrame) -> DataFrame:
@@ -42,6 +42,12 @@ def sessions_with_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.select(*DRIVER, "session_start_ms", "session_end_ms", "n", "fare_sum")
 
 
+def service_sessions_with_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Driver sessions kept apart by service: a driver's rides and deliveries never share one."""
+    keys, specs = [*DRIVER, "service"], [A.Sum("fare_sum", scale=K.FARE_SCALE)]
+    return sessions_of(fold_trips(load_events(spark, base_dir), specs, keys=keys), specs, keys=keys)
+
+
 def session_late_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_trips_of(fold_trips(load_events(spark, base_dir), []))
 

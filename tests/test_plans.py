@@ -56,3 +56,9 @@ def test_session_segments_reuse_the_arrival_partitioning(spark, sf0001):
     p = plan(TS.sessions_with_lateness(spark, sf0001))
     assert not re.search(r"hashpartitioning\(driver_id#\d+L, __bk", p)
     assert "hashpartitioning(__bucket" in p
+
+
+def test_sessions_combine_rows_before_the_shuffle(spark, sf0001):
+    p = plan(TW.driver_session_stats(spark, sf0001))
+    below = p[p.rindex("Exchange hashpartitioning"):]
+    assert "partial_" in below and "Window" not in below
