@@ -30,17 +30,22 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from eventide.llm.ragged import slices, texts_of
 
 LENGTH, ANCHOR = 50, 16
-#: Places of an anchor in a string, and bytes around it that its strings cover.
+#: Places of an anchor in a string.
 PLACES = LENGTH - ANCHOR + 1
-WIDTH = PLACES - 1 + LENGTH
+#: Cuttings hold the upper MARK bytes of the anchor's 64-bit hash in its place; the lower ones are in a column of their own.
+MARK = 4
+KEPT = LENGTH - ANCHOR + MARK
+WIDTH = PLACES - 1 + KEPT
 #: The longest text that every string has on one side of its anchor or the other.
 SIDE = (LENGTH - ANCHOR + 1) // 2
 #: Every so many positions are sampled; a sample spans what is left of a string after the step to it.
 STEP = 7
-SPAN = LENGTH - STEP + 1
+SPAN = KEPT - STEP + 1
 #: The filter has 2 ** CELL_BITS cells in 2 ** PART_BITS parts.
 CELL_BITS, PART_BITS = 29, 9
 FILTER_BYTES = 1 << CELL_BITS - 3
+#: A row is known by its id and a hash of its text, which tells rows with one id apart.
+ROW_KEY = ("doc", "copy")
 BASE = 1_099_511_628_211
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -163,21 +168,21 @@ def repeated_cells(rows: DataFrame, anchors=None) -> bytes:
                 twice[seen[1:][seen[1:] == seen[:-1]]] = True
                 once[seen] = True
         for part, (_, twice) in parts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(twice).tobytes()])],
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed(np.packbits(twice))])],
                                              ["part", "cells"])
 
     found = (rows.mapInArrow(collect, "part int, n int, cells binary").repartition("part")
              .mapInArrow(repeated, "part int, cells binary"))
     bits = np.zeros((1 << PART_BITS, 1 << (low - 3)), np.uint8)
-    for row in found.toLocalIterator():
-        bits[row.part] = np.frombuffer(row.cells, np.uint8)
+    for row in found.collect():  # FILTER_BYTES at most, whatever the input
+        bits[row.part] = unpacked(row.cells, bits.shape[1])
     return packed(bits)
 
 
 def cuttings(rows: DataFrame, bits, distinct: bool) -> DataFrame:
-    """The text around each anchor that may repeat.
+    """The text around each anchor that may repeat, with a part of its hash for the anchor itself.
 
-    Returns ``doc, key, at, anchor, cut``, where ``at`` is the cutting's start in
+    Returns ``doc, copy, at, anchor, cut``, where ``at`` is the cutting's start in
     its document; or, if ``distinct``, ``anchor, place, cut, least, most``: equal
     cuttings of a batch once, with the anchor's place in them and the smallest
     and largest document.
@@ -191,17 +196,23 @@ def cuttings(rows: DataFrame, bits, distinct: bool) -> DataFrame:
             for at, cell in side_cells(data, first, last, anchor, hashes):
                 on[at] |= is_set(filter_bits, cell)
             on = np.flatnonzero(on)
-            doc, first, last, anchor, hashes = doc[on], first[on], last[on], anchor[on], hashes[on].astype(np.uint32).view(np.int32)
-            sizes = last - first + LENGTH
+            doc, first, last, anchor, hashes = doc[on], first[on], last[on], anchor[on], hashes[on]
+            marks = (hashes >> np.uint64(32)).astype("<u4").view(np.uint8).reshape(-1, MARK)
+            hashes = hashes.astype(np.uint32).view(np.int32)
+            # What is before the anchor and its first MARK bytes, then what is after it.
+            starts_of = np.column_stack([first, anchor + ANCHOR]).ravel()
+            sizes = np.column_stack([anchor - first + MARK, last + LENGTH - anchor - ANCHOR]).ravel()
             ends = np.concatenate([[0], np.cumsum(sizes)])
-            text = data[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
+            text = data[np.repeat(starts_of - ends[:-1], sizes) + np.arange(ends[-1])]
+            text[(ends[1::2] - MARK)[:, None] + np.arange(MARK)] = marks
+            ends = ends[::2]
             cut = pa.Array.from_buffers(pa.binary(), len(on), [None, pa.py_buffer(ends.astype(np.int32)),
                                                                pa.py_buffer(text)])
             ids = batch.column(0).to_numpy()[doc]
             if not distinct:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), batch.column(2).take(pa.array(doc)), pa.array(first - starts[doc], pa.int32()),
-                     pa.array(hashes), cut], ["doc", "key", "at", "anchor", "cut"])
+                     pa.array(hashes), cut], ["doc", "copy", "at", "anchor", "cut"])
                 continue
             coded = cut.dictionary_encode()
             same = coded.indices.to_numpy()
@@ -213,7 +224,7 @@ def cuttings(rows: DataFrame, bits, distinct: bool) -> DataFrame:
                  pa.array(ids[least]), pa.array(ids[most])], ["anchor", "place", "cut", "least", "most"])
 
     return rows.mapInArrow(cut, "anchor int, place int, cut binary, least long, most long" if distinct
-                           else "doc long, key long, at int, anchor int, cut binary")
+                           else "doc long, copy int, at int, anchor int, cut binary")
 
 
 def first_documents(cuts: np.ndarray, first: np.ndarray, last: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -235,7 +246,7 @@ def first_documents(cuts: np.ndarray, first: np.ndarray, last: np.ndarray, docs:
         if len(rows) < 2:
             continue
         head, tail = (np.ascontiguousarray(padded[rows, a:a + 8]).view(np.uint64).ravel()
-                      for a in (column, column + LENGTH - 8))
+                      for a in (column, column + KEPT - 8))
         rank = samples[-(-column // STEP) * STEP][rows]
         order = np.lexsort((tail, head, rank))
         new = np.ones(len(rows), bool)
@@ -261,9 +272,9 @@ def covered(cuts: DataFrame) -> DataFrame:
         sizes, left = np.diff(starts), PLACES - 1 - place
         cuts[np.repeat(np.arange(len(block)), sizes),
              np.repeat(left - starts[:-1], sizes) + np.arange(len(data))] = data
-        least = first_documents(cuts, left, left + sizes - LENGTH, docs)
+        least = first_documents(cuts, left, left + sizes - KEPT, docs)
         column = np.arange(PLACES)
-        on = ((column >= left[:, None]) & (column <= (left + sizes - LENGTH)[:, None])
+        on = ((column >= left[:, None]) & (column <= (left + sizes - KEPT)[:, None])
               & (least < block["most"].to_numpy()[:, None]))
         begins, ends = on.copy(), on.copy()
         differs = least[:, 1:] != least[:, :-1]
@@ -296,7 +307,7 @@ def covered(cuts: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Runs of bytes to remove: ``key, runs``, where ``key`` is ``row_key``; a run is its start * 2**32 + its end.
+    """Runs of bytes to remove: ``doc, copy, runs``, the first two as in ``ROW_KEY``; a run is its start * 2**32 + its end.
 
     A byte is removed if a string of 50 bytes that covers it also starts in a
     document with a smaller id. Rows without an id neither lose nor take anything.
@@ -304,22 +315,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"),
-        row_key(id_col, text_col).alias("key"))
+        F.hash(F.col(text_col).cast("string")).alias("copy"))
     context = docs.sparkSession.sparkContext
     anchors = context.broadcast(repeated_cells(rows))
     bits = context.broadcast(repeated_cells(rows, anchors))
     anchors.destroy()
-    cuts = cuttings(rows, bits, distinct=False).select("doc", "key", "at", "anchor", F.xxhash64("cut").alias("cutting"))
+    cuts = cuttings(rows, bits, distinct=False).select("doc", "copy", "at", "anchor", F.xxhash64("cut").alias("cutting"))
     found = cuts.join(covered(cuttings(rows, bits, distinct=True)), ["anchor", "cutting"])
     run = F.expr(f"shiftleft(bigint(at + lo), 32) + at + hi + {LENGTH}")
-    return found.where("least < doc").select("key", run.alias("run")).repartition("key").groupBy("key").agg(
+    return found.where("least < doc").select(*ROW_KEY, run.alias("run")).repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(
         F.collect_list("run").alias("runs"))
 
 
-def row_key(id_col: str, text_col: str):
-    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-
-
 def merged(runs: np.ndarray) -> np.ndarray:
     """Runs as rows of start and end, joined where they meet."""
     runs = runs[np.argsort(runs[:, 0], kind="stable")]
@@ -353,8 +360,9 @@ def _apply_runs(docs: DataFrame, id_col: str, text_col: str, finish, kind: Struc
     runs = repeated_passages(docs, id_col, text_col)
     others = [F.col(c) for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(*others).alias("row"), F.col(text_col).cast("string").alias("text"),
-                       row_key(id_col, text_col).alias("key"))
-    row, key = rows.schema["row"], rows.schema["key"]
+                       F.col(id_col).cast("long").alias("doc"),
+                       F.hash(F.col(text_col).cast("string")).alias("copy"))
+    row, key = rows.schema["row"], [rows.schema[c] for c in ROW_KEY]
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
@@ -362,8 +370,8 @@ def _apply_runs(docs: DataFrame, id_col: str, text_col: str, finish, kind: Struc
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             small = [None if t is None else codec.compress(t, asbytes=True) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(small, pa.binary()), batch.column(2),
-                 pa.array([len(t or b"") for t in texts], pa.int64())], ["row", "text", "key", "size"])
+                [batch.column(0), pa.array(small, pa.binary()), batch.column(2), batch.column(3),
+                 pa.array([len(t or b"") for t in texts], pa.int64())], ["row", "text", *ROW_KEY, "size"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
@@ -376,8 +384,8 @@ def _apply_runs(docs: DataFrame, id_col: str, text_col: str, finish, kind: Struc
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["row", *kind.names])
 
     types = [to_arrow_type(f.dataType) for f in kind]
-    small = StructType([row, StructField("text", BinaryType()), key, StructField("size", LongType())])
-    joined = rows.mapInArrow(shrink, small).join(runs, "key", "left").select("row", "text", "size", "runs")
+    small = StructType([row, StructField("text", BinaryType()), *key, StructField("size", LongType())])
+    joined = rows.mapInArrow(shrink, small).join(runs, list(ROW_KEY), "left").select("row", "text", "size", "runs")
     return joined.mapInArrow(work, StructType([row, *kind]))
 
 
