@@ -38,10 +38,11 @@ class JobOutput:
 
 
 def run_window_job(events: DataFrame, keys: list[str], assigner: WindowAssigner,
-                   value_col: str, spec: A.AggregateSpec, lateness_ms: int, out_dir: str, *,
+                   value_col: str, specs: A.AggregateSpec | list[A.AggregateSpec], lateness_ms: int, out_dir: str, *,
                    late_columns: list[str] = LATE_COLUMNS, seq_col: str = "seq") -> JobOutput:
     """Fixed windows under a watermark: results and late (row, window) pairs."""
     WM._check_lateness(lateness_ms)
+    specs = specs if isinstance(specs, list) else [specs]
     needed = list(dict.fromkeys([seq_col, *keys, value_col, "event_ms",
                                  *[c for c in late_columns if c != "arrival_seq"]]))
     marked = WM.with_watermark_columns(events.select(*needed), lateness_ms, seq_col=seq_col)
@@ -52,7 +53,7 @@ def run_window_job(events: DataFrame, keys: list[str], assigner: WindowAssigner,
     try:
         tagged = LT.tag_late(marked, assigner)
         out = JobOutput(f"{out_dir}/results", f"{out_dir}/late")
-        LT.accepted_aggregate(tagged, keys, value_col, [spec]).write.mode("overwrite") \
+        LT.accepted_aggregate(tagged, keys, value_col, specs).write.mode("overwrite") \
             .parquet(out.results)
         LT.late_rows(tagged, late_columns).write.mode("overwrite").parquet(out.late)
         return out

@@ -2,6 +2,8 @@
 
 import pytest
 
+from eventide.plans import fare_corrections as FC
+from eventide.plans import feed_quality as FQ
 from eventide.plans import partials as PP
 from eventide.plans import shared_events as SE
 from eventide.plans import trip_lateness as TL
@@ -55,6 +57,12 @@ CASES = [
     (TL.disorder_profile, TL.DISORDER_PROFILE_SQL),
     (TL.late_share_by_zone, TL.LATE_SHARE_BY_ZONE_SQL),
     (TL.late_by_missed_window, TL.LATE_BY_MISSED_WINDOW_SQL),
+    (FQ.late_share_by_producer, FQ.LATE_SHARE_BY_PRODUCER_SQL),
+    (FQ.broken_promises, FQ.BROKEN_PROMISES_SQL),
+    (FQ.lateness_for_late_share, FQ.LATENESS_FOR_LATE_SHARE_SQL),
+    (FC.redelivery_safe_fares, FC.REDELIVERY_SAFE_FARES_SQL),
+    (FC.hourly_fare_restatement, FC.HOURLY_FARE_RESTATEMENT_SQL),
+    (FC.peak_fare_levels, FC.PEAK_FARE_LEVELS_SQL),
     (PP.minute_partials, PP.MINUTE_PARTIALS_SQL),
     (PP.merged_minute_partials, PP.MERGED_MINUTE_PARTIALS_SQL),
     (PP.hourly_rollup, PP.HOURLY_ROLLUP_SQL),
