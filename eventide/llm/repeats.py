@@ -307,7 +307,7 @@ def covered(cuts: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Runs of bytes to remove: ``doc, copy, runs``, the first two as in ``ROW_KEY``; a run is its start * 2**32 + its end.
+    """Runs of bytes to remove: ``doc, copy, runs``, the first two as in ``ROW_KEY``; a run is its start * 2**32 + its length.
 
     A byte is removed if a string of 50 bytes that covers it also starts in a
     document with a smaller id. Rows without an id neither lose nor take anything.
@@ -322,7 +322,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     anchors.destroy()
     cuts = cuttings(rows, bits, distinct=False).select("doc", "copy", "at", "anchor", F.xxhash64("cut").alias("cutting"))
     found = cuts.join(covered(cuttings(rows, bits, distinct=True)), ["anchor", "cutting"])
-    run = F.expr(f"shiftleft(bigint(at + lo), 32) + at + hi + {LENGTH}")
+    run = F.expr(f"shiftleft(bigint(at + lo), 32) + hi - lo + {LENGTH}")
     return found.where("least < doc").select(*ROW_KEY, run.alias("run")).repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(
         F.collect_list("run").alias("runs"))
 
@@ -338,7 +338,7 @@ def merged(runs: np.ndarray) -> np.ndarray:
 def run_lists(column: pa.Array) -> Iterator[np.ndarray]:
     """The merged runs of each row."""
     runs = column.flatten().to_numpy()
-    pairs = np.column_stack([runs >> 32, runs & (1 << 32) - 1])
+    pairs = np.column_stack([runs >> 32, (runs >> 32) + (runs & (1 << 32) - 1)])
     at = 0
     for n in column.value_lengths().fill_null(0).to_pylist():
         yield merged(pairs[at:at + n]) if n else np.zeros((0, 2), np.int64)
@@ -365,7 +365,7 @@ def _apply_runs(docs: DataFrame, id_col: str, text_col: str, finish, kind: Struc
     row, key = rows.schema["row"], [rows.schema[c] for c in ROW_KEY]
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
+        codec = pa.Codec("zstd", compression_level=6)
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             small = [None if t is None else codec.compress(t, asbytes=True) for t in texts]
