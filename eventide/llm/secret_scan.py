@@ -19,11 +19,17 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}+"
 KINDS = ("assign", "access", "hex", "identifier", "password", "endpoint")
 
+#: Names may follow an underscore, as in ``DB_USER``, but no letter or digit.
+START = r"(?<![\p{L}\p{N}])"
+WHO = r"user|username|login|account|client_?id|access_?key_?id"
+WHAT = r"pwd|pass|password|passwd|secret|token|api_?key|secret_?key|secret_?access_?key"
 #: A named account or key identifier, a named password or key, an address.
-IDENTIFIER = rf"(?i:\b(user|username|login|account|client_?id|access_?key_?id)){GIVES}([^\s\"',;]{{3,}}+)"
-PASSWORD = rf"(?i:\b(pwd|pass|password|passwd|secret|token|api_?key|secret_?key)){GIVES}([^\s\"',;]{{4,}}+)"
-BARE_KEY = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
-ENDPOINT = rf"(?i:\b[a-z][a-z0-9+.-]{{1,20}}+://[^\s\"'<>]++|\b(host|server|endpoint){GIVES}[^\s\"',;]{{3,}}+)"
+IDENTIFIER = rf"(?i:{START}({WHO})){GIVES}([^\s\"',;]{{3,}}+)"
+PASSWORD = rf"(?i:{START}({WHAT})){GIVES}([^\s\"',;]{{4,}}+)"
+KEY = r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+#: A key that is not the value of one of these names; with such a value, the group is empty.
+BARE_KEY = rf"(?i:{START}(?:{WHO}|{WHAT})){GIVES}{KEY}|(?<![A-Za-z0-9+/])({KEY})"
+ENDPOINT = rf"(?i:{START}[a-z][a-z0-9+.-]{{1,20}}+://[^\s\"'<>]++|{START}(host|server|endpoint){GIVES}[^\s\"',;]{{3,}}+)"
 #: Letters from one part of a credential to the next.
 SCOPE = 200
 
@@ -75,7 +81,7 @@ def with_spans(rows: DataFrame) -> DataFrame:
         "*",
         _where("named", _spans(3, IDENTIFIER, 2)).alias("names"),
         _where("named", _spans(4, PASSWORD, 2)).alias("passwords"),
-        _where("size(access) > 0", _spans(4, BARE_KEY)).alias("keys"),
+        _where("size(access) > 0", _spans(4, BARE_KEY, 1, 40)).alias("keys"),
         _where("named", _spans(5, ENDPOINT)).alias("endpoints"))
     sides = parts.select("*", F.expr("concat(names, access)").alias("who"),
                          F.expr("concat(passwords, keys, assign)").alias("what"))
