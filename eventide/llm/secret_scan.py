@@ -81,10 +81,10 @@ def with_spans(rows: DataFrame) -> DataFrame:
         "*",
         _where("named", _spans(3, IDENTIFIER, 2)).alias("names"),
         _where("named", _spans(4, PASSWORD, 2)).alias("passwords"),
-        _where("size(access) > 0", _spans(4, BARE_KEY, 1, 40)).alias("keys"),
         _where("named", _spans(5, ENDPOINT)).alias("endpoints"))
-    sides = parts.select("*", F.expr("concat(names, access)").alias("who"),
-                         F.expr("concat(passwords, keys, assign)").alias("what"))
+    keyed = parts.select("*", F.expr("concat(names, access)").alias("who")).select(
+        "*", _where("size(who) > 0", _spans(4, BARE_KEY, 1, 40)).alias("keys"))
+    sides = keyed.select("*", F.expr("concat(passwords, keys, assign)").alias("what"))
     linked = f"""concat(
         filter(names, x -> {_near('x', 'what')}),
         filter(concat(passwords, keys), x -> {_near('x', 'who')}),
