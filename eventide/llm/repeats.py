@@ -11,7 +11,9 @@ strings need comparing only where anchors repeat:
 3. Cuttings with one anchor are laid side by side and their suffixes sorted one
    bucket, that is one distance to the anchor, at a time. Suffixes with equal
    ends are told apart by the ranks of a sample of positions, computed once, so
-   a task never holds the order of more than one bucket.
+   a task never holds the order of more than one bucket. Anchors that occur very
+   often may have too many cuttings for one task; their strings are told apart
+   in small blocks, and equal ones of all blocks are then brought together.
 4. Every document gets back which of its bytes are covered.
 """
 
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
@@ -44,6 +46,8 @@ SPAN = KEPT - STEP + 1
 #: The filter has 2 ** CELL_BITS cells in 2 ** PART_BITS parts.
 CELL_BITS, PART_BITS = 29, 9
 FILTER_BYTES = 1 << CELL_BITS - 3
+#: Anchors that occur more often than this are crowded: their cuttings are never held together.
+CROWD = 50_000
 #: A row is known by its id and a hash of its text, which tells rows with one id apart.
 ROW_KEY = ("doc", "copy")
 BASE = 1_099_511_628_211
@@ -130,10 +134,11 @@ def side_cells(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np
     return out
 
 
-def repeated_cells(rows: DataFrame, anchors=None) -> bytes:
+def repeated_cells(rows: DataFrame, anchors=None, crowd: int = CROWD) -> tuple[bytes, np.ndarray]:
     """Which cells hold anchors of more than one document, as the packed bits of a filter of fixed size.
 
-    With such a filter of ``anchors``, the cells of those anchors' sides.
+    With such a filter of ``anchors``, the cells of those anchors' sides. Also
+    returns the cells that hold more than ``crowd`` anchors.
     """
     low = CELL_BITS - PART_BITS
 
@@ -148,44 +153,64 @@ def repeated_cells(rows: DataFrame, anchors=None) -> bytes:
                 doc, hashes = doc[on], hashes[on]
                 sides = side_cells(data, first[on], last[on], anchor[on], hashes)
                 doc, cell = (np.concatenate(x) for x in zip(*((doc[at], c) for at, c in sides)))
-            seen = np.unique(cell << 32 | doc) >> 32
-            cuts = np.searchsorted(seen, np.arange((1 << PART_BITS) + 1) << low)
-            seen &= (1 << low) - 1
-            full = np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int32()), pa.array(np.diff(cuts)[full], pa.int32()),
-                 pa.array([packed_cells(seen[cuts[p]:cuts[p + 1]]) for p in full], pa.binary())],
-                ["part", "n", "cells"])
+            pairs = np.sort(cell << 32 | doc)
+            again = np.diff(pairs, prepend=-1) == 0
+            # Further anchors of a document in a cell only add to the cell's crowd.
+            for more in (False, True) if anchors is None else (False,):
+                seen = pairs[again == more] >> 32
+                cuts = np.searchsorted(seen, np.arange((1 << PART_BITS) + 1) << low)
+                seen &= (1 << low) - 1
+                full = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(full, pa.int32()), pa.array(np.full(len(full), more)),
+                     pa.array(np.diff(cuts)[full], pa.int32()),
+                     pa.array([packed_cells(seen[cuts[p]:cuts[p + 1]]) for p in full], pa.binary())],
+                    ["part", "again", "n", "cells"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Two bits for each cell, however many documents there are.
-        parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        # Two bits and a count for each cell of one part at a time, however many documents there are.
+        part, once, twice, times = None, None, None, None
+
+        def result() -> pa.RecordBatch:
+            crowded = np.flatnonzero(times > crowd) + (part << low)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([packed(np.packbits(twice))]),
+                 pa.array([crowded], pa.list_(pa.int64()))], ["part", "cells", "crowded"])
+
         for batch in batches:
-            for part, n, seen in zip(*(column.to_pylist() for column in batch.columns)):
-                once, twice = parts.setdefault(part, (np.zeros(1 << low, bool), np.zeros(1 << low, bool)))
+            for own, again, n, seen in zip(*(column.to_pylist() for column in batch.columns)):
+                if own != part:
+                    if part is not None:
+                        yield result()
+                    part, once, twice = own, np.zeros(1 << low, bool), np.zeros(1 << low, bool)
+                    times = np.zeros(1 << low, np.int64)
                 seen = unpacked_cells(seen, n)
-                twice[seen[once[seen]]] = True
-                twice[seen[1:][seen[1:] == seen[:-1]]] = True
-                once[seen] = True
-        for part, (_, twice) in parts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed(np.packbits(twice))])],
-                                             ["part", "cells"])
-
-    found = (rows.mapInArrow(collect, "part int, n int, cells binary").repartition("part")
-             .mapInArrow(repeated, "part int, cells binary"))
-    bits = np.zeros((1 << PART_BITS, 1 << (low - 3)), np.uint8)
-    for row in found.collect():  # FILTER_BYTES at most, whatever the input
+                np.add.at(times, seen, 1)
+                if not again:
+                    twice[seen[once[seen]]] = True
+                    twice[seen[1:][seen[1:] == seen[:-1]]] = True
+                    once[seen] = True
+        if part is not None:
+            yield result()
+
+    found = (rows.mapInArrow(collect, "part int, again boolean, n int, cells binary").repartition("part")
+             .sortWithinPartitions("part").mapInArrow(repeated, "part int, cells binary, crowded array<long>"))
+    bits, crowded = np.zeros((1 << PART_BITS, 1 << (low - 3)), np.uint8), []
+    for row in found.collect():  # FILTER_BYTES at most, whatever the input, and the few crowded cells
         bits[row.part] = unpacked(row.cells, bits.shape[1])
-    return packed(bits)
+        crowded += row.crowded
+    return packed(bits), np.array(crowded, np.int64)
 
 
-def cuttings(rows: DataFrame, bits, distinct: bool) -> DataFrame:
+def cuttings(rows: DataFrame, bits, distinct: bool, crowded: np.ndarray | None = None,
+             inside: bool = False) -> DataFrame:
     """The text around each anchor that may repeat, with a part of its hash for the anchor itself.
 
     Returns ``doc, copy, at, anchor, cut``, where ``at`` is the cutting's start in
     its document; or, if ``distinct``, ``anchor, place, cut, least, most``: equal
     cuttings of a batch once, with the anchor's place in them and the smallest
-    and largest document.
+    and largest document. Given ``crowded`` cells, only anchors ``inside`` them
+    or only those outside.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filter_bits = unpacked(bits.value, FILTER_BYTES)
@@ -195,6 +220,8 @@ def cuttings(rows: DataFrame, bits, distinct: bool) -> DataFrame:
             on = np.zeros(len(doc), bool)
             for at, cell in side_cells(data, first, last, anchor, hashes):
                 on[at] |= is_set(filter_bits, cell)
+            if crowded is not None:
+                on &= np.isin(cells(hashes), crowded) == inside
             on = np.flatnonzero(on)
             doc, first, last, anchor, hashes = doc[on], first[on], last[on], anchor[on], hashes[on]
             marks = (hashes >> np.uint64(32)).astype("<u4").view(np.uint8).reshape(-1, MARK)
@@ -257,24 +284,35 @@ def first_documents(cuts: np.ndarray, first: np.ndarray, last: np.ndarray, docs:
     return out
 
 
+def merged_cuttings(cuts: DataFrame) -> DataFrame:
+    """Equal cuttings of all batches once."""
+    return cuts.groupBy("anchor", "cut").agg(
+        F.min("least").alias("least"), F.max("most").alias("most"), F.first("place").alias("place")).withColumn(
+        "cutting", F.xxhash64("cut"))
+
+
+def aligned(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cuttings as rows of WIDTH bytes with their anchors in one column, and where each row's first and last string start."""
+    cuts = np.zeros((len(block), WIDTH), np.uint8)
+    data, starts = text_bytes(block["cut"].combine_chunks())
+    sizes, left = np.diff(starts), PLACES - 1 - block["place"].to_numpy()
+    cuts[np.repeat(np.arange(len(block)), sizes),
+         np.repeat(left - starts[:-1], sizes) + np.arange(len(data))] = data
+    return cuts, left, left + sizes - KEPT
+
+
 def covered(cuts: DataFrame) -> DataFrame:
     """Runs of strings in distinct cuttings that a smaller document has: ``anchor, cutting, lo, hi, least``."""
     # Batches have merged their copies already, so each passage comes a few times at most from each task.
-    distinct = cuts.repartition("anchor").groupBy("anchor", "cut").agg(
-        F.min("least").alias("least"), F.max("most").alias("most"), F.first("place").alias("place"))
-    distinct = distinct.withColumn("cutting", F.xxhash64("cut"))
+    distinct = merged_cuttings(cuts.repartition("anchor"))
     schema = "anchor int, cutting long, lo int, hi int, least long"
 
     def compare(block: pa.Table) -> pa.RecordBatch:
-        place, docs = block["place"].to_numpy(), block["least"].to_numpy()
-        cuts = np.zeros((len(block), WIDTH), np.uint8)
-        data, starts = text_bytes(block["cut"].combine_chunks())
-        sizes, left = np.diff(starts), PLACES - 1 - place
-        cuts[np.repeat(np.arange(len(block)), sizes),
-             np.repeat(left - starts[:-1], sizes) + np.arange(len(data))] = data
-        least = first_documents(cuts, left, left + sizes - KEPT, docs)
+        docs = block["least"].to_numpy()
+        cuts, left, right = aligned(block)
+        least = first_documents(cuts, left, right, docs)
         column = np.arange(PLACES)
-        on = ((column >= left[:, None]) & (column <= (left + sizes - KEPT)[:, None])
+        on = ((column >= left[:, None]) & (column <= right[:, None])
               & (least < block["most"].to_numpy()[:, None]))
         begins, ends = on.copy(), on.copy()
         differs = least[:, 1:] != least[:, :-1]
@@ -306,7 +344,46 @@ def covered(cuts: DataFrame) -> DataFrame:
     return distinct.sortWithinPartitions("anchor", "cutting").mapInArrow(work, schema)
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def covered_in_crowds(cuts: DataFrame) -> DataFrame:
+    """What ``covered`` returns, but each string by itself, for anchors with any number of cuttings.
+
+    Only equal strings meet, one row for each block of cuttings that has them.
+    """
+    def tell_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = pa.Table.from_batches([batch])
+            anchors, cuttings, least, most = (block[c].to_numpy() for c in ("anchor", "cutting", "least", "most"))
+            cuts, left, right = aligned(block)
+            for column in range(PLACES):
+                rows = np.flatnonzero((left <= column) & (right >= column))
+                if not len(rows):
+                    continue
+                text = np.column_stack([anchors[rows].astype("<i4").view(np.uint8).reshape(-1, 4),
+                                        np.full(len(rows), column, np.uint8), cuts[rows, column:column + KEPT]])
+                coded = pa.Array.from_buffers(pa.binary(text.shape[1]), len(rows),
+                                              [None, pa.py_buffer(text.tobytes())]).dictionary_encode()
+                same = coded.indices.to_numpy()
+                order = np.argsort(same, kind="stable")
+                starts, rows = np.flatnonzero(np.diff(same[order], prepend=-1)), rows[order]
+                places = pa.StructArray.from_arrays(
+                    [pa.array(cuttings[rows]), pa.array(column - left[rows], pa.int32())], ["cutting", "lo"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchors[rows[starts]]), coded.dictionary.cast(pa.binary()),
+                     pa.array(np.minimum.reduceat(least[rows], starts)),
+                     pa.array(np.maximum.reduceat(most[rows], starts)),
+                     pa.ListArray.from_arrays(pa.array(np.append(starts, len(rows)), pa.int32()), places)],
+                    ["anchor", "string", "least", "most", "places"])
+
+    strings = merged_cuttings(cuts).mapInArrow(
+        tell_apart, "anchor int, string binary, least long, most long, places array<struct<cutting: long, lo: int>>")
+    strings = strings.withColumn("string", F.unhex(F.md5("string")))
+    least = F.min("least").over(Window.partitionBy("string"))
+    return (strings.withColumn("least", least).where("least < most").select("anchor", "least", F.inline("places"))
+            .select("anchor", "cutting", "lo", F.col("lo").alias("hi"), "least"))
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      crowd: int = CROWD) -> DataFrame:
     """Runs of bytes to remove: ``doc, copy, runs``, the first two as in ``ROW_KEY``; a run is its start * 2**32 + its length.
 
     A byte is removed if a string of 50 bytes that covers it also starts in a
@@ -317,11 +394,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"),
         F.hash(F.col(text_col).cast("string")).alias("copy"))
     context = docs.sparkSession.sparkContext
-    anchors = context.broadcast(repeated_cells(rows))
-    bits = context.broadcast(repeated_cells(rows, anchors))
+    repeated, crowded = repeated_cells(rows, crowd=crowd)
+    anchors = context.broadcast(repeated)
+    bits = context.broadcast(repeated_cells(rows, anchors)[0])
     anchors.destroy()
     cuts = cuttings(rows, bits, distinct=False).select("doc", "copy", "at", "anchor", F.xxhash64("cut").alias("cutting"))
-    found = cuts.join(covered(cuttings(rows, bits, distinct=True)), ["anchor", "cutting"])
+    if len(crowded):
+        runs = covered(cuttings(rows, bits, True, crowded)).union(
+            covered_in_crowds(cuttings(rows, bits, True, crowded, inside=True)))
+    else:
+        runs = covered(cuttings(rows, bits, distinct=True))
+    found = cuts.join(runs, ["anchor", "cutting"])
     run = F.expr(f"shiftleft(bigint(at + lo), 32) + hi - lo + {LENGTH}")
     return found.where("least < doc").select(*ROW_KEY, run.alias("run")).repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(
         F.collect_list("run").alias("runs"))
