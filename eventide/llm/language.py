@@ -90,6 +90,11 @@ class Model:
         sure = np.where(n > 0, 1 / chance.sum(axis=1), 0.0)
         return pa.array([*self.languages, UNKNOWN]).take(pa.array(best)), sure
 
+    def recognises(self, texts: pa.Array) -> np.ndarray:
+        """Which texts have a letter."""
+        words = letter_words(texts)
+        return words.sums(pc.not_equal(words.distinct, "").to_numpy(zero_copy_only=False).astype(np.int64)) > 0
+
 
 def train(labelled: DataFrame, rows_per_language: int = 1500, units: int = 300_000, id_col: str = "doc_id",
           text_col: str = "text", lang_col: str = "lang") -> Model:
@@ -164,13 +169,15 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
 
 
 def keep_identified(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """The rows whose text is in a language that can be told, unchanged."""
+    """The rows whose text is in a language that can be told, unchanged.
+
+    A model without languages can tell none, so every text with a letter stays.
+    """
     shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, column):
-            lang, _ = shared.value.predict(texts_of(batch.column(column)))
-            yield batch.filter(pc.not_equal(lang, UNKNOWN))
+            yield batch.filter(pa.array(shared.value.recognises(texts_of(batch.column(column)))))
 
     return docs.mapInArrow(keep, docs.schema)
 
