@@ -22,6 +22,10 @@ from eventide.llm.ragged import Words, code_points, segment_sums, slices, texts_
 LONGEST = 5
 BASE = np.uint64(1_099_511_628_211)
 UNKNOWN = "und"
+#: A text is in no known language if less of it is familiar: known words in full, others by their known 4-grams.
+FAMILIAR, PIECE = 0.25, 4
+#: With fewer words and n-grams a model knows too little to call a text unfamiliar.
+ENOUGH = 20_000
 
 
 def letter_words(texts: pa.Array) -> Words:
@@ -91,9 +95,16 @@ class Model:
         return pa.array([*self.languages, UNKNOWN]).take(pa.array(best)), sure
 
     def recognises(self, texts: pa.Array) -> np.ndarray:
-        """Which texts have a letter."""
+        """Which texts have a letter and are not in a language or script unlike all that the model knows."""
         words = letter_words(texts)
-        return words.sums(pc.not_equal(words.distinct, "").to_numpy(zero_copy_only=False).astype(np.int64)) > 0
+        has_letter = pc.not_equal(words.distinct, "").to_numpy(zero_copy_only=False)
+        n = words.sums(has_letter.astype(np.int64))
+        if not self.languages or len(self.keys) < ENOUGH:
+            return n > 0
+        known, _ = self.find(word_keys(words.distinct))
+        keys, starts = gram_keys(words.distinct.to_pylist(), PIECE)
+        pieces = segment_sums(self.find(keys)[0].astype(np.int64), starts) / np.maximum(np.diff(starts), 1)
+        return (n > 0) & (words.sums(np.where(known, 1.0, pieces) * has_letter) >= FAMILIAR * n)
 
 
 def train(labelled: DataFrame, rows_per_language: int = 1500, units: int = 300_000, id_col: str = "doc_id",
@@ -171,7 +182,9 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
 def keep_identified(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """The rows whose text is in a language that can be told, unchanged.
 
-    A model without languages can tell none, so every text with a letter stays.
+    Texts go if they have no letter, or if hardly a word or part of a word is
+    known to the model. One that has learned little or nothing can't tell, so
+    every text with a letter stays.
     """
     shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
