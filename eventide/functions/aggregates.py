@@ -31,10 +31,12 @@ from eventide.functions.time import col_of
 
 # Whole numbers up to this size are exact as doubles.
 _EXACT_BOUND = 2.0 ** 53
+# A trillion numbers up to this size add up without overflow.
+_SMALL = 2.0 ** 23
 
 
 def _units(value: Column, scale: int) -> list[Column]:
-    """A value as a whole number of units of ``10**-scale``, or else as it is; the other part is null.
+    """A value as a small or large whole number of units of ``10**-scale``, or else as it is; the other parts are null.
 
     Values with more decimals, very large ones, infinities and NaN are not whole
     numbers of units; they keep all their digits.
@@ -43,7 +45,9 @@ def _units(value: Column, scale: int) -> list[Column]:
     value = value.cast("double")
     units = F.rint(value * factor)
     exact = (F.abs(units) < F.lit(_EXACT_BOUND)) & (units / factor == value)
-    return [F.when(exact, units.cast("long")), F.when(~exact, value)]
+    small = F.abs(units) < F.lit(_SMALL)
+    return [F.when(exact & small, units.cast("long")), F.when(exact & ~small, units.cast("decimal(38,0)")),
+            F.when(~exact, value)]
 
 
 class AggregateSpec:
@@ -100,14 +104,13 @@ class Sum(AggregateSpec):
     def state_columns(self):
         if self.scale is None:
             return [self._s("sum")]
-        return [self._s("units"), self._s("rest")]
+        return [self._s("units"), self._s("large"), self._s("rest")]
 
     def partial(self, value):
         v = col_of(value)
         if self.scale is None:
             return [F.sum(v).alias(self._s("sum"))]
-        units, rest = _units(v, self.scale)
-        return [F.sum(units).alias(self._s("units")), F.sum(rest).alias(self._s("rest"))]
+        return [F.sum(c).alias(n) for c, n in zip(_units(v, self.scale), self.state_columns())]
 
     def merge(self):
         return [F.sum(c).alias(c) for c in self.state_columns()]
@@ -122,12 +125,10 @@ class Sum(AggregateSpec):
         """The merged sum, or null when nothing was summed."""
         if self.scale is None:
             return F.col(self._s("sum"))
-        factor = 10 ** int(self.scale)
-        units = F.col(self._s("units"))
-        rest = F.col(self._s("rest"))
-        exact = units.cast("double") / F.lit(float(factor))
-        return (F.when(units.isNull() & rest.isNull(), F.lit(None).cast("double"))
-                .otherwise(F.coalesce(exact, F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))))
+        units, large, rest = (F.col(c) for c in self.state_columns())
+        whole = F.when(large.isNull(), units.cast("double")).otherwise(
+            (large + F.coalesce(units, F.lit(0))).cast("double")) / F.lit(float(10 ** int(self.scale)))
+        return F.when(whole.isNull(), rest).otherwise(whole + F.coalesce(rest, F.lit(0.0)))
 
     def finish(self):
         return F.coalesce(self.raw(), F.lit(0).cast("double") if self.scale is not None

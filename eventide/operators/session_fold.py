@@ -13,42 +13,39 @@ acceptance cannot be a row filter. The rule, per key and in arrival order:
 At the end of the input every open session is flushed. Emitted sessions of a
 key may overlap; ``(key, start, end)`` stays unique.
 
-Once ``wm_before`` is a column, keys are independent. Most of the work stays
-in the JVM:
-
-* A row with ``t >= wm_before`` is never late, and between two rows of its key
-  that are behind the watermark its only effect is to add ``[t, t + gap)`` to
-  the open sessions. Such runs of on-time rows (per key and arrival bucket,
-  cut at every behind row of the key) are chained by time into *segments*
-  with window functions, and each segment's aggregate state is computed by
-  Spark -- exactly as ``session_aggregate`` does for a whole table.
-* Only segments and behind rows reach the sequential fold: rows are hash
-  partitioned by key, sorted in arrival order and folded by ``mapInArrow``.
-  The fold keeps only the current key's open sessions, streams its input and
-  does no arithmetic on values. It emits membership: each accepted behind
-  row and each segment with a provisional session id, and, when a session is
-  emitted, one row per provisional id it absorbed with the final bounds.
-
-Spark then merges the partial states by final session, so every mergeable
-aggregate works on these sessions. Limit: the segments and behind rows of one
-key pass through one task.
+Almost all rows are placed without following that order, by three facts:
+
+* A row with ``t >= wm_before`` is on time and never late, and on-time rows
+  less than ``gap`` apart always end up in one session, whichever came first:
+  the other's interval still reaches past the watermark. So on-time rows form
+  *chains* by time alone, built from their partial aggregates per cell of time.
+* When a row behind the watermark arrives, all on-time rows before the
+  watermark are there. If it lies within a chain that reaches past the
+  watermark, it joins that chain's session and changes nothing else.
+* Rows of a key in different *islands*, stretches of time with ``gap`` or more
+  between all their rows, never meet.
+
+What is left -- one item for each chain, and rows behind the watermark that lie
+outside every living chain -- is folded in arrival order, island by island. A
+key with very many rows is thus spread over many tasks, and a session is known
+by one id for each chain in it.
 """
 
 from __future__ import annotations
 
-import bisect
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions import aggregates as A
-from eventide.operators import watermark as WM
+from eventide.functions.time import floor_div
+from eventide.operators import percentile as P
 
-KIND_STATE = 0
-KIND_SEGMENT = 1
-KIND_EVENT = 2
+# Kinds of fold input. The first two only pass through: their session is known.
+CELL, MEMBER, STATE, CHAIN, EVENT = range(5)
 
 OUT_ROW = 0
 OUT_LATE = 1
@@ -66,249 +63,173 @@ def check_gap(gap_ms: int) -> int:
     return gap_ms
 
 
-def _fold_partition(batches, *, names, key_idx, kind_idx, seq_idx, t_idx, wm_idx, sp_idx,
-                    ss_idx, se_idx, gap, flush, final_wm):
-    n_in = len(names)
-    out_schema = None
-
-    current_key = None
-    starts: list[int] = []      # open sessions of the current key, sorted by start
-    sessions: list[list] = []   # parallel: [start, end, [member psids]]
-    map_rows: list[tuple] = []  # (key tuple, out kind, psid, start, end)
-
-    def emit_session(key, sess, kind):
-        for psid in sess[2]:
-            map_rows.append((key, kind, psid, sess[0], sess[1]))
-
-    def finish_key(key):
-        for sess in sessions:
-            closed = flush or (final_wm is not None and sess[1] <= final_wm)
-            emit_session(key, sess, OUT_CLOSED if closed else OUT_OPEN)
-        starts.clear()
-        sessions.clear()
-
-    def close_upto(key, wm):
-        # Open sessions are disjoint and sorted by start, so their ends are
-        # sorted too: the sessions to close are a prefix.
-        k = 0
-        while k < len(sessions) and sessions[k][1] <= wm:
-            emit_session(key, sessions[k], OUT_CLOSED)
-            k += 1
-        if k:
-            del starts[:k]
-            del sessions[:k]
-
-    def overlapping(lo, hi):
-        """Index range of the open sessions that strictly overlap [lo, hi)."""
-        first = bisect.bisect_left(starts, hi)
-        j = first - 1
-        while j >= 0 and sessions[j][1] > lo:
-            j -= 1
-        return j + 1, first
-
-    def absorb(lo, hi, psid, a, b):
-        """Merge [lo, hi) with open sessions a..b-1; returns the session's root id."""
-        if a == b:
-            pos = bisect.bisect_left(starts, lo)
-            starts.insert(pos, lo)
-            sessions.insert(pos, [lo, hi, [psid]])
-            return psid
-        if b == a + 1:
-            # The common case: one open session grows; the order is unchanged.
-            one = sessions[a]
-            if lo < one[0]:
-                one[0] = lo
-                starts[a] = lo
-            if hi > one[1]:
-                one[1] = hi
-            if psid is not None:
-                one[2].append(psid)
-            return one[2][0]
-        merged = sessions[a]
-        new_lo = min(lo, merged[0])
-        new_hi = max(hi, merged[1])
-        for k in range(a + 1, b):
-            other = sessions[k]
-            new_hi = max(new_hi, other[1])
-            merged[2].extend(other[2])
-        if psid is not None:
-            merged[2].append(psid)
-        merged[0], merged[1] = new_lo, new_hi
-        del sessions[a + 1:b]
-        del starts[a:b]
-        starts.insert(a, new_lo)
-        return merged[2][0]
-
-    def map_batch():
-        # Map rows carry the key and the session; every other column is null.
-        n = len(map_rows)
-        keys_, kinds, psids, ss, ee = zip(*map_rows)
-        key_cols = {j: [k[pos] for k in keys_] for pos, j in enumerate(key_idx)}
-        arrays = [pa.array(key_cols[j], type=out_schema.field(j).type) if j in key_cols
-                  else pa.nulls(n, out_schema.field(j).type) for j in range(n_in)]
-        arrays += [pa.array(kinds, pa.int32()), pa.array(psids, pa.int64()),
-                   pa.array(ss, pa.int64()), pa.array(ee, pa.int64())]
-        map_rows.clear()
-        return pa.RecordBatch.from_arrays(arrays, schema=out_schema)
-
-    started = False
+class Island:
+    """The sessions of one key in one island of time; few are open at once."""
+
+    def __init__(self):
+        self.open: list[tuple[int, int, list[int]]] = []
+
+    def closed_by(self, wm: int | None) -> list[tuple[int, int, list[int]]]:
+        """Take out the sessions that a watermark closes."""
+        if wm is None:
+            return []
+        done = [s for s in self.open if s[1] <= wm]
+        if done:
+            self.open = [s for s in self.open if s[1] > wm]
+        return done
+
+    def place(self, lo: int, hi: int, own_id: int, late_at: int | None) -> int | None:
+        """Merge ``[lo, hi)`` with what it overlaps; returns the session's id, or None for a late row.
+
+        Something that stays alone is late if it ends by ``late_at``. An id is kept for
+        whatever others may refer to: chains, and rows that began a session.
+        """
+        met = [s for s in self.open if s[0] < hi and lo < s[1]]
+        if not met and late_at is not None and hi <= late_at:
+            return None
+        ids = [i for s in met for i in s[2]]
+        self.open = [s for s in self.open if s not in met]
+        self.open.append((min([lo, *(s[0] for s in met)]), max([hi, *(s[1] for s in met)]), ids or [own_id]))
+        return (ids or [own_id])[0]
+
+    def add_chain(self, lo: int, hi: int, chain: int) -> None:
+        first = self.place(lo, hi, chain, None)
+        if first != chain:
+            self.open[-1][2].append(chain)
+
+
+def _bounds_batch(bounds: list[tuple], schema: pa.Schema, keys: list[str]) -> pa.RecordBatch:
+    """Rows that tell the final session of each id; all columns but the key's are null."""
+    found = dict(zip([*keys, "__psid", "__out", "__start", "__end"], zip(*bounds)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found[f.name], f.type) if f.name in found else pa.nulls(len(bounds), f.type) for f in schema],
+        schema=schema)
+
+
+def _fold(batches, keys: list[str], flush: bool, final_wm: int | None):
+    """Give each row its ``__out`` and session id, and each id a row with its session's bounds."""
+    island, at, schema, bounds = Island(), None, None, []
+
+    def emit(sessions, status=None):
+        for lo, hi, ids in sessions:
+            ends = status or (OUT_CLOSED if flush or (final_wm is not None and hi <= final_wm) else OUT_OPEN)
+            bounds.extend((*at[0], i, ends, lo, hi) for i in ids)
+
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        if out_schema is None:
-            out_schema = pa.schema(list(batch.schema) + [
-                pa.field("__out", pa.int32()), pa.field("__psid", pa.int64()),
-                pa.field("__start", pa.int64()), pa.field("__end", pa.int64())])
-        if len(key_idx) == 1:
-            keys = [(k,) for k in batch.column(key_idx[0]).to_pylist()]
-        else:
-            keys = list(zip(*[batch.column(i).to_pylist() for i in key_idx]))
-        kinds = batch.column(kind_idx).to_pylist()
-        seqs = batch.column(seq_idx).to_pylist()
-        ts = batch.column(t_idx).to_pylist()
-        wms = batch.column(wm_idx).to_pylist()
-        sps = batch.column(sp_idx).to_pylist()
-        sss = batch.column(ss_idx).to_pylist()
-        ses = batch.column(se_idx).to_pylist()
-        take, outs, psid_out = [], [], []
-        for i in range(batch.num_rows):
-            key = keys[i]
-            if not started or key != current_key:
-                if started:
-                    finish_key(current_key)
-                current_key, started = key, True
-            kind = kinds[i]
-            if kind == KIND_STATE:
-                pos = bisect.bisect_left(starts, sss[i])
-                starts.insert(pos, sss[i])
-                sessions.insert(pos, [sss[i], ses[i], [sps[i]]])
+        kind = batch.column("__kind").to_numpy()
+        out = np.where(kind == MEMBER, OUT_ROW, OUT_SEGMENT).astype(np.int32)
+        ids = batch.column("__psid").to_numpy().copy()
+        items = np.flatnonzero(kind >= STATE)
+        columns = [batch.column(c).take(pa.array(items)).to_pylist() for c in (*keys, "__unit", "__lo", "__hi", "__wm")]
+        for i, *key, unit, lo, hi, wm in zip(items.tolist(), *columns):
+            if (key, unit) != at:
+                emit(island.open)
+                island, at = Island(), (key, unit)
+            if kind[i] == STATE:
+                island.open.append((lo, hi, [int(ids[i])]))
                 continue
-            wm = wms[i]
-            if wm is not None and sessions and sessions[0][1] <= wm:
-                close_upto(key, wm)
-            if kind == KIND_SEGMENT:
-                # A chain of on-time rows: never late, only widens the sessions.
-                lo, hi = sss[i], ses[i]
-                a, b = overlapping(lo, hi)
-                absorb(lo, hi, sps[i], a, b)
-                take.append(i)
-                outs.append(OUT_SEGMENT)
-                psid_out.append(sps[i])
-                continue
-            t = ts[i]
-            lo, hi = t, t + gap
-            a, b = overlapping(lo, hi)
-            if a == b and wm is not None and hi <= wm:
-                take.append(i)
-                outs.append(OUT_LATE)
-                psid_out.append(None)
-                continue
-            take.append(i)
-            outs.append(OUT_ROW)
-            psid_out.append(absorb(lo, hi, seqs[i] if a == b else None, a, b))
-        if take:
-            idx = pa.array(take, pa.int64())
-            arrays = [batch.column(j).take(idx) for j in range(n_in)]
-            arrays += [pa.array(outs, pa.int32()), pa.array(psid_out, pa.int64()),
-                       pa.nulls(len(take), pa.int64()), pa.nulls(len(take), pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
-        if map_rows:
-            yield map_batch()
-    if started:
-        finish_key(current_key)
-    if map_rows:
-        yield map_batch()
-
-
-def _segments(marked: DataFrame, keys: list[str], gap_ms: int, value, specs, *, seq_col,
-              time_col, wm_col, bucketing, count_name) -> tuple[DataFrame, DataFrame]:
-    """Split rows into behind rows and on-time segments with their partial state."""
-    t, wm = F.col(time_col), F.col(wm_col)
-    behind = wm.isNotNull() & (t < wm)
-    # Reuse the arrival bucket of the watermark step when present: the rows are
-    # already partitioned by it, so the window below needs no shuffle.
-    bk = F.col("__bucket") if "__bucket" in marked.columns else bucketing.of(seq_col)
-    x = marked.withColumn("__bk", bk).withColumn("__behind", behind)
-    if "__bucket" in marked.columns:
-        x = x.drop("__bucket")
-    in_bucket = Window.partitionBy(*keys, "__bk").orderBy(F.col(seq_col))
-    x = x.withColumn("__run", F.coalesce(
-        F.sum(F.col("__behind").cast("long")).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")))
-    ontime = x.filter(~F.col("__behind"))
-    in_run = Window.partitionBy(*keys, "__bk", "__run").orderBy(t)
-    prev = F.lag(time_col).over(in_run)
-    ontime = ontime.withColumn("__new", F.when(prev.isNull() | (t - prev >= F.lit(gap_ms)), 1)
-                               .otherwise(0))
-    ontime = ontime.withColumn("__seg", F.sum("__new").over(
-        in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    segs = ontime.groupBy(*keys, "__bk", "__run", "__seg").agg(
-        F.min(seq_col).alias("__sp"), F.min(time_col).alias("__ss"),
-        (F.max(time_col) + F.lit(gap_ms)).alias("__se"), F.min(wm_col).alias("__wm"),
-        F.count(F.lit(1)).alias(count_name), *A.partial_exprs(specs, value))
-    return x.filter(F.col("__behind")), segs
+            emit(island.closed_by(wm), OUT_CLOSED)
+            if kind[i] == CHAIN:
+                island.add_chain(lo, hi, int(ids[i]))
+            else:
+                placed = island.place(lo, hi, int(ids[i]), wm)
+                out[i], ids[i] = (OUT_LATE, 0) if placed is None else (OUT_ROW, placed)
+        if schema is None:
+            schema = pa.schema([*(f for f in batch.schema if f.name != "__psid"), *(
+                pa.field(n, pa.int32() if n == "__out" else pa.int64()) for n, _ in FOLD_COLUMNS)])
+        nothing = pa.nulls(len(ids), pa.int64())
+        rows = [c for c, f in zip(batch.columns, batch.schema) if f.name != "__psid"]
+        rows += [pa.array(out), pa.array(ids, mask=out == OUT_LATE), nothing, nothing]
+        yield pa.RecordBatch.from_arrays(rows, schema=schema).filter(pa.array(kind != STATE))
+        if bounds:
+            yield _bounds_batch(bounds, schema, keys)
+            bounds.clear()
+    emit(island.open)
+    if bounds:
+        yield _bounds_batch(bounds, schema, keys)
+
+
+def _chained(spans: DataFrame, keys: list[str], gap_ms: int, name: str, among) -> DataFrame:
+    """Add the first time of each span's chain; only spans ``among`` those given start or prolong one."""
+    by_time = Window.partitionBy(*keys).orderBy("__first")
+    before = F.max(F.when(among, F.col("__last"))).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.when(among & (before.isNull() | (F.col("__first") - before >= gap_ms)), F.col("__first"))
+    return spans.withColumn(name, F.max(new).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 def fold_sessions(events: DataFrame, keys: list[str], gap_ms: int, *, seq_col: str = "seq",
                   time_col: str = "event_ms", wm_col: str = "wm_before",
                   value_col: str | None = None, specs: list[A.AggregateSpec] = (),
-                  count_name: str = "__rows", bucketing: WM.Bucketing | None = None,
+                  count_name: str = "__rows", cell_ms: int | None = None,
                   state: DataFrame | None = None, flush: bool = True,
                   final_wm: int | None = None) -> DataFrame:
-    """Run the watermark-aware session fold.
+    """Find the session of every row under a watermark, and the late rows.
 
     ``events`` needs the key columns, ``seq``, the time and ``wm_before``;
-    other columns pass through on behind rows, accepted or late. ``specs``
-    (over ``value_col``) are folded into the segments' partial state, and
-    must be the ones later given to ``sessions_from_fold``. ``state`` holds
-    sessions still open from earlier input (keys, ``psid``, ``start``,
-    ``end``). With ``flush`` every session left open at the end is emitted;
-    otherwise sessions with ``end <= final_wm`` are emitted and the rest are
-    returned as open. Output column ``__out`` tells row kinds apart: accepted
-    row, late row, closed-session map, open-session map, segment.
+    other columns stay on rows behind the watermark, accepted or late. On-time
+    rows are folded into cells of at most ``cell_ms`` (the gap, if not given)
+    with the partial state of ``specs`` over ``value_col``; these must be the ones later
+    given to ``sessions_from_fold``. ``state`` holds sessions still open from
+    earlier input (keys, ``psid``, ``start``, ``end``). With ``flush`` every
+    session left open at the end is emitted; otherwise sessions with ``end <=
+    final_wm`` are emitted and the rest are returned as open. Output column
+    ``__out`` tells row kinds apart: accepted row, late row, closed-session map,
+    open-session map, cell of on-time rows (``OUT_SEGMENT``, with its ``__cell``).
     """
     check_gap(gap_ms)
-    if bucketing is None:
-        bucketing = WM.plan_buckets(events, seq_col)
     value = F.col(value_col) if value_col else F.lit(None).cast("double")
-    behind, segs = _segments(events, keys, gap_ms, value, list(specs), seq_col=seq_col,
-                             time_col=time_col, wm_col=wm_col, bucketing=bucketing,
-                             count_name=count_name)
-    state_cols = [count_name, *A.state_columns(specs)]
-    ev = (behind.drop("__behind").withColumn("__kind", F.lit(KIND_EVENT))
-          .withColumn("__sub", F.lit(1))
-          .withColumn("__sp", F.lit(None).cast("long"))
-          .withColumn("__ss", F.lit(None).cast("long"))
-          .withColumn("__se", F.lit(None).cast("long")))
-    sg = segs.select(*keys, "__bk", "__run", F.lit(KIND_SEGMENT).alias("__kind"),
-                     F.lit(0).alias("__sub"), F.col("__sp").alias(seq_col),
-                     F.col("__wm").alias(wm_col), "__sp", "__ss", "__se", *state_cols)
-    merged = ev.unionByName(sg, allowMissingColumns=True)
+    t, wm = F.col(time_col), F.col(wm_col)
+    # Rows of one cell are less than a gap apart.
+    rows = events.withColumn("__cell", floor_div(time_col, min(cell_ms or gap_ms, gap_ms)))
+    rows = rows.withColumn("__behind", F.coalesce(t < wm, F.lit(False)))
+    spans = rows.groupBy(*keys, "__cell", "__behind").agg(
+        F.min(seq_col).alias("__psid"), F.min(time_col).alias("__first"), F.max(time_col).alias("__last"),
+        F.min(wm_col).alias("__wm"), F.count(F.lit(1)).alias(count_name), *A.partial_exprs(specs, value))
     if state is not None:
-        merged = merged.unionByName(
-            state.select(*keys, F.lit(KIND_STATE).alias("__kind"), F.col("psid").alias("__sp"),
-                         F.col("start").alias("__ss"), F.col("end").alias("__se")),
-            allowMissingColumns=True)
-    phase = F.when(F.col("__kind") == KIND_STATE, 0).otherwise(1)
-    ordered = (merged.withColumn("__phase", phase).repartition(*keys)
-               .sortWithinPartitions(*keys, "__phase", "__bk", "__run", "__sub", seq_col)
-               .drop("__phase"))
-    # Map rows carry only the key, so every output column is nullable.
-    out_struct = T.StructType([T.StructField(f.name, f.dataType, True) for f in ordered.schema]
-                              + [T.StructField(n, t, True) for n, t in FOLD_COLUMNS])
-    names = ordered.columns
-    opts = dict(names=names, key_idx=[names.index(k) for k in keys],
-                kind_idx=names.index("__kind"), seq_idx=names.index(seq_col),
-                t_idx=names.index(time_col), wm_idx=names.index(wm_col),
-                sp_idx=names.index("__sp"), ss_idx=names.index("__ss"),
-                se_idx=names.index("__se"), gap=int(gap_ms), flush=flush,
-                final_wm=None if final_wm is None else int(final_wm))
+        spans = spans.unionByName(state.select(
+            *keys, "psid", F.col("start").alias("__first"), (F.col("end") - gap_ms).alias("__last"))
+            .withColumnRenamed("psid", "__psid"), allowMissingColumns=True)
+    on_time = F.coalesce(~F.col("__behind"), F.lit(False))
+    spans = _chained(spans, keys, gap_ms, "__island", F.lit(True))
+    spans = _chained(spans, keys, gap_ms, "__lo", on_time)
+    chain = Window.partitionBy(*keys, "__lo")
+    spans = spans.withColumns({
+        "__hi": F.max(F.when(on_time, F.col("__last"))).over(chain) + gap_ms,
+        "__psid": F.when(on_time, F.min(F.when(on_time, F.col("__psid"))).over(chain)).otherwise(F.col("__psid")),
+        "__wm": F.min(F.when(on_time, F.col("__wm"))).over(chain)})
+    spans = spans.withColumn("__kind", F.when(F.col("__behind").isNull(), STATE).when(~on_time, -1)
+                             .when(F.col("__first") == F.col("__lo"), CHAIN).otherwise(CELL))
+    behind = rows.filter("__behind").withColumn("__kind", F.lit(EVENT))
+
+    # Rows behind the watermark learn the island and the chain of their cell.
+    both = spans.unionByName(behind, allowMissingColumns=True)
+    cell, kind = Window.partitionBy(*keys, "__cell"), F.col("__kind")
+    of_cell = {c: F.max(F.when(kind.isin(CHAIN, CELL), F.col(c))).over(cell).alias(f"{c}_cell")
+               for c in ("__lo", "__hi", "__psid")}
+    both = both.select("*", *of_cell.values(), F.max("__island").over(cell).alias("__island_cell"))
+    inside = (kind == EVENT) & t.between(F.col("__lo_cell"), F.col("__hi_cell") - gap_ms) & (wm < F.col("__hi_cell"))
+    both = both.filter(kind >= 0).withColumn("__kind", F.when(inside, MEMBER).otherwise(kind))
+    event, state_row = kind == EVENT, kind == STATE
+    placed = both.withColumns({
+        "__unit": F.when(kind.isin(CELL, MEMBER), F.col("__cell")).when(state_row, F.col("__island"))
+        .otherwise(F.col("__island_cell")),
+        "__psid": F.when(kind == MEMBER, F.col("__psid_cell")).when(event, F.col(seq_col)).otherwise(F.col("__psid")),
+        "__lo": F.when(event, t).when(state_row, F.col("__first")).otherwise(F.col("__lo")),
+        "__hi": F.when(event, t + gap_ms).when(state_row, F.col("__last") + gap_ms).otherwise(F.col("__hi")),
+        "__wm": F.when(event, wm).otherwise(F.col("__wm"))})
+    work = ["__kind", "__unit", "__lo", "__hi", "__wm"]
+    state_cols = [count_name, *A.state_columns(specs)]
+    kept = list(dict.fromkeys([*events.columns, "__cell", *state_cols]))
+    ordered = (placed.repartition(*keys, "__unit")
+               .sortWithinPartitions(*keys, "__unit", kind != STATE, "__psid").select(*kept, *work, "__psid"))
+    # Rows with a session's bounds carry only the key, so every output column is nullable.
+    fields = [T.StructField(f.name, f.dataType, True) for f in ordered.schema if f.name != "__psid"]
+    out = T.StructType(fields + [T.StructField(n, dtype, True) for n, dtype in FOLD_COLUMNS])
 
     def run(batches):
-        yield from _fold_partition(batches, **opts)
+        yield from _fold(batches, keys, flush, final_wm)
 
-    return ordered.mapInArrow(run, out_struct).drop("__kind", "__sub", "__sp", "__ss", "__se",
-                                                     "__bk", "__run")
+    return ordered.mapInArrow(run, out).drop(*work)
 
 
 def sessions_from_fold(folded: DataFrame, keys: list[str], value_col: str | None,
@@ -372,6 +293,29 @@ def _with_row_states(folded: DataFrame, keys: list[str], value, specs: list[A.Ag
         *[F.when(is_row, F.col(f"__p{i}")).otherwise(F.col(f"__m{i}")).alias(c) for i, c in enumerate(spec_cols)])
 
 
+def session_percentile(marked: DataFrame, folded: DataFrame, keys: list[str], gap_ms: int, value_col: str, q: float,
+                       out_col: str, *, time_col: str = "event_ms", wm_col: str = "wm_before") -> DataFrame:
+    """Exact nearest-rank percentile of ``value_col`` in every session of ``folded``, the fold of ``marked``.
+
+    Values are counted per cell of on-time rows and per session id before they
+    meet, so sessions that were bridged late simply add up their counts.
+    ``folded`` is read three times; keep it in a table or a checkpoint.
+    """
+    on_time = marked.filter(F.coalesce(F.col(time_col) >= F.col(wm_col), F.lit(True)))
+    own = P.value_counts(on_time.withColumn("__cell", floor_div(time_col, gap_ms)), [*keys, "__cell"], value_col)
+    cells = folded.filter(F.col("__out") == OUT_SEGMENT).select(
+        "__psid", F.col("__cell").alias("__at"), *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+    same = [F.col("__cell") == F.col("__at"), *[F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]]
+    behind = P.value_counts(folded.filter(F.col("__out") == OUT_ROW), ["__psid"], value_col)
+    by_id = own.join(cells, same).select("__psid", value_col, "__c").unionByName(behind)
+    by_id = by_id.groupBy("__psid", value_col).agg(F.sum("__c").alias("__c"))
+    ends = folded.filter(F.col("__out").isin(OUT_CLOSED, OUT_OPEN)).select(
+        *keys, "__psid", F.col("__start").alias("session_start_ms"), F.col("__end").alias("session_end_ms"))
+    session = [*keys, "session_start_ms", "session_end_ms"]
+    counts = by_id.join(ends, "__psid").groupBy(*session, value_col).agg(F.sum("__c").alias("__c"))
+    return P.percentile_from_counts(counts, session, value_col, q, out_col)
+
+
 def late_rows(folded: DataFrame) -> DataFrame:
     """The fold's late rows, with their own columns."""
     return folded.filter(F.col("__out") == OUT_LATE)

@@ -67,16 +67,22 @@ def chain_segments(segments: DataFrame, keys: list[str], gap_ms: int) -> DataFra
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
+def session_segments(df: DataFrame, keys: list[str], gap_ms: int, value_col: str | None, specs: list[A.AggregateSpec],
+                     *, time_col: str = "event_ms", bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Partial sessions: keys, ``__first`` and ``__last`` time, and the aggregates' state."""
+    _check_gap(gap_ms)
+    tagged = local_segments(df, keys, time_col, gap_ms, bucket_ms)
+    value = F.col(value_col) if value_col else F.lit(None).cast("double")
+    return (tagged.groupBy(*keys, "__tb", "__seg")
+            .agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"), *A.partial_exprs(specs, value))
+            .drop("__tb", "__seg"))
+
+
 def session_aggregate(df: DataFrame, keys: list[str], gap_ms: int, value_col: str | None,
                       specs: list[A.AggregateSpec], *, time_col: str = "event_ms",
                       bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One row per session: keys, ``session_start_ms``, ``session_end_ms`` and the aggregates."""
-    _check_gap(gap_ms)
-    tagged = local_segments(df, keys, time_col, gap_ms, bucket_ms)
-    value = F.col(value_col) if value_col else F.lit(None).cast("double")
-    segs = (tagged.groupBy(*keys, "__tb", "__seg")
-            .agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"),
-                 *A.partial_exprs(specs, value)))
+    segs = session_segments(df, keys, gap_ms, value_col, specs, time_col=time_col, bucket_ms=bucket_ms)
     chained = chain_segments(segs, keys, gap_ms)
     merged = (chained.groupBy(*keys, "session_start_ms")
               .agg(F.max("__last").alias("__last"), *A.merge_exprs(specs)))
@@ -126,12 +132,7 @@ def upsert_sessions(stored: DataFrame, new_rows: DataFrame, keys: list[str], gap
     untouched = stored.join(touched, on=on, how="left_anti")
     affected = stored.join(touched, on=on, how="left_semi")
 
-    value = F.col(value_col) if value_col else F.lit(None).cast("double")
-    tagged = local_segments(new_rows, keys, time_col, gap_ms, bucket_ms)
-    new_segs = (tagged.groupBy(*keys, "__tb", "__seg")
-                .agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"),
-                     *A.partial_exprs(specs, value))
-                .drop("__tb", "__seg"))
+    new_segs = session_segments(new_rows, keys, gap_ms, value_col, specs, time_col=time_col, bucket_ms=bucket_ms)
     old_segs = affected.select(*keys, F.col("session_start_ms").alias("__first"),
                                (F.col("session_end_ms") - F.lit(gap_ms)).alias("__last"),
                                *[e for s in specs for e in s.from_result(s.name)])

@@ -70,11 +70,9 @@ def run_session_job(events: DataFrame, keys: list[str], gap_ms: int, value_col:
     extra = [c for c in (late_columns or ["trip_id"]) if c in events.columns and c != "seq"]
     needed = list(dict.fromkeys(["seq", *keys, value_col, "event_ms", *extra]))
     events = events.select(*needed)
-    bucketing = WM.plan_buckets(events, "seq")
-    marked = WM.with_watermark_columns(events, lateness_ms, bucketing=bucketing,
-                                       keep_bucket=True)
+    marked = WM.with_watermark_columns(events, lateness_ms)
     folded = SF.fold_sessions(marked, keys, gap_ms, value_col=value_col, specs=specs,
-                              count_name="n", bucketing=bucketing, flush=True).persist(
+                              count_name="n", flush=True).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         out = JobOutput(f"{out_dir}/results", f"{out_dir}/late")

@@ -7,7 +7,11 @@ the exact-mode jobs is written beside it in the same job folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventide.functions import aggregates as A
+from eventide.operators.windows import END, START, Tumbling
+from eventide.plans import params as K
 from eventide.plans.workspace import new_run_folder
 from eventide.sources.trips import table_path
 from eventide.streaming import jobs as SJ
@@ -49,6 +53,25 @@ def explicit_watermark_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return folders.read_results(spark)
 
 
+def explicit_watermark_session_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    folders = SJ.explicit_watermark_session_stream(spark, _trips(base_dir), table_path(base_dir, "source_watermarks"),
+                                                   new_run_folder(spark, "explicit_watermark_session_stream"))
+    return folders.read_results(spark)
+
+
+def zone_hourly_late_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each zone's and hour's trips that the streaming hourly job wrote to its side output."""
+    folders = SJ.run_fixed_window_stream(
+        spark, _trips(base_dir), new_run_folder(spark, "zone_hourly_late_share"), Tumbling(K.WINDOW_SIZE),
+        A.Count("rows"), value_col=None)
+    keys = ["zone", START, END]
+    late = folders.read_late(spark).groupBy(*keys).agg(F.count(F.lit(1)).alias("late_rows"))
+    both = folders.read_results(spark).unionByName(late, allowMissingColumns=True).groupBy(*keys).agg(
+        F.coalesce(F.sum("late_rows"), F.lit(0)).alias("late_rows"), F.coalesce(F.sum("rows"), F.lit(0)).alias("kept"))
+    rows = F.col("kept") + F.col("late_rows")
+    return both.select(*keys, rows.alias("rows"), "late_rows", (F.col("late_rows") / rows).alias("late_share"))
+
+
 def native_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     sink = SJ.native_hourly_stream(spark, _trips(base_dir),
                                    new_run_folder(spark, "native_hourly_stream"))

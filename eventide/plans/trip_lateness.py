@@ -168,7 +168,7 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(F.when(~F.col("is_late"), 1).otherwise(0)).alias("has_accepted"),
         F.count(F.when(F.col("is_late"), 1)).alias("late"),
         F.count(F.when(~F.col("is_late"), 1)).alias("accepted"))
-    return per_window.agg(F.sum("has_accepted").cast("long").alias("windows"),
+    return per_window.agg(F.coalesce(F.sum("has_accepted"), F.lit(0)).cast("long").alias("windows"),
                           F.coalesce(F.sum("late"), F.lit(0)).cast("long").alias("late_rows"),
                           F.coalesce(F.sum("accepted"), F.lit(0)).cast("long")
                           .alias("accepted_rows"))
@@ -365,6 +365,9 @@ HOURLY_FLUSHED_WINDOWS_SQL = (f"SELECT * FROM ({HOURLY_FARE_RESULTS_SQL}) WHERE
                               f"{_FINAL_WM}")
 ORDERED_HOURLY_RESULTS_SQL = (f"SELECT * FROM ({HOURLY_FARE_RESULTS_SQL}) ORDER BY zone ASC NULLS "
                               "FIRST, window_start_ms, window_end_ms")
+ZONE_HOURLY_LATE_SHARE_SQL = (_tagged_sql(_H, None, _L) + "SELECT zone, window_start_ms, window_end_ms, count(*) AS "
+                              "rows, count(*) FILTER (WHERE late) AS late_rows, count(*) FILTER (WHERE late) / "
+                              "count(*) AS late_share FROM tagged GROUP BY zone, window_start_ms, window_end_ms")
 RUN_SUMMARY_SQL = (_tagged_sql(_H, None, _L) + "SELECT (SELECT count(*) FROM (SELECT DISTINCT "
                    "zone, window_start_ms FROM tagged WHERE NOT late)) AS windows, count(*) "
                    "FILTER (WHERE late) AS late_rows, count(*) FILTER (WHERE NOT late) AS "

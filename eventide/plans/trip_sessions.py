@@ -9,19 +9,23 @@ from eventide.functions import aggregates as A
 from eventide.operators import session_fold as SF
 from eventide.operators import watermark as WM
 from eventide.plans import params as K
+from eventide.plans.workspace import kept
 from eventide.sources.trips import load_events
 
 DRIVER = ["driver_id"]
 SESSION_LATE_COLUMNS = ["arrival_seq", "trip_id", "driver_id", "fare", "event_ms", "wm_before"]
 
 
-def fold_trips(events: DataFrame, specs: list[A.AggregateSpec], value_col: str | None = "fare",
-               keys: list[str] = DRIVER) -> DataFrame:
-    """Fold output over ingested trips (30-minute gap, 10 minutes of lateness), flushed."""
-    bucketing = WM.plan_buckets(events, "seq")
-    marked = WM.with_watermark_columns(events, K.LATENESS, bucketing=bucketing, keep_bucket=True)
+def fold_trips(events: DataFrame, specs: list[A.AggregateSpec], value_col: str = "fare",
+               keys: list[str] = DRIVER, late_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Fold output over ingested trips (30-minute gap, 10 minutes of lateness), flushed.
+
+    Late trips keep ``late_columns`` beside their key, value and time.
+    """
+    needed = dict.fromkeys(["seq", *keys, value_col, "event_ms", *late_columns])
+    marked = WM.with_watermark_columns(events.select(*needed), K.LATENESS)
     return SF.fold_sessions(marked, keys, K.SESSION_GAP, value_col=value_col, specs=specs,
-                            count_name="n", bucketing=bucketing, flush=True)
+                            count_name="n", flush=True)
 
 
 def sessions_of(folded: DataFrame, specs: list[A.AggregateSpec],
@@ -49,7 +53,7 @@ def service_sessions_with_lateness(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def session_late_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    return late_trips_of(fold_trips(load_events(spark, base_dir), []))
+    return late_trips_of(fold_trips(load_events(spark, base_dir), [], late_columns=("trip_id",)))
 
 
 def session_avg_fares(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,6 +62,15 @@ def session_avg_fares(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.select(*DRIVER, "session_start_ms", "session_end_ms", "value", "n")
 
 
+def session_p90_fares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """90th percentile fare of every driver session under the watermark, by nearest rank."""
+    trips = load_events(spark, base_dir).select("seq", *DRIVER, "fare", "event_ms")
+    marked = WM.with_watermark_columns(trips, K.LATENESS)
+    folded = SF.fold_sessions(marked, DRIVER, K.SESSION_GAP)
+    folded = kept(folded.select(*DRIVER, "fare", "__cell", *[name for name, _ in SF.FOLD_COLUMNS]), "session_p90_fares")
+    return SF.session_percentile(marked, folded, DRIVER, K.SESSION_GAP, "fare", 90, "p90")
+
+
 def session_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and fares in, in emitted sessions, and late (null and NaN fares left out).
 
@@ -71,12 +84,9 @@ def session_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
     late_fare = A.Sum("late", scale=K.FARE_SCALE)
     folded = fold_trips(ev, [fare], value_col="__f")
     out = F.col("__out")
-    units, rest = fare.state_columns()
-    row_units, row_rest = fare.row_state(F.col("__f"))
-    in_sessions = folded.withColumn(units, F.when(out == SF.OUT_ROW, row_units)
-                                    .when(out == SF.OUT_SEGMENT, F.col(units))) \
-        .withColumn(rest, F.when(out == SF.OUT_ROW, row_rest)
-                    .when(out == SF.OUT_SEGMENT, F.col(rest)))
+    in_sessions = folded.withColumns({
+        name: F.when(out == SF.OUT_ROW, of_row).when(out == SF.OUT_SEGMENT, F.col(name))
+        for name, of_row in zip(fare.state_columns(), fare.row_state(F.col("__f")))})
     side = in_sessions.agg(
         (F.count(F.when(out == SF.OUT_ROW, 1))
          + F.coalesce(F.sum(F.when(out == SF.OUT_SEGMENT, F.col("n"))), F.lit(0)))

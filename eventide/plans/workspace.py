@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -32,3 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/eventide/{job}/{uuid.uuid4().hex}"
+
+
+def kept(df: DataFrame, job: str) -> DataFrame:
+    """The same rows written to the shared folder and read back, for plans that use them several times."""
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

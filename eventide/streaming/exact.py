@@ -41,6 +41,23 @@ def _buckets_for(stats, batch: DataFrame) -> WM.Bucketing:
                             min_buckets=WM.min_buckets_for(batch))
 
 
+def _marked(batch: DataFrame, stats, prev: Meta | None, lateness_ms: int, seq_col: str, time_col: str,
+            announcements: bool) -> DataFrame:
+    """The event rows of a batch with ``wm_before``, continuing from the batch before it."""
+    buckets = _buckets_for(stats, batch)
+    if not announcements:
+        return WM.with_watermark_columns(batch, lateness_ms, seq_col=seq_col, time_col=time_col,
+                                         carry_max_time=prev.max_time if prev else None, bucketing=buckets)
+    carry = {time_col: prev.max_time, "watermark_ms": prev.max_mark} if prev else {}
+    both = WM.prefix_max(batch, seq_col, [time_col, "watermark_ms"], bucketing=buckets, carry=carry)
+    wm = F.greatest(F.col(f"{time_col}_before") - int(lateness_ms), F.col("watermark_ms_before"))
+    return both.withColumn("wm_before", wm).filter(F.col(time_col).isNotNull())
+
+
+def _watermark(max_time: int | None, max_mark: int | None, lateness_ms: int) -> int | None:
+    return greatest_or_none(None if max_time is None else max_time - lateness_ms, max_mark)
+
+
 class FixedWindowStream:
     """``foreachBatch`` processor for fixed windows under an exact watermark.
 
@@ -80,10 +97,6 @@ class FixedWindowStream:
     def _finished(self, partials: DataFrame) -> DataFrame:
         return partials.select(*self.keys, START, END, *A.finish_exprs(self.specs))
 
-    def _wm_of(self, max_time, max_mark):
-        t = None if max_time is None else max_time - self.lateness_ms
-        return greatest_or_none(t, max_mark)
-
     # -- the batch -------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -91,21 +104,7 @@ class FixedWindowStream:
         mark_col = "watermark_ms" if self.announcements else None
         stats = batch_stats(batch, self.seq_col, self.time_col, mark_col)
         check_order(prev, stats["lo"], batch_id)
-        carry = {self.time_col: prev.max_time if prev else None}
-        if self.announcements:
-            carry["watermark_ms"] = prev.max_mark if prev else None
-            pm = WM.prefix_max(batch, self.seq_col, [self.time_col, "watermark_ms"],
-                               bucketing=_buckets_for(stats, batch), carry=carry)
-            lat = F.lit(int(self.lateness_ms))
-            marked = (pm.withColumn("wm_before",
-                                    F.greatest(F.col(f"{self.time_col}_before") - lat,
-                                               F.col("watermark_ms_before")))
-                      .filter(F.col(self.time_col).isNotNull()))
-        else:
-            marked = WM.with_watermark_columns(batch, self.lateness_ms, seq_col=self.seq_col,
-                                               time_col=self.time_col,
-                                               carry_max_time=carry[self.time_col],
-                                               bucketing=_buckets_for(stats, batch))
+        marked = _marked(batch, stats, prev, self.lateness_ms, self.seq_col, self.time_col, self.announcements)
         tagged = LT.tag_late(marked, self.assigner, time_col=self.time_col).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
@@ -117,7 +116,7 @@ class FixedWindowStream:
             merged = old.unionByName(new).groupBy(*cols).agg(*A.merge_exprs(self.specs))
             max_time = greatest_or_none(prev.max_time if prev else None, stats["max_time"])
             max_mark = greatest_or_none(prev.max_mark if prev else None, stats["max_mark"])
-            wm = self._wm_of(max_time, max_mark)
+            wm = _watermark(max_time, max_mark, self.lateness_ms)
             merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
             closed = merged.filter(F.col(END) <= F.lit(wm)) if wm is not None else \
                 merged.limit(0)
@@ -158,7 +157,7 @@ class SessionStream:
     def __init__(self, spark: SparkSession, root: str, keys: list[str], gap_ms: int,
                  value_col: str | None, specs: list[A.AggregateSpec], lateness_ms: int,
                  late_select: Callable[[DataFrame], DataFrame], *, seq_col: str = "seq",
-                 time_col: str = "event_ms"):
+                 time_col: str = "event_ms", announcements: bool = False):
         WM._check_lateness(lateness_ms)
         if not isinstance(gap_ms, int) or gap_ms <= 0:
             raise ValueError("gap must be a positive integer number of ms")
@@ -170,6 +169,7 @@ class SessionStream:
         self.specs = list(specs)
         self.lateness_ms = lateness_ms
         self.late_select = late_select
+        self.announcements = announcements
         self.seq_col = seq_col
         self.time_col = time_col
         self._open_schema = None
@@ -187,15 +187,12 @@ class SessionStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         prev = self.folders.read_meta(spark, batch_id - 1)
-        stats = batch_stats(batch, self.seq_col, self.time_col)
+        stats = batch_stats(batch, self.seq_col, self.time_col, "watermark_ms" if self.announcements else None)
         check_order(prev, stats["lo"], batch_id)
-        carry_time = prev.max_time if prev else None
-        bucketing = _buckets_for(stats, batch)
-        marked = WM.with_watermark_columns(batch, self.lateness_ms, seq_col=self.seq_col,
-                                           time_col=self.time_col, carry_max_time=carry_time,
-                                           bucketing=bucketing, keep_bucket=True)
-        max_time = greatest_or_none(carry_time, stats["max_time"])
-        wm = None if max_time is None else max_time - self.lateness_ms
+        marked = _marked(batch, stats, prev, self.lateness_ms, self.seq_col, self.time_col, self.announcements)
+        max_time = greatest_or_none(prev.max_time if prev else None, stats["max_time"])
+        max_mark = greatest_or_none(prev.max_mark if prev else None, stats["max_mark"])
+        wm = _watermark(max_time, max_mark, self.lateness_ms)
         state = None
         if prev is not None and self._open_schema is None:
             path = self.folders.epoch("open", batch_id - 1)
@@ -205,8 +202,7 @@ class SessionStream:
             state = self.folders.read_open(spark, batch_id - 1, self._open_schema)
         folded = SF.fold_sessions(marked, self.keys, self.gap_ms, seq_col=self.seq_col,
                                   time_col=self.time_col, value_col=self.value_col,
-                                  specs=self.specs, count_name="__rows",
-                                  bucketing=bucketing, state=state,
+                                  specs=self.specs, count_name="__rows", state=state,
                                   flush=False, final_wm=wm).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sessions = SF.sessions_from_fold(folded, self.keys, self.value_col, self.specs,
@@ -221,7 +217,7 @@ class SessionStream:
                 self._open_schema = open_state.schema
             open_state.write.mode("overwrite").parquet(self.folders.epoch("open", batch_id))
             last_seq = greatest_or_none(prev.last_seq if prev else None, stats["hi"])
-            self.folders.write_meta(spark, Meta(batch_id, max_time, None, last_seq))
+            self.folders.write_meta(spark, Meta(batch_id, max_time, max_mark, last_seq))
             sessions.unpersist()
         finally:
             folded.unpersist()
@@ -237,10 +233,43 @@ class SessionStream:
                             F.col("__rows").cast("long").alias("n"))
         flush_id = last.batch_id + 1
         out.write.mode("overwrite").parquet(self.folders.epoch("results", flush_id))
-        self.folders.write_meta(spark, Meta(flush_id, last.max_time, None, last.last_seq,
+        self.folders.write_meta(spark, Meta(flush_id, last.max_time, last.max_mark, last.last_seq,
                                             flushed=True))
 
 
+class AlignedSources:
+    """Feeds a processor from several streams whose files cover different ranges of arrival positions.
+
+    Only rows before the last position of every source are passed on; rows of
+    the faster ones wait in the job folder until the slowest catches up, or
+    until the flush. ``source_col`` names a row's stream. Rows of one stream must
+    come in arrival order.
+    """
+
+    def __init__(self, processor: FixedWindowStream | SessionStream, source_col: str, sources: list[str]):
+        self.inner, self.source_col, self.sources = processor, source_col, sources
+        self.folders = processor.folders
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        seq = self.inner.seq_col
+        rows = self.folders.read_held(self.inner.spark, batch_id - 1, batch.schema).unionByName(batch)
+        last = {r[0]: r[1] for r in rows.groupBy(self.source_col).agg(F.max(seq)).collect()}
+        # A source of which nothing waits has shown no row past those already passed on.
+        ready = F.col(seq) < min(last.values()) if all(s in last for s in self.sources) else F.lit(False)
+        rows.filter(~ready).write.mode("overwrite").parquet(self.folders.epoch("held", batch_id))
+        self.inner.process(rows.filter(ready).drop(self.source_col), batch_id)
+
+    def flush(self) -> None:
+        """Pass on what still waits, then emit all that is open."""
+        spark, last = self.inner.spark, self.folders.last_batch(self.inner.spark)
+        if last is not None and not last.flushed:
+            held = spark.read.parquet(self.folders.epoch("held", last.batch_id))
+            if not held.isEmpty():
+                held.limit(0).write.mode("overwrite").parquet(self.folders.epoch("held", last.batch_id + 1))
+                self.inner.process(held.drop(self.source_col), last.batch_id + 1)
+        self.inner.flush()
+
+
 def run_to_end(stream: DataFrame, processor, checkpoint: str, *,
                on_batch: Callable[[int], None] | None = None) -> None:
     """Run a streaming DataFrame through ``processor`` until its source is drained.

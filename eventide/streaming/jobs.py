@@ -24,7 +24,7 @@ from eventide.plans.trip_lateness import LATE_COLUMNS
 from eventide.sources.trips import (SOURCE_WATERMARKS_SCHEMA, TRIP_EVENTS_SCHEMA,
                                     WINDOW_PARTIALS_SCHEMA, to_events)
 from eventide.sources.schema import check_schema
-from eventide.streaming.exact import FixedWindowStream, SessionStream, run_to_end
+from eventide.streaming.exact import AlignedSources, FixedWindowStream, SessionStream, run_to_end
 from eventide.streaming.state import JobFolders, path_exists
 
 
@@ -102,31 +102,40 @@ def session_avg_fare_stream(spark: SparkSession, source: str, root: str, *,
     return proc.folders
 
 
-def explicit_watermark_stream(spark: SparkSession, trips_source: str, marks_source: str,
-                              root: str, *, max_files_per_trigger: int | None = None
-                              ) -> JobFolders:
-    """Trips and producer watermarks as two streams, merged in arrival order."""
+def trips_and_marks(spark: SparkSession, trips_source: str, marks_source: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Trips and producer watermarks as one stream, with ``source`` telling them apart."""
     trips = trip_stream(spark, trips_source, max_files_per_trigger)
     reader = _reader(spark, SOURCE_WATERMARKS_SCHEMA, max_files_per_trigger)
-    marks = reader.parquet(stream_source(spark, marks_source)).select(F.col("arrival_seq").alias("seq"),
-                                                "watermark_ms")
-    both = trips.withColumn("watermark_ms", F.lit(None).cast("long")).unionByName(
-        marks, allowMissingColumns=True)
-    proc = _DedupedMarks(spark, root, ["zone"], Tumbling(K.WINDOW_SIZE), "fare",
-                         [A.Sum("value", scale=K.FARE_SCALE), A.Count("n")], K.LATENESS,
-                         LATE_COLUMNS, announcements=True)
-    run_to_end(both, proc, proc.folders.checkpoint)
-    proc.flush()
-    return proc.folders
+    marks = reader.parquet(stream_source(spark, marks_source))
+    marks = marks.select(F.col("arrival_seq").alias("seq"), "watermark_ms", F.lit("marks").alias("source"))
+    return trips.withColumn("source", F.lit("trips")).unionByName(marks, allowMissingColumns=True)
 
 
-class _DedupedMarks(FixedWindowStream):
-    """Replayed announcements share an arrival position; keep one per batch."""
-
-    def process(self, batch, batch_id):
-        events = batch.filter(F.col("event_ms").isNotNull())
-        marks = batch.filter(F.col("event_ms").isNull()).dropDuplicates(["seq"])
-        super().process(events.unionByName(marks), batch_id)
+def explicit_watermark_stream(spark: SparkSession, trips_source: str, marks_source: str,
+                              root: str, *, max_files_per_trigger: int | None = None
+                              ) -> JobFolders:
+    """Hourly fares where windows close on the combined watermark of both streams."""
+    proc = FixedWindowStream(spark, root, ["zone"], Tumbling(K.WINDOW_SIZE), "fare",
+                             [A.Sum("value", scale=K.FARE_SCALE), A.Count("n")], K.LATENESS,
+                             LATE_COLUMNS, announcements=True)
+    return _run_both(spark, trips_source, marks_source, proc, max_files_per_trigger)
+
+
+def explicit_watermark_session_stream(spark: SparkSession, trips_source: str, marks_source: str, root: str, *,
+                                      max_files_per_trigger: int | None = None) -> JobFolders:
+    """Driver sessions that close on the combined watermark of both streams."""
+    proc = SessionStream(spark, root, ["driver_id"], K.SESSION_GAP, "fare", [A.Avg("value", scale=K.FARE_SCALE)],
+                         K.LATENESS, _session_late, announcements=True)
+    return _run_both(spark, trips_source, marks_source, proc, max_files_per_trigger)
+
+
+def _run_both(spark, trips_source, marks_source, proc, max_files_per_trigger) -> JobFolders:
+    aligned = AlignedSources(proc, "source", ["trips", "marks"])
+    run_to_end(trips_and_marks(spark, trips_source, marks_source, max_files_per_trigger), aligned,
+               proc.folders.checkpoint)
+    aligned.flush()
+    return proc.folders
 
 
 def native_hourly_stream(spark: SparkSession, source: str, root: str, *,

@@ -8,6 +8,7 @@ the batch before it. Layout under a job folder::
     results/epoch=<id>/   rows emitted by batch <id> (the flush is the batch after the last)
     late/epoch=<id>/      side output of batch <id>
     state/open/epoch=<id>/  open windows or sessions after batch <id>
+    state/held/epoch=<id>/  rows of faster sources that wait for slower ones
     state/meta/epoch=<id>/  one row: largest event time, largest announced mark, last seq
     checkpoint/           Spark's own offsets and commits
 """
@@ -69,7 +70,7 @@ class JobFolders:
 
     def epoch(self, kind: str, batch_id: int) -> str:
         base = {"results": self.results, "late": self.late,
-                "open": f"{self.root}/state/open", "meta": f"{self.root}/state/meta"}[kind]
+                "open": f"{self.root}/state/open", "held": f"{self.root}/state/held", "meta": f"{self.root}/state/meta"}[kind]
         return f"{base}/epoch={int(batch_id)}"
 
     def _finished(self, kind: str, spark: SparkSession, batch_id: int) -> str:
@@ -99,6 +100,12 @@ class JobFolders:
         path = self._finished("open", spark, batch_id)
         return spark.read.schema(schema).parquet(path)
 
+    def read_held(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
+        """Rows that wait for a slower source after a batch."""
+        if batch_id < 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self._finished("held", spark, batch_id))
+
     def last_batch(self, spark: SparkSession) -> Meta | None:
         """Meta of the latest batch whose state was written completely."""
         base = f"{self.root}/state/meta"

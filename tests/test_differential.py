@@ -78,14 +78,14 @@ def test_fixed_windows_match_model(spark, seed, rows_per_bucket):
 
 
 @pytest.mark.parametrize("seed", range(6))
-@pytest.mark.parametrize("bucket_width", [1, 50, 10 ** 9])
-def test_sessions_under_watermark_match_model(spark, seed, bucket_width):
+@pytest.mark.parametrize("cell_ms", [1, 50, None])
+def test_sessions_under_watermark_match_model(spark, seed, cell_ms):
     events, marks = make_stream(seed + 10)
     ev, mk = frames(spark, events, marks)
     marked = WM.combine_watermarks(ev, mk, 500, rows_per_bucket=13).filter(
         F.col("kind") == "event")
     folded = SF.fold_sessions(marked, ["key"], 400, value_col="value", specs=[A.Sum("v")],
-                              count_name="n", bucketing=WM.Bucketing(0, bucket_width))
+                              count_name="n", cell_ms=cell_ms)
     s = SF.sessions_from_fold(folded, ["key"], "value", [A.Sum("v")], count_name="n")
     got = {(r.key, r.session_start_ms, r.session_end_ms): r for r in
            s.select("key", "session_start_ms", "session_end_ms", "n", A.Sum("v").finish())

@@ -22,6 +22,13 @@ def test_sum_keeps_decimals_and_large_values(spark):
         assert df.select(spec.finish()).first().s == pytest.approx(total, rel=1e-15)
 
 
+def test_sums_of_large_values_do_not_overflow(spark):
+    spec = A.Sum("s", scale=2)
+    df = spark.range(2000).select(F.lit(5e13).alias("v")).union(spark.createDataFrame([(0.25,)], "v double"))
+    parts = df.groupBy(F.rand(1) < 0.5).agg(*spec.partial("v"))
+    assert parts.agg(*spec.merge()).select(spec.finish()).first().s == 1e17 + 0.25
+
+
 def test_custom_aggregates_in_sessions_under_a_watermark(spark):
     squares = A.CustomAggregate("sq", {"q": (lambda v: F.sum(v * v), F.sum)}, lambda s: s["q"])
     count = A.CustomAggregate("c", {"n": (lambda v: F.count(F.lit(1)), F.sum)}, lambda s: s["n"])
