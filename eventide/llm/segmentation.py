@@ -208,7 +208,7 @@ def sampled_pieces(docs: DataFrame, model: str, seed: int = 0, sharpness: float
     """
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = lattice(model, sharpness)
-        for batch in slices(batches, size=8 << 20):
+        for batch in slices(batches, size=1 << 20):
             texts = texts_of(batch.column(1))
             keys = batch.column(2).to_numpy().view(np.uint64)
             ids, starts = encode(texts, keys, table)
