@@ -189,7 +189,7 @@ def keep_identified(docs: DataFrame, model: Model, text_col: str = "text") -> Da
     shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column):
+        for batch in slices(batches, column, 4 << 20):
             yield batch.filter(pa.array(shared.value.recognises(texts_of(batch.column(column)))))
 
     return docs.mapInArrow(keep, docs.schema)

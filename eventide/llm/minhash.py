@@ -154,7 +154,7 @@ def similar_texts(texts: pa.Array, weights: np.ndarray, least: float) -> np.ndar
 def verified(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
     """Those of the pairs ``a, b`` whose texts are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches, 2), 3):
+        for batch in slices(slices(batches, 2, 4 << 20), 3, 4 << 20):
             coded = pa.concat_arrays([texts_of(batch.column(2)), texts_of(batch.column(3))]).dictionary_encode()
             keys, own, _, at = shingles(coded.dictionary, weights.value)
             sets = [(keys[x:y], own[x:y]) for x, y in zip(at, at[1:])]
@@ -185,7 +185,7 @@ def near_duplicate_texts(docs: DataFrame, least: float = 0.8, id_col: str = "doc
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = draws()
-        for batch in slices(batches, size=4 << 20):
+        for batch in slices(batches, size=2 << 20):
             keys, own, _, at = shingles(texts_of(batch.column(1)), weights.value)
             full = np.flatnonzero(np.diff(at))
             found = signatures(keys, own, np.append(at[full], at[-1]), random)

@@ -43,6 +43,8 @@ SIDE = (LENGTH - ANCHOR + 1) // 2
 #: Every so many positions are sampled; a sample spans what is left of a string after the step to it.
 STEP = 7
 SPAN = KEPT - STEP + 1
+#: Anchors are looked for in about so many bytes of text at a time.
+PIECE = 1 << 20
 #: The filter has 2 ** CELL_BITS cells in 2 ** PART_BITS parts.
 CELL_BITS, PART_BITS = 29, 9
 FILTER_BYTES = 1 << CELL_BITS - 3
@@ -64,6 +66,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def anchored_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of strings with a common anchor: document, first and last string, anchor, and the anchor's hash."""
+    parts, doc = [], 0
+    while doc < len(starts) - 1:  # about PIECE bytes of whole documents at a time
+        end = max(doc + 1, int(np.searchsorted(starts, starts[doc] + PIECE, "right")) - 1)
+        *places, hashes = piece_runs(data[starts[doc]:starts[end]], starts[doc:end + 1] - starts[doc])
+        parts.append([x + by for x, by in zip(places, (doc, *[starts[doc]] * 3))] + [hashes])
+        doc = end
+    return tuple(map(np.concatenate, zip(*parts))) if parts else piece_runs(data, starts)
+
+
+def piece_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none, none, none, none, none.astype(np.uint64)
@@ -73,13 +85,13 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...
         power, n = power * power % 2 ** 64, 2 * n
     hashes = hashes * MIX
     hashes ^= hashes >> np.uint64(29)
-    place_bits = np.uint64(int(len(hashes)).bit_length())
-    least = (hashes >> place_bits << place_bits) | np.arange(len(hashes), dtype=np.uint64)
+    # The upper half of the hash decides and then the first place, so equal strings have one anchor wherever they lie.
+    least = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
     n = 1
     while 2 * n <= PLACES:
         least, n = np.minimum(least[:-n], least[n:]), 2 * n
     least = np.minimum(least[:len(least) - (PLACES - n)], least[PLACES - n:])
-    anchor = (least & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
+    anchor = (least & np.uint64(2 ** 32 - 1)).astype(np.int64)
     # A document's last string starts LENGTH bytes before its end.
     lengths = np.diff(starts)
     doc = np.repeat(np.arange(len(lengths)), lengths)[:len(anchor)]
