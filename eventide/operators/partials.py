@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import aggregates as A
 from eventide.functions.time import floor_to
-from eventide.operators.windows import END, START, Tumbling
+from eventide.operators.windows import END, START, Tumbling, WindowAssigner
 
 PARTIAL_COLUMNS = ["n", "total", "min_fare", "max_fare"]
 
@@ -39,22 +39,26 @@ def partials_from_events(events: DataFrame, keys: list[str], size_ms: int, *,
                       "min_fare", "max_fare")
 
 
-def _merge(partials: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Collapse copies by ``partial_id``, then merge per group; one shuffle on the group."""
+def merged_state(partials: DataFrame, group_cols: list[str]) -> DataFrame:
+    """One row per group of partials that hold any value; each partial must be there once."""
     total = A.Sum("total", scale=FARE_SCALE)
-    ones = (partials.repartition(*group_cols)
-            .groupBy(*group_cols, "partial_id")
-            .agg(*[F.first(c).alias(c) for c in PARTIAL_COLUMNS]))
-    merged = ones.groupBy(*group_cols).agg(
+    merged = partials.groupBy(*group_cols).agg(
         F.sum("n").cast("long").alias("n"), *total.partial(F.col("total")),
         F.min("min_fare").alias("min_fare"), F.max("max_fare").alias("max_fare"))
-    t = total.raw()
+    t = F.coalesce(total.raw(), F.lit(0.0))
     return (merged.filter(F.col("n") > 0)
-            .select(*group_cols, "n", F.coalesce(t, F.lit(0.0)).alias("total"),
-                    (F.coalesce(t, F.lit(0.0)) / F.col("n").cast("double")).alias("avg"),
+            .select(*group_cols, "n", t.alias("total"), (t / F.col("n").cast("double")).alias("avg"),
                     "min_fare", "max_fare"))
 
 
+def _merge(partials: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Collapse copies by ``partial_id``, then merge per group; one shuffle on the group."""
+    ones = (partials.repartition(*group_cols)
+            .groupBy(*group_cols, "partial_id")
+            .agg(*[F.first(c).alias(c) for c in PARTIAL_COLUMNS]))
+    return merged_state(ones, group_cols)
+
+
 def merge_partials(partials: DataFrame, keys: list[str] = ("zone",)) -> DataFrame:
     """One final row per (key, window) of the partials."""
     return _merge(partials, [*keys, START, END])
@@ -65,3 +69,29 @@ def rollup_partials(partials: DataFrame, size_ms: int, keys: list[str] = ("zone"
     coarse = (partials.withColumn(START, floor_to(START, size_ms))
               .withColumn(END, F.col(START) + F.lit(int(size_ms))))
     return _merge(coarse, [*keys, START, END])
+
+
+#: Size of the quantile summaries: their rank error stays under 0.3% of the values, a few KB at most below 1,000 values.
+SUMMARY_SIZE = 2000
+
+
+def quantile_partials(events: DataFrame, keys: list[str], size_ms: int, value_col: str, *,
+                      time_col: str = "event_ms") -> DataFrame:
+    """Per (key, window): ``n`` non-null values and ``summary``, a mergeable sketch of their distribution."""
+    v = F.col(value_col).cast("long")
+    return Tumbling(size_ms).assign(events, time_col).groupBy(*keys, START, END).agg(
+        F.count(v).alias("n"), F.kll_sketch_agg_bigint(v, SUMMARY_SIZE).alias("summary"))
+
+
+def rollup_quantiles(partials: DataFrame, assigner: WindowAssigner, percentiles: dict[str, float],
+                     keys: list[str]) -> DataFrame:
+    """Percentiles (0 to 100) of whole-number values over coarser windows, from quantile partials alone.
+
+    ``n`` is exact; a window whose partials hold no value gets 0 for each percentile.
+    """
+    coarse = assigner.assign(partials.withColumnRenamed(START, "__at").drop(END), "__at")
+    merged = coarse.groupBy(*keys, START, END).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_bigint("summary", SUMMARY_SIZE).alias("summary"))
+    values = [F.when(F.col("n") > 0, F.kll_sketch_get_quantile_bigint("summary", F.lit(q / 100))).otherwise(0).alias(name)
+              for name, q in percentiles.items()]
+    return merged.select(*keys, START, END, *values, "n")

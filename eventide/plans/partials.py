@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import partials as PT
+from eventide.operators.windows import calendar_hour_and_day
 from eventide.plans import params as K
 from eventide.plans.trip_windows import EVENTS_SQL, _floor_sql, _sum_sql
+from eventide.plans.workspace import kept
 from eventide.sources.trips import load_events, load_partials
 
 
@@ -23,6 +25,13 @@ def hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return PT.rollup_partials(load_partials(spark, base_dir), K.HOUR, ["zone"])
 
 
+def trip_time_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 99th percentile trip time per zone, by hour and by day, from a stored table of minutes."""
+    minutes = PT.quantile_partials(load_events(spark, base_dir), ["zone"], K.MINUTE, "duration_ms")
+    return PT.rollup_quantiles(kept(minutes, "trip_time_minutes"), calendar_hour_and_day(), {"p50": 50, "p99": 99},
+                               ["zone"])
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 

@@ -88,3 +88,9 @@ def native_session_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def partials_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return SJ.partials_upsert_stream(spark, table_path(base_dir, "window_partials"),
                                      new_run_folder(spark, "partials_upsert_stream"))
+
+
+def redelivery_safe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly zone fares on a stream in which a trip sent again counts once."""
+    folders = SJ.redelivery_safe_stream(spark, _trips(base_dir), new_run_folder(spark, "redelivery_safe_stream"))
+    return folders.read_results(spark)

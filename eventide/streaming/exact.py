@@ -270,26 +270,61 @@ class AlignedSources:
         self.inner.flush()
 
 
+class FirstArrivals:
+    """Feeds a processor only the first arrival of every id; what is sent again reaches no output.
+
+    Spark's state store holds the first arrival of each id, so it grows with the
+    number of ids. A batch shows every id that it touches, with that first
+    arrival: those first seen in an earlier batch have been passed on already.
+    """
+
+    def __init__(self, processor: FixedWindowStream | SessionStream):
+        self.inner = processor
+
+    def of(self, stream: DataFrame, id_col: str) -> DataFrame:
+        """The stream to run in update mode: per id its first row as a struct, and its latest arrival position."""
+        seq = self.inner.seq_col
+        row = F.struct(seq, *[c for c in stream.columns if c not in (seq, id_col)])
+        return stream.groupBy(id_col).agg(F.min(row).alias("first"), F.max(seq).alias("last_arrival"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        folders, spark = self.inner.folders, self.inner.spark
+        # Written once, so that no later step goes back to the state store.
+        path = folders.epoch("arrivals", batch_id)
+        batch.write.mode("overwrite").parquet(path)
+        rows = spark.read.schema(batch.schema).parquet(path)
+        prev = folders.read_meta(spark, batch_id - 1)
+        check_order(prev, rows.agg(F.min("last_arrival")).first()[0], batch_id)
+        rows = rows.drop("last_arrival").select("*", "first.*").drop("first")
+        if prev is not None and prev.last_seq is not None:
+            rows = rows.filter(F.col(self.inner.seq_col) > prev.last_seq)
+        self.inner.process(rows, batch_id)
+
+
 def run_to_end(stream: DataFrame, processor, checkpoint: str, *,
-               on_batch: Callable[[int], None] | None = None) -> None:
+               on_batch: Callable[[int], None] | None = None, output_mode: str = "append") -> None:
     """Run a streaming DataFrame through ``processor`` until its source is drained.
 
     Each micro-batch is read several times (its statistics, the watermark's
     bucket totals, the main pass), so it is persisted for the duration of
     the batch and released after. ``on_batch(batch_id)`` runs after each
     batch's outputs are written and before Spark commits the batch (used to
-    stop a run at a chosen point).
+    stop a run at a chosen point). In update mode a batch is the changed rows of
+    an aggregation; processors of those read it once, and it is not persisted.
     """
     def handle(df, batch_id):
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            processor.process(kept, batch_id)
-        finally:
-            kept.unpersist()
+        if output_mode == "update":
+            processor.process(df, batch_id)
+        else:
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                processor.process(kept, batch_id)
+            finally:
+                kept.unpersist()
         if on_batch is not None:
             on_batch(batch_id)
 
-    q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +23,8 @@ from eventide.plans.trip_lateness import LATE_COLUMNS
 from eventide.sources.trips import (SOURCE_WATERMARKS_SCHEMA, TRIP_EVENTS_SCHEMA,
                                     WINDOW_PARTIALS_SCHEMA, to_events)
 from eventide.sources.schema import check_schema
-from eventide.streaming.exact import AlignedSources, FixedWindowStream, SessionStream, run_to_end
-from eventide.streaming.state import JobFolders, path_exists
+from eventide.streaming.exact import AlignedSources, FirstArrivals, FixedWindowStream, SessionStream, run_to_end
+from eventide.streaming.state import JobFolders, UpsertedTable
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -194,100 +193,30 @@ def native_session_stream(spark: SparkSession, source: str, root: str, *,
     return sink
 
 
-class PartialsUpsert:
-    """``foreachBatch`` upsert of shard partials into a results table.
-
-    The table holds merge state per (zone, window) and is partitioned by the
-    UTC day of the window start. A batch touches few days: it reads the
-    current rows of those days only, merges its partials in, and writes the
-    days anew under its own epoch folder. A manifest -- one row per day naming
-    the epoch that holds the day's current rows -- is written per batch, so
-    rows of untouched keys stay where they are and a replayed batch simply
-    overwrites its own epoch. Partial ids already merged are kept per day
-    too; a resent partial shares its window, hence its day, so only the
-    touched days' ids are read to drop it.
-    """
-
-    DAY = 86_400_000
-
-    def __init__(self, spark: SparkSession, root: str, keys=("zone",)):
-        self.spark = spark
-        self.folders = JobFolders(root)
-        self.keys = list(keys)
-        self.cols = [*self.keys, START, END]
-        self.total = A.Sum("total", scale=PT.FARE_SCALE)
-        self._schema = None
-
-    def _path(self, kind: str, batch_id: int) -> str:
-        return f"{self.folders.root}/state/{kind}/epoch={int(batch_id)}"
-
-    def _state_aggs(self):
-        return [F.sum("n").cast("long").alias("n"), *self.total.merge(),
-                F.min("min_fare").alias("min_fare"), F.max("max_fare").alias("max_fare")]
-
-    def _manifest(self, batch_id: int) -> dict[int, int]:
-        path = self._path("manifest", batch_id)
-        if batch_id < 0 or not path_exists(self.spark, f"{path}/_SUCCESS"):
-            return {}
-        return {r["day"]: r["epoch"] for r in self.spark.read.parquet(path).collect()}
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        day = F.floor(F.col(START) / F.lit(self.DAY)).cast("long")
-        fresh = batch.dropDuplicates(["partial_id"]).withColumn("day", day).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Days touched by this batch: a short list of partition values.
-            days = sorted(r["day"] for r in fresh.select("day").distinct().collect())
-            ids_root = f"{self.folders.root}/state/ids"
-            if batch_id > 0 and days and path_exists(spark, ids_root):
-                seen = (spark.read.option("basePath", ids_root).parquet(ids_root)
-                        .filter((F.col("epoch") < batch_id) & F.col("day").isin(days))
-                        .select("partial_id"))
-                fresh_ids = fresh.join(seen, "partial_id", "left_anti")
-            else:
-                fresh_ids = fresh
-            state = fresh_ids.groupBy(*self.cols, "day").agg(
-                F.sum("n").cast("long").alias("n"), *self.total.partial(F.col("total")),
-                F.min("min_fare").alias("min_fare"), F.max("max_fare").alias("max_fare"))
-            if self._schema is None:
-                self._schema = state.drop("day").schema
-            manifest = self._manifest(batch_id - 1)
-            stored_paths = [f"{self._path('table', e)}/day={d}" for d, e in manifest.items()
-                            if d in set(days)]
-            if stored_paths:
-                stored = spark.read.schema(self._schema).parquet(*stored_paths).withColumn(
-                    "day", day)
-                state = (stored.unionByName(state).groupBy(*self.cols, "day")
-                         .agg(*self._state_aggs()))
-            state.write.mode("overwrite").partitionBy("day").parquet(self._path("table", batch_id))
-            fresh_ids.select("partial_id", "day").write.mode("overwrite").partitionBy("day") \
-                .parquet(self._path("ids", batch_id))
-            manifest.update({d: batch_id for d in days})
-            spark.createDataFrame(sorted(manifest.items()), "day long, epoch long") \
-                .coalesce(1).write.mode("overwrite").parquet(self._path("manifest", batch_id))
-        finally:
-            fresh.unpersist()
-
-    def read_table(self) -> DataFrame:
-        """The results table after the last batch: one row per key with n > 0."""
-        spark = self.spark
-        base = f"{self.folders.root}/state/manifest"
-        epochs = sorted({r["epoch"] for r in spark.read.option("basePath", base).parquet(base)
-                         .select("epoch").distinct().collect()}, reverse=True)
-        manifest = next((m for m in (self._manifest(e) for e in epochs) if m), {})
-        paths = [f"{self._path('table', e)}/day={d}" for d, e in sorted(manifest.items())]
-        t = self.total.raw()
-        latest = spark.read.parquet(*paths)
-        return (latest.filter(F.col("n") > 0)
-                .select(*self.cols, "n", F.coalesce(t, F.lit(0.0)).alias("total"),
-                        (F.coalesce(t, F.lit(0.0)) / F.col("n").cast("double")).alias("avg"),
-                        "min_fare", "max_fare"))
-
-
 def partials_upsert_stream(spark: SparkSession, source: str, root: str, *,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = _reader(spark, WINDOW_PARTIALS_SCHEMA, max_files_per_trigger)
-    proc = PartialsUpsert(spark, root)
-    run_to_end(reader.parquet(stream_source(spark, source)), proc, proc.folders.checkpoint)
-    return proc.read_table()
+    """Merge shard partials as they stream in, into a table of one row per zone and minute.
+
+    Spark's state store, in the job's checkpoint, holds the ids of the partials
+    merged so far and the totals of every window. Each batch adds the new
+    version of the rows that it touched to the table; reading takes the latest.
+    """
+    table = UpsertedTable(root, ["zone", START, END])
+    table.check_state(spark)
+    partials = _reader(spark, WINDOW_PARTIALS_SCHEMA, max_files_per_trigger).parquet(stream_source(spark, source))
+    merged = PT.merged_state(partials.dropDuplicates(["partial_id"]), table.keys)
+    run_to_end(merged, table, table.folders.checkpoint, output_mode="update")
+    return table.read(spark, merged.schema)
+
+
+def redelivery_safe_stream(spark: SparkSession, source: str, root: str, *,
+                           max_files_per_trigger: int | None = None,
+                           on_batch: Callable[[int], None] | None = None) -> JobFolders:
+    """Hourly fares per zone in which a trip sent again counts once, also across batches and restarts."""
+    proc = FixedWindowStream(spark, root, ["zone"], Tumbling(K.WINDOW_SIZE), "fare",
+                             [A.Sum("value", scale=K.FARE_SCALE), A.Count("n")], K.LATENESS, LATE_COLUMNS)
+    trips = trip_stream(spark, source, max_files_per_trigger).select("seq", "trip_id", "zone", "fare", "event_ms")
+    first = FirstArrivals(proc)
+    run_to_end(first.of(trips, "trip_id"), first, proc.folders.checkpoint, on_batch=on_batch, output_mode="update")
+    proc.flush()
+    return proc.folders

@@ -9,6 +9,7 @@ the batch before it. Layout under a job folder::
     late/epoch=<id>/      side output of batch <id>
     state/open/epoch=<id>/  open windows or sessions after batch <id>
     state/held/epoch=<id>/  rows of faster sources that wait for slower ones
+    state/arrivals/epoch=<id>/  ids that arrived in batch <id>, each with its first arrival
     state/meta/epoch=<id>/  one row: largest event time, largest announced mark, last seq
     checkpoint/           Spark's own offsets and commits
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 META_SCHEMA = T.StructType([
@@ -69,8 +71,7 @@ class JobFolders:
         return f"{self.root}/checkpoint"
 
     def epoch(self, kind: str, batch_id: int) -> str:
-        base = {"results": self.results, "late": self.late,
-                "open": f"{self.root}/state/open", "held": f"{self.root}/state/held", "meta": f"{self.root}/state/meta"}[kind]
+        base = {"results": self.results, "late": self.late}.get(kind, f"{self.root}/state/{kind}")
         return f"{base}/epoch={int(batch_id)}"
 
     def _finished(self, kind: str, spark: SparkSession, batch_id: int) -> str:
@@ -126,10 +127,34 @@ class JobFolders:
         return spark.read.option("basePath", self.late).parquet(self.late).drop("epoch")
 
 
+class UpsertedTable:
+    """A table to which each batch adds the new version of the rows it changed; the latest one counts."""
+
+    def __init__(self, root: str, keys: list[str]):
+        self.folders, self.keys = JobFolders(root), keys
+
+    def check_state(self, spark: SparkSession) -> None:
+        """Without the checkpoint a restarted stream would mix new totals with older ones."""
+        if path_exists(spark, self.folders.results) and not path_exists(spark, self.folders.checkpoint):
+            raise LostState(f"the table has rows, but its checkpoint is missing: {self.folders.checkpoint}")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(self.folders.epoch("results", batch_id))
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """One row per key; no row if nothing has been written."""
+        if not path_exists(spark, self.folders.results):
+            return spark.createDataFrame([], schema)
+        versions = spark.read.schema(T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])).option(
+            "basePath", self.folders.results).parquet(self.folders.results)
+        values = [c for c in schema.names if c not in self.keys]
+        latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "epoch").alias("row"))
+        return latest.select(*self.keys, "row.*")
+
+
 def batch_stats(batch: DataFrame, seq_col: str, time_col: str | None,
                 mark_col: str | None = None):
     """One small job: min/max arrival position, row count, largest time and mark of a batch."""
-    from pyspark.sql import functions as F
     aggs = [F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"), F.count(F.lit(1)).alias("n")]
     aggs.append((F.max(time_col) if time_col else F.lit(None).cast("long")).alias("max_time"))
     aggs.append((F.max(mark_col) if mark_col else F.lit(None).cast("long")).alias("max_mark"))

@@ -107,3 +107,24 @@ def test_approx_percentile_within_rank_error(spark, sf001):
             continue
         r, e = math.ceil(0.99 * n), math.ceil(0.01 * n)
         assert xs[max(1, r - e) - 1] <= p99 <= xs[min(n, r + e) - 1]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_trip_times_from_minutes_within_rank_error(spark, folder, request):
+    """Hours and days rolled up from stored minutes: counts exact, percentiles within 1% of n ranks."""
+    import math
+
+    from tests.compare import duck
+    folder = request.getfixturevalue(folder)
+    got = {(r.zone, r.window_start_ms, r.window_end_ms): r for r in PP.trip_time_rollup(spark, folder).collect()}
+    _, rows = duck(folder, """
+        SELECT zone, event_ms - ((event_ms % size) + size) % size AS ws, ws + size,
+            list(duration_ms ORDER BY duration_ms) FILTER (WHERE duration_ms IS NOT NULL) AS xs
+        FROM trip_events, (VALUES (3600000), (86400000)) AS sizes(size) WHERE event_ms IS NOT NULL GROUP BY ALL""")
+    assert len(rows) == len(got)
+    for *key, xs in rows:
+        row, xs = got[tuple(key)], xs or []
+        assert row.n == len(xs)
+        for q, value in ((50, row.p50), (99, row.p99)):
+            k, e = math.ceil(q / 100 * row.n), math.ceil(0.01 * row.n)
+            assert xs[max(1, k - e) - 1] <= value <= xs[min(row.n, k + e) - 1] if xs else value == 0

@@ -6,12 +6,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.plans import fare_corrections as FC
 from eventide.plans import jobs as J
 from eventide.plans import trip_lateness as TL
 from eventide.plans import trip_sessions as TS
 from eventide.sources.trips import read_trip_events, table_path
 from eventide.streaming import jobs as SJ
-from eventide.streaming.state import OutOfOrderBatch
+from eventide.streaming.state import LostState, OutOfOrderBatch
 from tests.compare import _sort_key, assert_same_rows
 
 
@@ -102,6 +103,33 @@ def test_partials_upsert_stream_equals_merge(spark, sf0001):
     assert_same_rows(table, sf0001, PP.MERGED_MINUTE_PARTIALS_SQL)
 
 
+def test_partials_upsert_without_rows_or_checkpoint(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    partials = spark.read.parquet(table_path(sf0001, "window_partials"))
+    partials.limit(0).write.parquet(f"{root}/none")
+    assert SJ.partials_upsert_stream(spark, f"{root}/none", f"{root}/empty").count() == 0
+    partials.write.parquet(f"{root}/input")
+    SJ.partials_upsert_stream(spark, f"{root}/input", f"{root}/job")
+    os.rename(f"{root}/job/checkpoint", f"{root}/job/elsewhere")
+    with pytest.raises(LostState):
+        SJ.partials_upsert_stream(spark, f"{root}/input", f"{root}/job")
+
+
+def test_trips_sent_again_count_once_across_batches_and_a_restart(spark, sf0001, split_input):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def stop(batch_id):
+        if batch_id == 2:
+            raise RuntimeError("stop here")
+
+    with pytest.raises(Exception):
+        SJ.redelivery_safe_stream(spark, split_input, root, max_files_per_trigger=1, on_batch=stop)
+    folders = SJ.redelivery_safe_stream(spark, split_input, root, max_files_per_trigger=1)
+    assert_same_rows(folders.read_results(spark), sf0001, FC.REDELIVERY_SAFE_FARES_SQL)
+    late = folders.read_late(spark)
+    assert late.count() == late.select("trip_id").distinct().count()
+
+
 def test_native_stream_emits_closed_windows_once(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sink = SJ.native_hourly_stream(spark, table_path(sf0001, "trip_events"), root)
