@@ -1,8 +1,8 @@
 """Token counts of a byte-fallback pair-merging SentencePiece model, by merging whole batches as arrays.
 
 The words of a batch are held as one ragged array of symbols. In each step
-every sequence merges its lowest-ranked pair at once; sequences with nothing
-left to merge leave the array, and the symbols that survive are its tokens.
+every sequence merges its lowest-ranked pair, wherever it occurs; sequences with
+nothing left to merge leave the array, and the symbols that survive are its tokens.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ def merge_all(symbols: np.ndarray, first: np.ndarray, table: Merges) -> np.ndarr
                 break
         sequence = np.cumsum(first) - 1
         hits = np.flatnonzero(rank == lowest[sequence])
-        hits = hits[np.concatenate([[True], np.diff(sequence[hits]) > 0])]  # the leftmost of equal pairs
+        hits = _together(hits, sequence, lowest, symbols, first, made, table)
         symbols[hits] = made[hits]
         survives[place[hits + 1]] = False
         keep = np.ones(len(symbols), bool)
@@ -122,6 +122,29 @@ def merge_all(symbols: np.ndarray, first: np.ndarray, table: Merges) -> np.ndarr
     return survives
 
 
+def _together(hits: np.ndarray, sequence: np.ndarray, lowest: np.ndarray, symbols: np.ndarray, first: np.ndarray,
+              made: np.ndarray, table: Merges) -> np.ndarray:
+    """Of the lowest-ranked pairs, those that merging from left to right, one by one, would take next."""
+    owner = sequence[hits]
+    if (np.diff(owner) > 0).all():
+        return hits
+    # Of overlapping pairs every second one goes when the one before it merges.
+    place = np.arange(len(hits))
+    run = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) > 1, place, 0))
+    hits = hits[(place - run) % 2 == 0]
+    owner, into = sequence[hits], made[hits]
+    left, after = symbols[hits - 1], np.minimum(hits + 2, len(symbols) - 1)
+    touching = np.flatnonzero(np.diff(hits) == 2) + 1
+    left[touching] = into[touching - 1]
+    left[first[hits]] = -1
+    right = np.where(first[after] | (after < hits + 2), -1, symbols[after])
+    # A merge that makes a pair of no higher rank comes last: that pair is next.
+    last = np.minimum(table.rank(left, into)[0], table.rank(into, right)[0]) <= lowest[owner]
+    before = np.cumsum(last) - last
+    begins = np.diff(owner, prepend=-1) > 0
+    return hits[before == before[begins][np.cumsum(begins) - 1]]
+
+
 def _ranks(symbols: np.ndarray, first: np.ndarray, table: Merges) -> tuple[np.ndarray, np.ndarray]:
     rank, made = table.rank(symbols, np.append(symbols[1:], -1))
     return np.where(np.append(first[1:], True), NONE, rank), made
