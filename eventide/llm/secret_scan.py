@@ -36,6 +36,26 @@ SCOPE = 200
 SPAN = "struct<start: long, kind: int, end: long>"
 
 
+def _running(items: str, carry: str, step: str, keep: str, out: str) -> str:
+    """SQL for spans made while going through an array from the left.
+
+    ``seen.carry`` is a number that ``step`` renews after each item ``x``; where
+    ``keep`` holds, ``out`` is added. Adding to an array copies it, so spans are
+    gathered in blocks, and time stays close to linear in the number of items.
+    """
+    none = f"CAST(array() AS array<{SPAN}>)"
+    block = f"""aggregate(block, named_struct('carry', done.carry, 'out', {none}),
+        (seen, x) -> named_struct('carry', {step}, 'out', IF({keep}, array_append(seen.out, {out}), seen.out)))"""
+    cut = "int(greatest(ceil(sqrt(size(whole))), 1))"
+    return f"""
+        transform(array({items}), whole -> aggregate(
+            transform(sequence(1, greatest(size(whole), 1), {cut}), i -> slice(whole, i, {cut})),
+            named_struct('carry', {carry}, 'blocks', CAST(array() AS array<array<{SPAN}>>)),
+            (done, block) -> transform(array({block}), made ->
+                named_struct('carry', made.carry, 'blocks', array_append(done.blocks, made.out)))[0],
+            done -> flatten(done.blocks)))[0]"""
+
+
 def _spans(kind: int, pattern: str, group: int = 0, least: int = 0) -> str:
     """SQL for all matches of a pattern in ``text`` whose group has ``least`` letters, in order."""
     quoted = "r'" + pattern.replace("'", r"\x27") + "'"
@@ -43,26 +63,32 @@ def _spans(kind: int, pattern: str, group: int = 0, least: int = 0) -> str:
     parts = f"regexp_extract_all(text, {quoted}, {group})"
     found = f"split(text, {quoted}, -1), {hits}, {parts}" if group else f"split(text, {quoted}, -1), {hits}"
     names, part = ("gap: string, hit: string, part: string", "part") if group else ("gap: string, hit: string", "hit")
-    return f"""
-        aggregate(
-            CAST(arrays_zip({found}) AS array<struct<{names}>>),
-            named_struct('at', 0L, 'out', CAST(array() AS array<{SPAN}>)),
-            (seen, x) -> named_struct(
-                'at', seen.at + char_length(x.gap) + coalesce(char_length(x.hit), 0),
-                'out', IF(char_length(x.{part}) >= {least},
-                          array_append(seen.out, named_struct(
-                              'start', seen.at + char_length(x.gap), 'kind', {kind},
-                              'end', seen.at + char_length(x.gap) + char_length(x.hit))),
-                          seen.out)),
-            seen -> seen.out)"""
+    start = "seen.carry + char_length(x.gap)"
+    return _running(
+        f"CAST(arrays_zip({found}) AS array<struct<{names}>>)", "0L", f"{start} + coalesce(char_length(x.hit), 0)",
+        f"char_length(x.{part}) >= {least}",
+        f"named_struct('start', {start}, 'kind', {kind}, 'end', {start} + char_length(x.hit))")
 
 
 def _where(condition: str, spans: str) -> Column:
     return F.expr(f"CASE WHEN {condition} THEN {spans} ELSE CAST(array() AS array<{SPAN}>) END")
 
 
-def _near(one: str, others: str) -> str:
-    return f"exists({others}, y -> y.start <= {one}.end + {SCOPE} AND {one}.start <= y.end + {SCOPE})"
+def _near(spans: str, others: str) -> str:
+    """SQL for those spans that have one of the others within ``SCOPE`` letters.
+
+    Both are sorted together: the others by start, and each span by the last
+    start still near it. Of the others passed by then, the furthest end decides.
+    """
+    def placed(array: str, at: str, asks: int) -> str:
+        return f"""transform({array}, y -> named_struct(
+            'at', {at}, 'asks', {asks}, 'start', y.start, 'kind', y.kind, 'end', y.end))"""
+
+    return _running(
+        f"array_sort(concat({placed(others, 'y.start', 0)}, {placed(spans, f'y.end + {SCOPE}', 1)}))",
+        f"{-SCOPE - 1}L", "IF(x.asks = 0, greatest(seen.carry, x.end), seen.carry)",
+        f"x.asks = 1 AND x.start <= seen.carry + {SCOPE}",
+        "named_struct('start', x.start, 'kind', x.kind, 'end', x.end)")
 
 
 def with_spans(rows: DataFrame) -> DataFrame:
@@ -86,9 +112,9 @@ def with_spans(rows: DataFrame) -> DataFrame:
         "*", _where("size(who) > 0", _spans(4, BARE_KEY, 1, 40)).alias("keys"))
     sides = keyed.select("*", F.expr("concat(passwords, keys, assign)").alias("what"))
     linked = f"""concat(
-        filter(names, x -> {_near('x', 'what')}),
-        filter(concat(passwords, keys), x -> {_near('x', 'who')}),
-        filter(endpoints, x -> {_near('x', 'who')} AND {_near('x', 'what')}))"""
+        {_near('names', 'what')},
+        {_near('concat(passwords, keys)', 'who')},
+        {_near(_near('endpoints', 'who'), 'what')})"""
     return sides.select(*rows.columns, F.expr("array_sort(concat(assign, access, hex))").alias("base"),
                         _where("size(who) > 0 AND size(what) > 0", linked).alias("linked"))
 
