@@ -1,4 +1,4 @@
-"""Fare jobs for what feeds do wrong or windows leave out: trips sent twice, trips too late, and daily peaks."""
+"""Fare jobs for what feeds do wrong or windows leave out: trips sent twice or too late, fast clocks, daily peaks."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from eventide.plans.jobs import JobOutput, run_window_job
 from eventide.plans.trip_lateness import _accepted_sql, _marked_sql, _tagged_sql
 from eventide.plans.trip_windows import EVENTS_SQL, _floor_sql, _sum_sql
 from eventide.plans.workspace import new_run_folder
-from eventide.sources.trips import load_events
+from eventide.sources.trips import load_events, read_trip_events, table_path
 
 HOUR, DAY = 3_600_000, 86_400_000
 #: The whole day, the morning peak and the evening peak, as hours of the UTC day.
@@ -60,6 +60,23 @@ def hourly_fare_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     return restated(*out.read(spark))
 
 
+def clock_guarded_fares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly fares per zone under a watermark that takes no trip as later than its receipt.
+
+    One device clock far ahead would otherwise make all later trips late.
+    ``n_ahead`` counts the accepted trips with such a clock.
+    """
+    raw = read_trip_events(spark, table_path(base_dir, "trip_events")).filter(F.col("event_ms").isNotNull())
+    received = F.unix_millis("ingested_at")
+    trips = raw.select(F.col("arrival_seq").alias("seq"), "trip_id", "zone", "fare", "event_ms",
+                       F.least("event_ms", received).alias("guarded_ms"),
+                       F.when(F.col("event_ms") > received, True).alias("ahead"))
+    out = run_window_job(trips, ["zone"], Tumbling(K.WINDOW_SIZE), "fare",
+                         [A.Sum("value", scale=K.FARE_SCALE), A.Count("n"), A.Count("n_ahead", non_null=True, of="ahead")],
+                         K.LATENESS, new_run_folder(spark, "clock_guarded_fares"), clock_col="guarded_ms")
+    return spark.read.parquet(out.results)
+
+
 def day_parts() -> Custom:
     """Each time belongs to its UTC day and to the peak of that day that it falls in, if any."""
     def rule(t: Column) -> Column:
@@ -92,6 +109,15 @@ REDELIVERY_SAFE_FARES_SQL = _accepted_sql(
     K.WINDOW_SIZE, None, K.LATENESS, f"{_sum_sql('fare')} AS value, count(*) AS n").replace(
     EVENTS_SQL, f"(SELECT * FROM {EVENTS_SQL} QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY arrival_seq) = 1)")
 
+CLOCK_GUARDED_FARES_SQL = f"""
+WITH trips AS (SELECT *, epoch_ms(ingested_at) AS received FROM trip_events WHERE event_ms IS NOT NULL),
+marked AS (SELECT *, {_floor_sql('event_ms', K.WINDOW_SIZE)} AS window_start_ms, max(least(event_ms, received)) OVER (
+    ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {K.LATENESS} AS wm_before FROM trips)
+SELECT zone, window_start_ms, window_start_ms + {K.WINDOW_SIZE} AS window_end_ms, {_sum_sql('fare')} AS value,
+    count(*) AS n, count(*) FILTER (WHERE event_ms > received) AS n_ahead
+FROM marked WHERE wm_before IS NULL OR window_start_ms + {K.WINDOW_SIZE} > wm_before GROUP BY ALL
+"""
+
 HOURLY_FARE_RESTATEMENT_SQL = (
     _tagged_sql(K.WINDOW_SIZE, None, K.LATENESS)
     + "SELECT zone, window_start_ms, window_end_ms, count(*) FILTER (WHERE NOT late) AS n_published, "

@@ -39,13 +39,17 @@ class JobOutput:
 
 def run_window_job(events: DataFrame, keys: list[str], assigner: WindowAssigner,
                    value_col: str, specs: A.AggregateSpec | list[A.AggregateSpec], lateness_ms: int, out_dir: str, *,
-                   late_columns: list[str] = LATE_COLUMNS, seq_col: str = "seq") -> JobOutput:
-    """Fixed windows under a watermark: results and late (row, window) pairs."""
+                   late_columns: list[str] = LATE_COLUMNS, seq_col: str = "seq",
+                   clock_col: str = "event_ms") -> JobOutput:
+    """Fixed windows under a watermark: results and late (row, window) pairs.
+
+    The watermark follows the largest ``clock_col`` so far; windows always go by ``event_ms``.
+    """
     WM._check_lateness(lateness_ms)
     specs = specs if isinstance(specs, list) else [specs]
-    needed = list(dict.fromkeys([seq_col, *keys, value_col, "event_ms",
+    needed = list(dict.fromkeys([seq_col, *keys, value_col, "event_ms", clock_col, *[s.of for s in specs if s.of],
                                  *[c for c in late_columns if c != "arrival_seq"]]))
-    marked = WM.with_watermark_columns(events.select(*needed), lateness_ms, seq_col=seq_col)
+    marked = WM.with_watermark_columns(events.select(*needed), lateness_ms, seq_col=seq_col, time_col=clock_col)
     # Keep the rows with their watermark, before the window fan-out: both
     # outputs re-derive their windows from this narrow table.
     marked = marked.withColumnRenamed(seq_col, "arrival_seq").persist(

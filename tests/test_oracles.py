@@ -61,6 +61,7 @@ CASES = [
     (FQ.broken_promises, FQ.BROKEN_PROMISES_SQL),
     (FQ.lateness_for_late_share, FQ.LATENESS_FOR_LATE_SHARE_SQL),
     (FC.redelivery_safe_fares, FC.REDELIVERY_SAFE_FARES_SQL),
+    (FC.clock_guarded_fares, FC.CLOCK_GUARDED_FARES_SQL),
     (FC.hourly_fare_restatement, FC.HOURLY_FARE_RESTATEMENT_SQL),
     (FC.peak_fare_levels, FC.PEAK_FARE_LEVELS_SQL),
     (PP.minute_partials, PP.MINUTE_PARTIALS_SQL),
