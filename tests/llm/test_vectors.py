@@ -34,6 +34,30 @@ def test_top_products_match_all_pairs(vectors):
         assert best == [(ids[i], scores[i]) for i in order]
 
 
+def test_products_beyond_double_precision_are_exact(spark):
+    random = np.random.default_rng(2)
+    found = random.standard_normal((700, 8)) * 5e6
+    found[100:200] = found[100] + random.integers(0, 2, (100, 8)) / 64
+    whole = [[int(x) for x in v] for v in np.floor(64 * found)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found)] + [(1001, [1e30] + [0.0] * 7)],
+                                  "vec_id long, embedding array<double>")
+    got = {}
+    for r in top_products(table, F.col("vec_id") % 20 == 0, k=5, block=300).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for q in range(0, 700, 20):
+        scores = {i: sum(a * b for a, b in zip(v, whole[q])) for i, v in enumerate(whole) if i != q}
+        scores[1001] = max(-2 ** 63, min(2 ** 63 - 1, int(64e30) * whole[q][0]))
+        assert got[q] == sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5]
+
+
+def test_copies_of_a_query_push_no_result_out(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 12)]
+    table = spark.createDataFrame(rows + [(10, [10.0, 1.0]), (10, [-1.0, 0.0])], "vec_id long, embedding array<double>")
+    found = top_products(table, F.col("vec_id") == 10, k=3, scale=1.0, block=4).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [
+        (1, 1, -1), (1, 11, 111), (2, 2, -2), (2, 9, 91), (3, 3, -3), (3, 8, 81)]
+
+
 def test_links_match_all_pairs(vectors):
     table, found = vectors
     units = found / np.linalg.norm(found, axis=1, keepdims=True)
