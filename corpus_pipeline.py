@@ -29,7 +29,7 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told; those without text or any letter go."""
+    """Tell the language of each document; those in none that can be told, or without any letter, go."""
     docs = in_small_batches(docs)
     return keep_identified(docs, train(docs))
 
@@ -50,8 +50,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 1,024 tokens."""
-    return pack_documents(in_small_batches(docs), model_path("byte_bpe_50k.json"), model_path("byte_bpe_50k.tiktoken"))
+    """Tokenize the documents and pack them into sequences of 1,024 tokens, each piece with its language."""
+    return pack_documents(in_small_batches(docs), model_path("byte_bpe_50k.json"), model_path("byte_bpe_50k.tiktoken"),
+                          keep=("lang_pred", "lang_score"))
 
 
 def with_length(docs: DataFrame) -> DataFrame:

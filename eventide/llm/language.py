@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from eventide.llm.ragged import Words, code_points, segment_sums, slices, texts_of, words_of_lists
 
@@ -44,7 +45,7 @@ def gram_keys(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the n-grams of each word with a mark at both ends, and where each word's n-grams start."""
     points, at = code_points([f"^{w}$" for w in words])
     keys = np.full(len(points), n, np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(points))):
         keys[:len(points) - k] = keys[:len(points) - k] * BASE + points[k:].astype(np.uint64)
     counts = np.maximum(np.diff(at) - n + 1, 0)
     starts = np.concatenate([[0], np.cumsum(counts)])
@@ -80,13 +81,12 @@ class Model:
             rest, text = rest[left], [text[i] for i in left]
         return out
 
-    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def predict(self, words: Words) -> tuple[pa.Array, np.ndarray]:
         """A language for each text and how sure it is; UNKNOWN where there is no letter."""
-        words = letter_words(texts)
         has_letter = pc.not_equal(words.distinct, "").to_numpy(zero_copy_only=False)
         n = words.sums(has_letter.astype(np.int64))
         if not self.languages:
-            return pa.array([UNKNOWN] * len(texts)), np.zeros(len(texts))
+            return pa.array([UNKNOWN] * len(n), pa.string()), np.zeros(len(n))
         total = words.sums(self.word_scores(words.distinct).astype(np.float64))
         level = total / np.sqrt(np.maximum(n, 1))[:, None]
         chance = np.exp(level - level.max(axis=1, keepdims=True))
@@ -94,9 +94,8 @@ class Model:
         sure = np.where(n > 0, 1 / chance.sum(axis=1), 0.0)
         return pa.array([*self.languages, UNKNOWN]).take(pa.array(best)), sure
 
-    def recognises(self, texts: pa.Array) -> np.ndarray:
+    def recognises(self, words: Words) -> np.ndarray:
         """Which texts have a letter and are not in a language or script unlike all that the model knows."""
-        words = letter_words(texts)
         has_letter = pc.not_equal(words.distinct, "").to_numpy(zero_copy_only=False)
         n = words.sums(has_letter.astype(np.int64))
         if not self.languages or len(self.keys) < ENOUGH:
@@ -172,7 +171,7 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            lang, score = shared.value.predict(texts_of(batch.column(1)))
+            lang, score = shared.value.predict(letter_words(texts_of(batch.column(1))))
             yield pa.RecordBatch.from_arrays([batch.column(0), lang, pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -180,19 +179,27 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
 
 
 def keep_identified(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """The rows whose text is in a language that can be told, unchanged.
+    """The rows whose text is in a language that can be told, with this language.
 
-    Texts go if they have no letter, or if hardly a word or part of a word is
+    ``lang_pred`` and ``lang_score`` say which language it is and how sure that
+    is, as ``identify_languages`` does; columns of these names are replaced, all
+    others stay as they are. Texts go if they have no letter, or if hardly a word or part of a word is
     known to the model. One that has learned little or nothing can't tell, so
-    every text with a letter stays.
+    every text with a letter stays; without any language it is ``und``.
     """
+    docs = docs.drop("lang_pred", "lang_score")
     shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+    found = [StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, column, 4 << 20):
-            yield batch.filter(pa.array(shared.value.recognises(texts_of(batch.column(column)))))
+            words = letter_words(texts_of(batch.column(column)))
+            lang, score = shared.value.predict(words)
+            rows = pa.RecordBatch.from_arrays([*batch.columns, lang, pa.array(score)],
+                                              [*batch.schema.names, "lang_pred", "lang_score"])
+            yield rows.filter(pa.array(shared.value.recognises(words)))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(keep, StructType([*docs.schema, *found]))
 
 
 def held_out(id_col: str = "doc_id"):

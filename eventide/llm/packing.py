@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from eventide.llm.ragged import gather, segment_sums, slices, texts_of, words_of_lists
@@ -109,8 +110,11 @@ def encoder(path: str, ranks: str) -> WordEncoder:
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, ranks: str, size: int, end_id: int, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """Tokenize and cut: ``doc_id, piece, start, length, ids_crc32``, where only a first piece may be short."""
+                    text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tokenize and cut: ``doc_id, piece, start, length, ids_crc32``, where only a first piece may be short.
+
+    The columns named in ``keep`` follow, the same for all pieces of a document.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer, ranks)
         for batch in slices(batches):
@@ -128,11 +132,12 @@ def document_pieces(docs: DataFrame, tokenizer: str, ranks: str, size: int, end_
             crc = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip((base + start).tolist(), (base + stop).tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start),
-                 pa.array(stop - start), pa.array(crc, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                 pa.array(stop - start), pa.array(crc, pa.int64()),
+                 *[kept.take(pa.array(row)) for kept in batch.columns[2:]]],
+                ["doc_id", "piece", "start", "length", "ids_crc32", *keep])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(cut, PIECES)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *keep)
+    return rows.mapInArrow(cut, StructType([*StructType.fromDDL(PIECES), *rows.schema[2:]]))
 
 
 class OpenBins:
@@ -175,7 +180,8 @@ def pack(pieces: DataFrame, size: int, open_bins: int = 16384) -> DataFrame:
     Pieces are dealt out by a hash of their content and packed in its order, so
     a task that runs again packs them alike.
     """
-    schema = PIECES + ", sequence_id long, offset long"
+    kept = pieces.schema[5:]
+    schema = StructType([*StructType.fromDDL(PIECES + ", sequence_id long, offset long"), *kept])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -185,8 +191,8 @@ def pack(pieces: DataFrame, size: int, open_bins: int = 16384) -> DataFrame:
             batch = batch.take(np.argsort(-batch.column(3).to_numpy(), kind="stable"))
             placed = np.array([bins.place(n) for n in batch.column(3).to_pylist()], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(placed[:, 0] + base), pa.array(placed[:, 1])],
-                [*batch.schema.names[:5], "sequence_id", "offset"])
+                [*batch.columns[:5], pa.array(placed[:, 0] + base), pa.array(placed[:, 1]), *batch.columns[5:-1]],
+                schema.names)
 
     deal = F.xxhash64("ids_crc32", "doc_id", "piece")
     dealt = pieces.withColumn("deal", deal).repartition("deal")
@@ -194,15 +200,16 @@ def pack(pieces: DataFrame, size: int, open_bins: int = 16384) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, ranks: str, size: int = 1024, end_id: int = 2,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Pack every document into sequences of at most ``size`` tokens.
 
     A document's ids are those of its whole text followed by ``end_id``; a null
     text is an empty one. Only longer documents are cut. Returns a row for each
-    piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
-    Each of several rows with one id is packed. Other columns are not read.
+    piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` and the
+    document's columns named in ``keep``. Each of several rows with one id is packed.
+    Other columns are not read.
     """
-    return pack(document_pieces(docs, tokenizer, ranks, size, end_id, id_col, text_col), size)
+    return pack(document_pieces(docs, tokenizer, ranks, size, end_id, id_col, text_col, keep), size)
 
 
 def packed_documents(spark, sf_dir: str) -> DataFrame:
