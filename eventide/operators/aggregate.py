@@ -14,12 +14,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import aggregates as A
+from eventide.functions.time import floor_to
 from eventide.operators import percentile as P
-from eventide.operators.windows import END, START, Sliding, Tumbling, WindowAssigner
+from eventide.operators.windows import END, START, Sliding, Tumbling, WindowAssigner, window_contains
+
+#: Overlapping windows that share one sorted run of values.
+SHARED_WINDOWS = 8
 
 
 def _value(value_col: str | None):
@@ -61,15 +65,58 @@ def window_percentile(df: DataFrame, keys: list[str], assigner: WindowAssigner,
                       n_col: str | None = None) -> DataFrame:
     """Exact nearest-rank percentile per (key, window).
 
-    Value counts are mergeable, so sliding windows count per pane first and
-    fan the counts out, as ``window_aggregate`` does.
+    Value counts are mergeable, so sliding windows count per pane first.
     """
     cols = [*keys, START, END]
     if isinstance(assigner, Sliding) and assigner.max_windows() > 1:
-        pane = math.gcd(assigner.size_ms, assigner.slide_ms)
-        counts = P.value_counts(Tumbling(pane).assign(df, time_col), [*keys, START], value_col)
-        fanned = assigner.assign(counts.withColumnRenamed(START, "__pane"), "__pane")
-        counts = fanned.groupBy(*cols, value_col).agg(F.sum("__c").alias("__c"))
-    else:
-        counts = P.value_counts(assigner.assign(df, time_col), cols, value_col)
+        return _sliding_percentile(df, keys, assigner, value_col, q, out_col, time_col, n_col)
+    counts = P.value_counts(assigner.assign(df, time_col), cols, value_col)
     return P.percentile_from_counts(counts, cols, value_col, q, out_col, n_col=n_col)
+
+
+def shared_panes(panes: DataFrame, assigner: Sliding) -> DataFrame:
+    """Each pane once for every set of ``SHARED_WINDOWS`` successive windows that it lies in, with the set's start."""
+    at, width = F.col(START), SHARED_WINDOWS * assigner.slide_ms
+    first = floor_to(at - F.lit(assigner.size_ms), assigner.slide_ms) + F.lit(assigner.slide_ms)
+    sets = F.sequence(floor_to(first, width), floor_to(at, width), F.lit(width).cast("long"))
+    return panes.withColumn("__set", F.explode(sets))
+
+
+def _sliding_percentile(df: DataFrame, keys: list[str], assigner: Sliding, value_col: str, q: float,
+                        out_col: str, time_col: str, n_col: str | None) -> DataFrame:
+    """Overlapping windows read their percentiles off one sorted run of values.
+
+    A pane's value counts go once to each set of windows that needs them, not to
+    each window; along the sorted values every window of a set keeps its own
+    running count.
+    """
+    size, slide = assigner.size_ms, assigner.slide_ms
+    panes = Tumbling(math.gcd(size, slide)).assign(df, time_col)
+    shared = shared_panes(P.value_counts(panes, [*keys, START], value_col), assigner)
+    at, value, count = F.col(START), F.col(value_col), F.col("__c")
+    # Sorted before the windows' columns are added, while rows are short.
+    groups = [*keys, "__set"]
+    shared = shared.drop(END).repartition(*groups).sortWithinPartitions(*groups, value.asc_nulls_first())
+    ordered = Window.partitionBy(*groups).orderBy(value.asc_nulls_first())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = [F.col("__set") + F.lit(i * slide) for i in range(SHARED_WINDOWS)]
+    inside = [window_contains(at, s, s + F.lit(size)) for s in starts]
+    seen = shared.select("*", *[
+        F.sum(F.when(here, rows).otherwise(0)).over(frame).alias(f"{name}{i}") for i, here in enumerate(inside)
+        for name, rows, frame in (("__all", count, whole), ("__cum", count, running),
+                                  ("__null", F.when(value.isNull(), count).otherwise(0), whole))])
+
+    def result(i: int) -> Column:
+        """The window's bounds and count on the row with its percentile, else null."""
+        nulls, cum = F.col(f"__null{i}"), F.col(f"__cum{i}")
+        n = F.col(f"__all{i}") - nulls
+        rank = F.when(n > 0, nulls + P.nearest_rank(q, n)).otherwise(1)
+        return F.when(inside[i] & (cum >= rank) & (cum - count < rank),
+                      F.struct(starts[i].alias(START), (starts[i] + F.lit(size)).alias(END), n.alias("n")))
+
+    results = F.array_compact(F.array(*map(result, range(SHARED_WINDOWS))))
+    found = seen.select(*keys, value_col, F.explode(results).alias("__w"))
+    out = [*keys, F.col("__w")[START].alias(START), F.col("__w")[END].alias(END),
+           F.coalesce(value, F.lit(0)).cast(df.schema[value_col].dataType).alias(out_col)]
+    return found.select(*out, *([F.col("__w.n").cast("long").alias(n_col)] if n_col else []))

@@ -17,6 +17,7 @@ from eventide.operators import lateness as LT
 from eventide.operators import session_fold as SF
 from eventide.operators import sessions as S
 from eventide.operators import watermark as WM
+from eventide.operators.aggregate import shared_panes, window_percentile
 from eventide.operators.windows import Sliding, Tumbling
 from tests import model
 
@@ -198,3 +199,31 @@ def test_threshold_lateness_with_announcements(spark, seed):
         key = ["seq", "window_start_ms", "is_late"]
         assert sorted(map(tuple, a.select(*key).collect())) == \
             sorted(map(tuple, b.select(*key).collect()))
+
+
+@pytest.mark.parametrize("size, slide", [(60, 15), (60, 25), (100, 3)])
+def test_sliding_percentiles_match_every_window_alone(spark, size, slide):
+    r = random.Random(size + slide)
+    values = [None, None, float("nan"), float("inf"), -1.5, -0.25, 0.0, 2.0, 2.5, 7.0]
+    rows = [(r.choice([None, "a", "b"]), r.randint(-300, 300), r.choice(values)) for _ in range(400)]
+    rows += [("c", 5, None), ("c", 20, None), ("c", 20, None), ("c", None, 1.0)]
+    windows = {}
+    for key, t, v in rows:
+        for start in range(-600, 600) if t is not None else ():
+            if start % slide == 0 and start <= t < start + size:
+                windows.setdefault((key, start, start + size), []).append(v)
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    for q in (0, 50, 90, 100):
+        expected = {}
+        for window, held in windows.items():
+            held = sorted((v for v in held if v is not None), key=lambda v: (v != v, v))
+            rank = min(max(math.ceil(q / 100 * len(held)), 1), len(held))
+            expected[window] = (str(held[rank - 1] if held else 0.0), len(held))
+        found = window_percentile(df, ["k"], Sliding(size, slide), "v", q, "p", time_col="t", n_col="n").collect()
+        assert len(found) == len(expected)
+        assert {(x.k, x.window_start_ms, x.window_end_ms): (str(x.p), x.n) for x in found} == expected
+
+
+def test_sliding_percentiles_do_not_copy_values_to_every_window(spark):
+    panes = spark.range(960).selectExpr("id * 15 window_start_ms")
+    assert shared_panes(panes, Sliding(60, 15)).count() < 1.5 * 960
