@@ -101,9 +101,11 @@ class Model:
         if not self.languages or len(self.keys) < ENOUGH:
             return n > 0
         known, _ = self.find(word_keys(words.distinct))
-        keys, starts = gram_keys(words.distinct.to_pylist(), PIECE)
-        pieces = segment_sums(self.find(keys)[0].astype(np.int64), starts) / np.maximum(np.diff(starts), 1)
-        return (n > 0) & (words.sums(np.where(known, 1.0, pieces) * has_letter) >= FAMILIAR * n)
+        share, rest = np.ones(len(known)), np.flatnonzero(~known)
+        if len(rest):
+            keys, starts = gram_keys(words.distinct.take(pa.array(rest)).to_pylist(), PIECE)
+            share[rest] = segment_sums(self.find(keys)[0].astype(np.int64), starts) / np.maximum(np.diff(starts), 1)
+        return (n > 0) & (words.sums(share * has_letter) >= FAMILIAR * n)
 
 
 def train(labelled: DataFrame, rows_per_language: int = 1500, units: int = 300_000, id_col: str = "doc_id",
