@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -44,7 +45,9 @@ SIDE = (LENGTH - ANCHOR + 1) // 2
 STEP = 7
 SPAN = KEPT - STEP + 1
 #: Anchors are looked for in about so many bytes of text at a time.
-PIECE = 1 << 20
+PIECE = 1 << 18
+#: So many stretches of text are copied at a time, as the places of their bytes take eight times as much memory.
+STRETCHES = 1 << 15
 #: The filter has 2 ** CELL_BITS cells in 2 ** PART_BITS parts.
 CELL_BITS, PART_BITS = 29, 9
 FILTER_BYTES = 1 << CELL_BITS - 3
@@ -214,6 +217,16 @@ def repeated_cells(rows: DataFrame, anchors=None, crowd: int = CROWD) -> tuple[b
     return packed(bits), np.array(crowded, np.int64)
 
 
+def stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of ``data`` one after the other, and where each begins and the last one ends."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    text = np.empty(ends[-1], np.uint8)
+    for a in range(0, len(sizes), STRETCHES):
+        b = min(a + STRETCHES, len(sizes))
+        text[ends[a]:ends[b]] = data[np.repeat(starts[a:b] - ends[a:b], sizes[a:b]) + np.arange(ends[a], ends[b])]
+    return text, ends
+
+
 def cuttings(rows: DataFrame, bits, distinct: bool, crowded: np.ndarray | None = None,
              inside: bool = False) -> DataFrame:
     """The text around each anchor that may repeat, with a part of its hash for the anchor itself.
@@ -241,8 +254,7 @@ def cuttings(rows: DataFrame, bits, distinct: bool, crowded: np.ndarray | None =
             # What is before the anchor and its first MARK bytes, then what is after it.
             starts_of = np.column_stack([first, anchor + ANCHOR]).ravel()
             sizes = np.column_stack([anchor - first + MARK, last + LENGTH - anchor - ANCHOR]).ravel()
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            text = data[np.repeat(starts_of - ends[:-1], sizes) + np.arange(ends[-1])]
+            text, ends = stretches(data, starts_of, sizes)
             text[(ends[1::2] - MARK)[:, None] + np.arange(MARK)] = marks
             ends = ends[::2]
             cut = pa.Array.from_buffers(pa.binary(), len(on), [None, pa.py_buffer(ends.astype(np.int32)),
@@ -394,9 +406,8 @@ def covered_in_crowds(cuts: DataFrame) -> DataFrame:
             .select("anchor", "cutting", "lo", F.col("lo").alias("hi"), "least"))
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      crowd: int = CROWD) -> DataFrame:
-    """Runs of bytes to remove: ``doc, copy, runs``, the first two as in ``ROW_KEY``; a run is its start * 2**32 + its length.
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
+    """Runs of bytes to remove: ``doc, copy, run``, the first two as in ``ROW_KEY``; a run is its start * 2**32 + its length.
 
     A byte is removed if a string of 50 bytes that covers it also starts in a
     document with a smaller id. Rows without an id neither lose nor take anything.
@@ -418,26 +429,54 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         runs = covered(cuttings(rows, bits, distinct=True))
     found = cuts.join(runs, ["anchor", "cutting"])
     run = F.expr(f"shiftleft(bigint(at + lo), 32) + hi - lo + {LENGTH}")
-    return found.where("least < doc").select(*ROW_KEY, run.alias("run")).repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(
-        F.collect_list("run").alias("runs"))
+    return found.where("least < doc").select(*ROW_KEY, run.alias("run"))
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      crowd: int = CROWD) -> DataFrame:
+    """What ``repeated_runs`` returns, with all runs of a document in one row: ``doc, copy, runs``."""
+    return repeated_runs(docs, id_col, text_col, crowd).groupBy(*ROW_KEY).agg(F.collect_list("run").alias("runs"))
 
 
 def merged(runs: np.ndarray) -> np.ndarray:
-    """Runs as rows of start and end, joined where they meet."""
-    runs = runs[np.argsort(runs[:, 0], kind="stable")]
+    """Runs, in any order, as rows of start and end, joined where they meet."""
+    if not len(runs):
+        return np.zeros((0, 2), np.int64)
+    runs = np.sort(runs)
+    runs = np.column_stack([runs >> 32, (runs >> 32) + (runs & (1 << 32) - 1)])
     ends = np.maximum.accumulate(runs[:, 1])
     first = np.flatnonzero(np.concatenate([[True], runs[1:, 0] > ends[:-1]]))
     return np.column_stack([runs[first, 0], np.append(ends[first[1:] - 1], ends[-1])])
 
 
-def run_lists(column: pa.Array) -> Iterator[np.ndarray]:
-    """The merged runs of each row."""
-    runs = column.flatten().to_numpy()
-    pairs = np.column_stack([runs >> 32, (runs >> 32) + (runs & (1 << 32) - 1)])
-    at = 0
-    for n in column.value_lengths().fill_null(0).to_pylist():
-        yield merged(pairs[at:at + n]) if n else np.zeros((0, 2), np.int64)
-        at += n
+def with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The texts of each batch and the merged runs of each text.
+
+    Batches have the columns of ``ROW_KEY`` and ``run``, and are sorted by them; a
+    row without a run is a text, and comes after the runs with its key.
+    """
+    key, held = None, []  # the last key so far, which may go on in the next batch, and its runs
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        doc, copy, run = (batch.column(c) for c in (*ROW_KEY, "run"))
+        is_run = run.is_valid().to_numpy(zero_copy_only=False)
+        run = pc.fill_null(run, 0).to_numpy()
+        keys = np.column_stack([doc.is_valid().to_numpy(zero_copy_only=False), pc.fill_null(doc, 0).to_numpy(),
+                                copy.to_numpy()])
+        begins = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+        ends = begins + np.add.reduceat(is_run, begins, dtype=np.int64)
+        if key is None or (keys[0] != key).any():
+            held = []
+        texts = np.flatnonzero(~is_run)
+        found = [merged(np.concatenate([*held, run[begins[g]:ends[g]]]) if g == 0 else run[begins[g]:ends[g]])
+                 for g in np.searchsorted(begins, texts, "right") - 1]
+        if len(begins) > 1:
+            held = []
+        held.append(run[begins[-1]:ends[-1]].copy())
+        key = keys[-1]
+        if len(texts):
+            yield batch.take(pa.array(texts)), found
 
 
 def without(text: bytes, runs: np.ndarray) -> bytes:
@@ -450,9 +489,10 @@ def without(text: bytes, runs: np.ndarray) -> bytes:
 def _apply_runs(docs: DataFrame, id_col: str, text_col: str, finish, kind: StructType) -> DataFrame:
     """``row`` and the columns that ``finish`` makes of each text and its runs.
 
-    ``row`` holds the other columns. Texts cross the network compressed.
+    ``row`` holds the other columns. Texts cross the network compressed, and each
+    meets its runs by one sort of both, so a task holds neither a join nor lists.
     """
-    runs = repeated_passages(docs, id_col, text_col)
+    runs = repeated_runs(docs, id_col, text_col)
     others = [F.col(c) for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(*others).alias("row"), F.col(text_col).cast("string").alias("text"),
                        F.col(id_col).cast("long").alias("doc"),
@@ -470,18 +510,18 @@ def _apply_runs(docs: DataFrame, id_col: str, text_col: str, finish, kind: Struc
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
-        for batch in batches:
+        for batch, found in with_runs(batches):
             texts = (None if t is None else codec.decompress(t, n, asbytes=True) if n else b""
-                     for t, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()))
-            made = [finish(text, found) for text, found in zip(texts, run_lists(batch.column(3)))]
-            columns = [pa.array(x, t) for x, t in zip(zip(*made), types)]
-            if made:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["row", *kind.names])
+                     for t, n in zip(batch.column("text").to_pylist(), batch.column("size").to_pylist()))
+            made = zip(*(finish(text, own) for text, own in zip(texts, found)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), *(pa.array(x, t) for x, t in zip(made, types))], ["row", *kind.names])
 
     types = [to_arrow_type(f.dataType) for f in kind]
     small = StructType([row, StructField("text", BinaryType()), *key, StructField("size", LongType())])
-    joined = rows.mapInArrow(shrink, small).join(runs, list(ROW_KEY), "left").select("row", "text", "size", "runs")
-    return joined.mapInArrow(work, StructType([row, *kind]))
+    both = rows.mapInArrow(shrink, small).unionByName(runs, allowMissingColumns=True)
+    return both.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY, F.asc_nulls_last("run")).mapInArrow(
+        work, StructType([row, *kind]))
 
 
 def repeat_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
